@@ -5,7 +5,9 @@ Python" (JMLR 2012): tokens are the letter runs of the lower-cased text; a hit
 is a token listed as a ``word``; an intensifier just before a hit scales both
 of its scores (clamped to range); a negator just before the hit, or just
 before that intensifier, multiplies polarity by the negator's factor.  Each
-score is the mean over hits, 0.0 with no hit, null for null text.
+score is the mean over the hits that carry that score (a lexicon word with a
+missing score counts only for the other one), 0.0 with no such hit, and null
+for null text.
 
 The lexicon is embedded as a literal map, which keeps scoring stateless: it
 runs unchanged on a stream, with no join or regrouping per token.
@@ -58,7 +60,8 @@ def lexicon_map(entries: list[LexiconEntry]) -> Column:
 
 
 def _clamp(x: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
+    """Clamp to [lo, hi]; null stays null (``greatest`` alone would skip it)."""
+    return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
 def _let(value: Column, body) -> Column:
@@ -93,10 +96,10 @@ def _scores_of_entries(entries: Column) -> Column:
         )
 
     def summarize(hits: Column) -> Column:
-        n = F.size(hits)
-
         def mean(field: str) -> Column:
-            total = F.aggregate(hits, F.lit(0.0), lambda acc, h: acc + h.getField(field))
+            known = F.filter(hits, lambda h: h.getField(field).isNotNull())
+            n = F.size(known)
+            total = F.aggregate(known, F.lit(0.0), lambda acc, h: acc + h.getField(field))
             return F.when(n > 0, total / n).otherwise(F.lit(0.0))
 
         return F.struct(mean("p").alias("polarity"), mean("s").alias("subjectivity"))
