@@ -101,13 +101,18 @@ def window_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct (text, created_at) pairs per sliding window, from a HyperLogLog sketch."""
+    """Estimated distinct (text, created_at) pairs per sliding window.
+
+    Each window keeps a DataSketches HLL sketch (lgK 14, at most 16 KB) of the
+    pair's 64-bit hash instead of the texts: exact while small, about 0.8%
+    relative error beyond, and mergeable across tasks and micro-batches.
+    """
     posts = R.with_text(R.parse_posts(read_messages(spark, tables_dir)))
+    pair_hash = F.xxhash64("text", "created_at")
     agg = posts.groupBy(F.window("timestamp", L.WINDOW_LENGTH, L.WINDOW_SLIDE).alias("w")).agg(
-        F.approx_count_distinct(F.struct("text", "created_at"), 0.01).cast("double").alias(
-            "distinct_posts_est"))
+        F.hll_sketch_agg(pair_hash, 14).alias("_sketch"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "distinct_posts_est")
+                      F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_posts_est"))
 
 
 # --- vocabulary and vectors --------------------------------------------------
