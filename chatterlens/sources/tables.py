@@ -40,8 +40,19 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "messages"))
 
 
+def table_glob(tables_dir: str, name: str) -> tuple[str, str]:
+    """A glob matching exactly one table file, and its folder as the base path.
+
+    The file stream source takes folders or globs; a glob over the single
+    file lets one table be replayed as a stream.
+    """
+    base = tables_dir.rstrip("/")
+    return f"{base}/[{name[0]}]{name[1:]}.parquet", base
+
+
 def read_message_stream(spark: SparkSession, path: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        base_path: str | None = None) -> DataFrame:
     """The record topic as a stream of Parquet files, from the earliest file.
 
     The file source records the files it has read in the query checkpoint, so
@@ -50,6 +61,8 @@ def read_message_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if base_path is not None:
+        reader = reader.option("basePath", base_path)
     return reader.load(path)
 
 
