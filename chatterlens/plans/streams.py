@@ -125,3 +125,31 @@ def topic_sink(spark: SparkSession, tables_dir: str, folder: str | None = None)
     for _ in range(2):
         write_batch(batch, f"{base}/results", 0)
     return read_results(spark, f"{base}/results", TOPIC_RESULT_COLUMNS)
+
+
+LATE_DATA_COLUMNS = "analysis string, batch_id bigint, input_rows bigint, watermark string, " \
+    "rows_dropped_by_watermark bigint"
+
+
+def late_data_report(spark: SparkSession, source: str, base_path: str | None, lexicon_dir: str,
+                     folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Run both watermarked analyses over a record stream and report late drops per batch.
+
+    The sentiment windows use a 5-second watermark and the topic windows a
+    1-minute one; records arriving behind a watermark are dropped from state
+    and counted in the query progress, which this report lists batch by batch.
+    """
+    lexicon = lexicon_entries(read_table(spark, lexicon_dir, "lexicon"))
+    records = A.record_stream(spark, source, max_files_per_trigger, base_path)
+    sq = A.start_sentiment(records, lexicon, f"{folder}/sentiment/results",
+                           f"{folder}/sentiment/checkpoint", A.BACKFILL)
+    tq = A.start_topic_windows(records, f"{folder}/topics/results", f"{folder}/topics/checkpoint",
+                               A.BACKFILL)
+    A.run_until_done(sq, tq)
+    rows = [("sentiment", *[r[k] for k in ("batch_id", "input_rows", "watermark",
+                                            "rows_dropped_by_watermark")])
+            for r in A.watermark_report(sq)]
+    rows += [("topics", *[r[k] for k in ("batch_id", "input_rows", "watermark",
+                                         "rows_dropped_by_watermark")])
+             for r in A.watermark_report(tq)]
+    return spark.createDataFrame(rows, LATE_DATA_COLUMNS)

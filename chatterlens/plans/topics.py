@@ -205,3 +205,51 @@ def topic_backfill(spark: SparkSession, tables_dir: str, results_path: str | Non
     write_batch(counts.withColumn("window_end", F.lit(latest)), path, batch_id)
     return read_results(spark, path, TOPIC_RESULT_COLUMNS).filter(
         F.col("batch_id") == batch_id).select("token", "count", "topic")
+
+
+def _window_fit(spark: SparkSession, docs: DataFrame, vocab: DataFrame, window, seed: int):
+    """Fit one window's model; returns (window_start, window_end, token, topic) rows."""
+    start, end, n_docs = window
+    terms = L.collect_vocabulary(vocab.filter(F.col("window_start") == F.lit(start)))
+    if not terms:
+        return []
+    in_window = docs.filter(F.col("window_start") == F.lit(start))
+    parts = max(1, min(spark.sparkContext.defaultParallelism, n_docs // 20_000 + 1))
+    model = L.fit_lda(in_window, terms, WINDOW_KEY + ["text", "created_at"], seed=seed,
+                      partitions=parts)
+    listed = L.top_terms(L.topic_distributions(spark, model, terms))
+    firsts = {}
+    for r in listed.select("term", "topic").collect():
+        firsts[r.term] = min(firsts.get(r.term, r.topic), r.topic)
+    return [(start, end, t, k) for t, k in firsts.items()]
+
+
+def topic_model_per_window(spark: SparkSession, tables_dir: str, results_path: str | None = None,
+                           seed: int = L.SEED, parallel_fits: int | None = None) -> DataFrame:
+    """One three-topic model per sliding window; each window's top terms with their counts.
+
+    Every window's model is an ordinary distributed MLlib fit over that
+    window's documents; several fits run at once from a small thread pool.
+    The per-window token counts for all windows come from one aggregation.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    docs = window_documents(spark, tables_dir).checkpoint(eager=True)
+    vocab = L.window_vocabulary(docs).checkpoint(eager=True)
+    windows = (vocab.select(*WINDOW_KEY).distinct()
+               .join(docs.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("n")), WINDOW_KEY)
+               .orderBy("window_start").collect())
+    workers = parallel_fits or max(1, min(8, spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        listed = [row for rows in pool.map(
+            lambda w: _window_fit(spark, docs, vocab, (w.window_start, w.window_end, w.n), seed),
+            windows) for row in rows]
+    schema = "window_start timestamp, window_end timestamp, token string, topic int"
+    topic_of = spark.createDataFrame(listed, schema)
+    counts = docs.select(*WINDOW_KEY, F.explode("tokens").alias("token")).groupBy(
+        *WINDOW_KEY, "token").agg(F.count(F.lit(1)).alias("count"))
+    out = counts.join(topic_of, WINDOW_KEY + ["token"]).select(
+        *WINDOW_KEY, "token", "count", "topic")
+    path = results_path or run_folder(spark, "topic_model_per_window")
+    write_batch(out, path, 0)
+    return read_results(spark, path, ["window_start", "window_end", "token", "count", "topic"])

@@ -219,3 +219,18 @@ def watermark_report(query: StreamingQuery) -> list[dict]:
             "rows_dropped_by_watermark": dropped,
         })
     return out
+
+
+def topic_window_counts_batch(results_path: str) -> Callable[[DataFrame, int], None]:
+    """Store the number of distinct posts of each closed topic window."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("posts"))
+        write_batch(counts, results_path, batch_id)
+    return write
+
+
+def start_topic_windows(records: DataFrame, results_path: str, checkpoint: str,
+                        trigger: Trigger = TOPIC_TRIGGER, watermark: str = TOPIC_WATERMARK) -> StreamingQuery:
+    """The topic stream's window de-duplication alone, storing per-window post counts."""
+    return _start(topic_window_stream(records, watermark), "topic_windows", checkpoint, trigger,
+                  topic_window_counts_batch(results_path))
