@@ -41,9 +41,8 @@ def mentions_any(text, terms: list[str]):
     return out
 
 
-def feed(posts: DataFrame, terms: list[str], key: str | None = PRODUCER_KEY) -> DataFrame:
+def feed(kept: DataFrame, key: str | None = PRODUCER_KEY) -> DataFrame:
     """Kept posts as outgoing records, numbered 1.. in (timestamp, partition, offset) order."""
-    kept = posts.filter(mentions_any(F.col("text"), terms))
     numbered = global_row_number(
         kept.select("partition", "offset", "timestamp", "value"),
         [F.col("timestamp"), F.col("partition"), F.col("offset")], "published")

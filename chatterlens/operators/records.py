@@ -85,8 +85,8 @@ def parsed_records(messages: DataFrame) -> DataFrame:
     is_object = F.col("kind").isin("post", "limit", "delete")
     p = F.col("_p")
     texts = F.when(is_object, hashtag_texts(p))
-    return staged.select(
-        "partition", "offset", "timestamp", "kind",
+    fields = F.struct(
+        F.col("kind").alias("kind"),
         is_object.alias("is_object"),
         F.when(is_object, p.getField("created_at")).alias("created_at"),
         F.when(is_object, p.getField("text")).alias("text"),
@@ -94,6 +94,10 @@ def parsed_records(messages: DataFrame) -> DataFrame:
         texts.alias("hashtag_texts"),
         hashtags_of(texts).alias("hashtags"),
     )
+    # The fields leave through a one-row generator.  Filters on them (text
+    # present, post kind, ...) then stay above it, instead of being pushed
+    # into the scan with the JSON parse copied into every predicate.
+    return staged.select("partition", "offset", "timestamp", F.inline(F.array(fields)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -121,11 +125,22 @@ def kind_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("kind").agg(F.count(F.lit(1)).alias("records"))
 
 
+POST_COLUMNS = ["partition", "offset", "timestamp", "created_at", "text", "hashtags"]
+
+
+def post_fields(messages: DataFrame) -> DataFrame:
+    """The post columns of every delivered row, copies included.
+
+    Jobs compute their per-record columns on this frame, map-side, and only
+    then call ``distinct_records`` on the narrow result: the expensive text
+    work runs where the data is read, and the shuffle carries results.
+    """
+    return parsed_records(messages).select(*POST_COLUMNS)
+
+
 def parse_posts(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp, created_at, text, hashtags: one row per record."""
-    rec = parsed_records(messages)
-    return distinct_records(rec.select(
-        "partition", "offset", "timestamp", "created_at", "text", "hashtags"))
+    return distinct_records(post_fields(messages))
 
 
 def nested_entities(messages: DataFrame) -> DataFrame:

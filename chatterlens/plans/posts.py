@@ -22,7 +22,8 @@ KEY = ["partition", "offset"]
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.parse_posts(read_messages(spark, tables_dir))
+    """Post columns of every delivered row; jobs de-duplicate their own narrow output."""
+    return R.post_fields(read_messages(spark, tables_dir))
 
 
 def _posts_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def _terms(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def _text_step(spark: SparkSession, tables_dir: str, fn, out: str = "text_out") -> DataFrame:
-    return _posts_with_text(spark, tables_dir).select(*KEY, fn(F.col("text")).alias(out))
+    return R.distinct_records(
+        _posts_with_text(spark, tables_dir).select(*KEY, fn(F.col("text")).alias(out)))
 
 
 # --- records -----------------------------------------------------------------
@@ -50,7 +52,7 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post fields (record time, created_at, text, hashtags) of every record."""
-    return _posts(spark, tables_dir)
+    return R.parse_posts(read_messages(spark, tables_dir))
 
 
 def nested_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts complete enough for the sentiment analysis."""
-    return R.drop_incomplete(_posts(spark, tables_dir))
+    return R.distinct_records(R.drop_incomplete(_posts(spark, tables_dir)))
 
 
 def validate_messages(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -128,8 +130,8 @@ def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned text and created_at: the two columns the topic analysis keeps."""
-    return _posts_with_text(spark, tables_dir).select(
-        *KEY, T.clean_text("text").alias("text_cleaned"), "created_at")
+    return R.distinct_records(_posts_with_text(spark, tables_dir).select(
+        *KEY, T.clean_text("text").alias("text_cleaned"), "created_at"))
 
 
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,8 +143,9 @@ def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text split at the literal delimiter 't_end', one row per piece."""
-    posts = _posts_with_text(spark, tables_dir)
-    return posts.select(*KEY, F.posexplode(F.split("text", "t_end", -1)).alias("pos", "segment")).withColumn(
+    pieces = R.distinct_records(_posts_with_text(spark, tables_dir).select(
+        *KEY, F.split("text", "t_end", -1).alias("_pieces")))
+    return pieces.select(*KEY, F.posexplode("_pieces").alias("pos", "segment")).withColumn(
         "pos", (F.col("pos") + 1).cast("int")).select(*KEY, "pos", "segment")
 
 
@@ -156,25 +159,31 @@ def track_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per tracked term and minute."""
     matches = W.term_mentions(_posts_with_text(spark, tables_dir), _terms(spark, tables_dir),
-                              ["timestamp"])
+                              [*KEY, "timestamp"])
     return W.keyword_counts(matches)
 
 
 def sentiment_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cleaned-text polarity of the posts mentioning each tracked term, per minute."""
     scored = S.score_posts(_posts_with_text(spark, tables_dir), _lexicon(spark, tables_dir))
-    matches = W.term_mentions(scored, _terms(spark, tables_dir), ["timestamp", "polarity"])
+    matches = W.term_mentions(scored, _terms(spark, tables_dir), [*KEY, "timestamp", "polarity"])
     return W.keyword_counts(matches, {"avg_polarity": F.avg("polarity")})
 
 
-def _post_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post records with their raw value bytes and text, one row per record."""
+def _post_records(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Post records with their raw value bytes, one row per record.
+
+    With ``terms``, only records whose text mentions one of them; the match
+    runs per delivered row, before copies are dropped.
+    """
     msgs = read_messages(spark, tables_dir).select(
         *KEY, "timestamp", "value", R.message_text("value").alias("message"))
     rows = R.with_kind(msgs).filter(F.col("kind") == "post").select(
         *KEY, "timestamp", "value",
         F.from_json("message", "text string").getField("text").alias("text"))
-    return R.distinct_records(rows)
+    if terms is not None:
+        rows = rows.filter(F.col("text").isNotNull() & P.mentions_any(F.col("text"), terms))
+    return R.distinct_records(rows.select(*KEY, "timestamp", "value"))
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,8 +193,7 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts mentioning a tracked term, as outgoing records with the running delivery count."""
-    posts = _post_records(spark, tables_dir).filter(F.col("text").isNotNull())
-    return P.feed(posts, _terms(spark, tables_dir))
+    return P.feed(_post_records(spark, tables_dir, _terms(spark, tables_dir)))
 
 
 # --- sentiment ---------------------------------------------------------------
@@ -193,24 +201,27 @@ def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polarity in [-1, 1] of each post's raw text."""
     posts = _posts_with_text(spark, tables_dir)
-    return S.score_text(posts, _lexicon(spark, tables_dir)).select(*KEY, "polarity")
+    return R.distinct_records(S.score_text(posts, _lexicon(spark, tables_dir)).select(*KEY, "polarity"))
 
 
 def subjectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjectivity in [0, 1] of each post's raw text."""
     posts = _posts_with_text(spark, tables_dir)
-    return S.score_text(posts, _lexicon(spark, tables_dir)).select(*KEY, "subjectivity")
+    return R.distinct_records(
+        S.score_text(posts, _lexicon(spark, tables_dir)).select(*KEY, "subjectivity"))
 
 
 def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned text with its polarity and subjectivity."""
     scored = S.score_posts(_posts_with_text(spark, tables_dir), _lexicon(spark, tables_dir))
-    return scored.select(*KEY, "text_cleaned", "polarity", "subjectivity")
+    return R.distinct_records(scored.select(*KEY, "text_cleaned", "polarity", "subjectivity"))
 
 
 def _mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete = R.drop_incomplete(_posts(spark, tables_dir))
-    return S.hashtag_mentions(S.score_posts(complete, _lexicon(spark, tables_dir)))
+    scored = S.score_posts(complete, _lexicon(spark, tables_dir))
+    once = R.distinct_records(scored.select(*KEY, "timestamp", "hashtags", "polarity"))
+    return S.hashtag_mentions(once)
 
 
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,16 +246,18 @@ def approx_polarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most mentioned hashtags over the whole table."""
-    complete = R.drop_incomplete(_posts(spark, tables_dir))
+    complete = R.distinct_records(R.drop_incomplete(_posts(spark, tables_dir)).select(*KEY, "hashtags"))
     mentions = complete.select(F.explode("hashtags").alias("hashtag"))
     return S.top_mentioned(mentions, 10)
 
 
 def tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete posts per 5-second window."""
-    return W.window_counts(R.drop_incomplete(_posts(spark, tables_dir)), W.TUMBLING)
+    complete = R.drop_incomplete(_posts(spark, tables_dir))
+    return W.window_counts(R.distinct_records(complete.select(*KEY, "timestamp")), W.TUMBLING)
 
 
 def sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with text per 1-minute window sliding every 20 seconds."""
-    return W.window_counts(_posts_with_text(spark, tables_dir), W.SLIDING_LENGTH, W.SLIDING_SLIDE)
+    posts = R.distinct_records(_posts_with_text(spark, tables_dir).select(*KEY, "timestamp"))
+    return W.window_counts(posts, W.SLIDING_LENGTH, W.SLIDING_SLIDE)

@@ -28,7 +28,8 @@ def _stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.with_text(R.parse_posts(read_messages(spark, tables_dir)))
+    """Post columns of every delivered row with text (copies included)."""
+    return R.with_text(R.post_fields(read_messages(spark, tables_dir)))
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,31 +37,43 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """partition, offset (plus ``keep``) and tokens of every post with text."""
+    """partition, offset (plus ``keep``) and tokens of every post with text, once per record."""
     cols = KEY + (keep or [])
-    return K.token_documents(_posts(spark, tables_dir), _stop_words(spark, tables_dir), cols)
+    return R.distinct_records(
+        K.token_documents(_posts(spark, tables_dir), _stop_words(spark, tables_dir), cols))
 
 
 def window_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sliding-window de-duplicated posts, tokenized (a post may appear in three windows)."""
-    dedup = L.window_dedup(R.parse_posts(read_messages(spark, tables_dir)))
-    return K.token_documents(dedup, _stop_words(spark, tables_dir),
-                             WINDOW_KEY + ["text", "created_at"])
+    """The sliding-window de-duplicated posts, tokenized (a post may appear in three windows).
+
+    Tokens are a function of the text, so each record is tokenized once where
+    it is read, and the window de-duplication groups on the text and carries
+    its tokens along.
+    """
+    tokenized = K.token_documents(_posts(spark, tables_dir), _stop_words(spark, tables_dir),
+                                  KEY + ["timestamp", "text", "created_at"])
+    once = R.distinct_records(tokenized)
+    agg = once.groupBy(F.window("timestamp", L.WINDOW_LENGTH, L.WINDOW_SLIDE).alias("w"),
+                       "text", "created_at").agg(F.first("tokens").alias("tokens"))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "text", "created_at", "tokens")
 
 
 # --- token preparation -------------------------------------------------------
 
 def shrink_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir).select(*KEY, T.shrink_whitespace("text_cleaned").alias("document"))
+    return R.distinct_records(_cleaned(spark, tables_dir).select(
+        *KEY, T.shrink_whitespace("text_cleaned").alias("document")))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir).select(*KEY, T.tokenize("text_cleaned").alias("tokens"))
+    return R.distinct_records(_cleaned(spark, tables_dir).select(
+        *KEY, T.tokenize("text_cleaned").alias("tokens")))
 
 
 def normalize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir).select(
-        *KEY, T.normalize_tokens(T.tokenize("text_cleaned")).alias("tokens"))
+    return R.distinct_records(_cleaned(spark, tables_dir).select(
+        *KEY, T.normalize_tokens(T.tokenize("text_cleaned")).alias("tokens")))
 
 
 def _kept_tokens(spark: SparkSession, tables_dir: str):
@@ -69,12 +82,13 @@ def _kept_tokens(spark: SparkSession, tables_dir: str):
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir).select(*KEY, _kept_tokens(spark, tables_dir).alias("tokens"))
+    return R.distinct_records(_cleaned(spark, tables_dir).select(
+        *KEY, _kept_tokens(spark, tables_dir).alias("tokens")))
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir).select(
-        *KEY, K.stem_tokens(_kept_tokens(spark, tables_dir)).alias("tokens"))
+    return R.distinct_records(_cleaned(spark, tables_dir).select(
+        *KEY, K.stem_tokens(_kept_tokens(spark, tables_dir)).alias("tokens")))
 
 
 def finish_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +121,8 @@ def approx_distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pair's 64-bit hash instead of the texts: exact while small, about 0.8%
     relative error beyond, and mergeable across tasks and micro-batches.
     """
-    posts = R.with_text(R.parse_posts(read_messages(spark, tables_dir)))
+    posts = R.distinct_records(_posts(spark, tables_dir).select(
+        *KEY, "timestamp", "text", "created_at"))
     pair_hash = F.xxhash64("text", "created_at")
     agg = posts.groupBy(F.window("timestamp", L.WINDOW_LENGTH, L.WINDOW_SLIDE).alias("w")).agg(
         F.hll_sketch_agg(pair_hash, 14).alias("_sketch"))

@@ -35,9 +35,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than there are cores.
+
+    Parquet splits by row group, so a file written as one row group is read by
+    one task, and all per-record parsing would run on a single core.  A large
+    table already arrives in many splits and is left untouched (no shuffle).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record topic as a batch table, with its declared schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "messages"))
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "messages")))
 
 
 def table_glob(tables_dir: str, name: str) -> tuple[str, str]:
