@@ -172,13 +172,41 @@ def dedup_posts(messages: DataFrame) -> DataFrame:
     offset too.  ``min`` over a struct is a partial aggregate, so a hot id is
     combined map-side instead of landing whole in one task.
     """
+    return first_records(post_id_records(messages))
+
+
+LEDGER_COLUMNS = ["post_id", "partition", "offset", "timestamp"]
+
+
+def post_id_records(messages: DataFrame) -> DataFrame:
+    """(post_id, partition, offset, timestamp) of every post record with an integer id."""
     rec = parsed_records(messages).filter((F.col("kind") == "post") & F.col("post_id").isNotNull())
-    rec = distinct_records(rec.select("post_id", "partition", "offset", "timestamp"))
+    return distinct_records(rec.select(*LEDGER_COLUMNS))
+
+
+def first_records(ledger: DataFrame) -> DataFrame:
+    """One row per post id from a record ledger: its first record and the copies seen."""
     first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
-    return rec.groupBy("post_id").agg(first, F.count(F.lit(1)).alias("copies")).select(
+    return ledger.groupBy("post_id").agg(first, F.count(F.lit(1)).alias("copies")).select(
         "post_id",
         F.col("first.partition").alias("partition"),
         F.col("first.offset").alias("offset"),
         F.col("first.timestamp").alias("timestamp"),
         "copies",
     )
+
+
+def merge_into_ledger(spark, ledger_path: str, messages: DataFrame) -> DataFrame:
+    """Append records not yet in the ledger (by partition and offset); return the post view.
+
+    The ledger keeps one row per record, so merging the same records again
+    appends nothing and the per-post counts stay right.
+    """
+    from chatterlens.session import path_exists
+
+    fresh = post_id_records(messages)
+    if path_exists(spark, ledger_path):
+        known = spark.read.parquet(ledger_path).select("partition", "offset")
+        fresh = fresh.join(known, ["partition", "offset"], "left_anti")
+    fresh.select(*LEDGER_COLUMNS).write.mode("append").parquet(ledger_path)
+    return first_records(spark.read.parquet(ledger_path))

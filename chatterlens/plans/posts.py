@@ -85,9 +85,14 @@ def record_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.kind_counts(R.classify_messages(read_messages(spark, tables_dir)))
 
 
-def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per post id with its first record and the number of copies seen."""
-    return R.dedup_posts(read_messages(spark, tables_dir))
+def dedup_messages(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """One row per post id with its first record and the number of copies seen.
+
+    The records are merged into a ledger table by (partition, offset), so a
+    rerun over the same records adds nothing.
+    """
+    path = ledger_path or run_folder(spark, "post_ledger")
+    return R.merge_into_ledger(spark, path, read_messages(spark, tables_dir))
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,3 +266,30 @@ def sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with text per 1-minute window sliding every 20 seconds."""
     posts = R.distinct_records(_posts_with_text(spark, tables_dir).select(*KEY, "timestamp"))
     return W.window_counts(posts, W.SLIDING_LENGTH, W.SLIDING_SLIDE)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the record-level jobs.
+DECODED_MESSAGES_SQL = """
+SELECT DISTINCT partition, "offset", "timestamp", decode(value) AS message FROM messages
+"""
+
+RECORDS_PER_MINUTE_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", "timestamp" FROM messages),
+w AS (SELECT time_bucket(INTERVAL 1 minute, "timestamp"::TIMESTAMP) AS window_start,
+             count(*) AS records
+      FROM r GROUP BY 1)
+SELECT window_start, window_start + INTERVAL 1 minute AS window_end, records,
+       sum(records) OVER (ORDER BY window_start) AS running_total
+FROM w
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", "timestamp" FROM messages),
+l AS (SELECT partition, "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM r)
+SELECT partition, "offset", "timestamp",
+       (epoch_us(prior) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+FROM l WHERE (epoch_us(prior) - epoch_us("timestamp")) / 1e6 > 5
+"""

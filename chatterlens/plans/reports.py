@@ -93,3 +93,51 @@ def write_merged(merged: DataFrame, path: str) -> None:
     fixed = merged.withColumn("window_day", F.to_date("window_start")).checkpoint(eager=True)
     (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_day").parquet(path))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# store reports return.
+LATEST_SENTIMENT_SQL = """
+SELECT _id, "window"."start" AS window_start, "window"."end" AS window_end, hashtag, avg_polarity
+FROM sentiment_store ORDER BY _id DESC LIMIT 60
+"""
+
+LATEST_TOPICS_SQL = """
+SELECT _id, token, "count", topic FROM topic_store ORDER BY _id DESC LIMIT 60
+"""
+
+SENTIMENT_SUMMARY_SQL = """
+WITH latest AS (SELECT hashtag, avg_polarity FROM sentiment_store ORDER BY _id DESC LIMIT 60)
+SELECT hashtag, avg(avg_polarity) AS avg_of_means, sum(avg_polarity) AS sum_of_means,
+       count(*) AS windows
+FROM latest GROUP BY hashtag
+"""
+
+TOPIC_MATRIX_SQL = """
+WITH latest AS (SELECT token, "count", topic FROM topic_store ORDER BY _id DESC LIMIT 60)
+SELECT token,
+       sum(CASE WHEN topic = 1 THEN "count" END) AS topic_1,
+       sum(CASE WHEN topic = 2 THEN "count" END) AS topic_2,
+       sum(CASE WHEN topic = 3 THEN "count" END) AS topic_3
+FROM latest GROUP BY token
+"""
+
+RELATED_RESULTS_SQL = """
+SELECT coalesce(s._id, t._id) AS _id, s."window"."start" AS window_start,
+       s."window"."end" AS window_end, s.hashtag, s.avg_polarity, t.token, t."count", t.topic
+FROM sentiment_store s FULL OUTER JOIN topic_store t ON s._id = t._id
+"""
+
+SENTIMENT_SCAN_SQL = """
+SELECT _id, "window"."start" AS window_start, "window"."end" AS window_end, hashtag, avg_polarity
+FROM sentiment_store
+"""
+
+DECODED_IDS_SQL = """
+SELECT _id,
+       to_timestamp(('0x' || substr(hex(_id), 1, 8))::BIGINT) AS inserted_at,
+       lower(substr(hex(_id), 9, 10)) AS writer,
+       ('0x' || substr(hex(_id), 19, 6))::INTEGER AS counter,
+       row_number() OVER (ORDER BY _id DESC) AS recency
+FROM sentiment_store
+"""

@@ -1,0 +1,63 @@
+"""Jobs against their DuckDB reference SQL, over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+from datetime import datetime, timezone
+
+import duckdb
+import pytest
+
+from chatterlens.plans import posts as P
+from chatterlens.plans import reports as Q
+
+CASES = [
+    (P.decode_messages, P.DECODED_MESSAGES_SQL, ["partition", "offset"]),
+    (P.ingest_count, P.RECORDS_PER_MINUTE_SQL, ["window_start"]),
+    (P.late_records, P.LATE_RECORDS_SQL, ["partition", "offset"]),
+    (Q.latest_sentiment, Q.LATEST_SENTIMENT_SQL, ["_id"]),
+    (Q.latest_topics, Q.LATEST_TOPICS_SQL, ["_id"]),
+    (Q.sentiment_summary, Q.SENTIMENT_SUMMARY_SQL, ["hashtag"]),
+    (Q.topic_matrix, Q.TOPIC_MATRIX_SQL, ["token"]),
+    (Q.relate_results, Q.RELATED_RESULTS_SQL, ["_id"]),
+    (Q.result_scan, Q.SENTIMENT_SCAN_SQL, ["_id"]),
+    (Q.result_order_key, Q.DECODED_IDS_SQL, ["_id"]),
+]
+
+
+def normal(v):
+    if isinstance(v, datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, float):
+        return round(v, 9)
+    return v
+
+
+def duck(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("messages", "sentiment_store", "topic_store"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    return cols, res.fetchall()
+
+
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, tables, job, sql, key):
+    df = job(spark, tables)
+    cols, rows = duck(tables, sql)
+    assert cols == df.columns
+    want = sorted((tuple(normal(v) for v in r) for r in rows), key=lambda r: repr(r))
+    got = sorted((tuple(normal(v) for v in r) for r in df.collect()), key=lambda r: repr(r))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+            else:
+                assert a == b
