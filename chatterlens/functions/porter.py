@@ -54,12 +54,21 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+_ASCII_CONSONANTS = "bcdfghjklmnpqrstvwxz"
+
+
 def consonant_vowel_form(word: Column) -> Column:
-    """Map each letter to ``V`` (vowel) or ``C`` (consonant)."""
-    s = F.regexp_replace(word, "[aeiou]", "V")
-    s = F.regexp_replace(s, "[^Vy]", "C")
-    s = F.regexp_replace(s, _Y_VOWEL, "V")
-    return F.regexp_replace(s, "y", "C")
+    """Map each letter to ``V`` (vowel) or ``C`` (consonant).
+
+    Plain character translation handles ASCII letters; a regular expression
+    runs only for words with other letters, and the 'y' rule only for words
+    that contain a 'y'.
+    """
+    s = F.translate(word, "aeiou" + _ASCII_CONSONANTS, "V" * 5 + "C" * len(_ASCII_CONSONANTS))
+    s = F.when(F.octet_length(word) == F.length(word), s).otherwise(
+        F.regexp_replace(s, "[^VCy]", "C"))
+    with_y = F.translate(F.regexp_replace(s, _Y_VOWEL, "V"), "y", "C")
+    return F.when(F.instr(word, "y") > 0, with_y).otherwise(s)
 
 
 def _measure(form: Column) -> Column:
@@ -129,15 +138,15 @@ def _step1b_fix(stem: Column, form: Column) -> Column:
     )
 
 
-def _step1b(w: Column, form: Column) -> Column:
+def _step1b(w: Column, form: Column, bind=_let) -> Column:
     n = F.length(w)
     return (
         F.when(w.endswith("eed"),
                F.when(_measure(_prefix(form, n - 3)) > 0, _prefix(w, n - 1)).otherwise(w))
         .when(w.endswith("ed") & (F.instr(_prefix(form, n - 2), "V") > 0),
-              _let(_prefix(w, n - 2), lambda s: _step1b_fix(s, form)))
+              bind(_prefix(w, n - 2), lambda s: _step1b_fix(s, form)))
         .when(w.endswith("ing") & (F.instr(_prefix(form, n - 3), "V") > 0),
-              _let(_prefix(w, n - 3), lambda s: _step1b_fix(s, form)))
+              bind(_prefix(w, n - 3), lambda s: _step1b_fix(s, form)))
         .otherwise(w)
     )
 
@@ -159,23 +168,47 @@ def _step4(w: Column, form: Column) -> Column:
     return _suffix_rules(w, form, [(s, "") for s in STEP4_SUFFIXES], 2, ion_stem)
 
 
-def _step5(w: Column, form: Column) -> Column:
+def _step5a(w: Column, form: Column) -> Column:
     n = F.length(w)
     stem_form = _prefix(form, n - 1)
     m = _measure(stem_form)
     drop_e = w.endswith("e") & ((m > 2) | ((m == 2) & ~_ends_cvc(w, stem_form, n - 1)))
-    after_a = F.when(drop_e, _prefix(w, n - 1)).otherwise(w)
+    return F.when(drop_e, _prefix(w, n - 1)).otherwise(w)
+
+
+def _step5b(v: Column, form: Column) -> Column:
+    k = F.length(v)
+    return F.when(v.endswith("ll") & (_measure(_prefix(form, k)) > 2),
+                  _prefix(v, k - 1)).otherwise(v)
+
+
+def _step5(w: Column, form: Column) -> Column:
+    return _let(_step5a(w, form), lambda v: _step5b(v, form))
+
+
+def _ending(suffixes: list[str]) -> list[str]:
+    """The last letters of a step's suffixes: a word ending otherwise skips the step."""
+    return sorted({x[-1] for x in suffixes})
 
-    def step5b(v: Column) -> Column:
-        k = F.length(v)
-        return F.when(v.endswith("ll") & (_measure(_prefix(form, k)) > 2),
-                      _prefix(v, k - 1)).otherwise(v)
 
-    return _let(after_a, step5b)
+# The last letters of each step's suffixes; a word ending in none of them
+# skips the step after one cheap test.
+_STEP1B_ENDS = _ending(["eed", "ed", "ing"])
+_STEP1C_ENDS = ["y"]
+_STEP2_ENDS = _ending([r[0] for r in STEP2_RULES])
+_STEP3_ENDS = _ending([r[0] for r in STEP3_RULES])
+_STEP4_ENDS = _ending(STEP4_SUFFIXES)
+_STEP5_ENDS = ["e", "l"]
 
 
-def _with_form(word: Column, step: Callable[[Column, Column], Column]) -> Column:
-    return _let(word, lambda w: step(w, consonant_vowel_form(w)))
+def _may_apply(w: Column, ends: list[str]) -> Column:
+    return F.right(w, F.lit(1)).isin(*ends)
+
+
+def _with_form(word: Column, step: Callable[[Column, Column], Column], ends: list[str]) -> Column:
+    """Run ``step`` on the bound word and its (bound) form when a rule can apply."""
+    return _let(word, lambda w: F.when(
+        _may_apply(w, ends), _let(consonant_vowel_form(w), lambda f: step(w, f))).otherwise(w))
 
 
 def porter_stem(word: Column | str) -> Column:
@@ -183,12 +216,13 @@ def porter_stem(word: Column | str) -> Column:
     w0 = F.col(word) if isinstance(word, str) else word
 
     def run(w: Column) -> Column:
-        s = _with_form(_step1a(w), _step1b)
-        s = _with_form(s, _step1c)
-        s = _with_form(s, lambda v, f: _suffix_rules(v, f, STEP2_RULES, 1))
-        s = _with_form(s, lambda v, f: _suffix_rules(v, f, STEP3_RULES, 1))
-        s = _with_form(s, _step4)
-        s = _with_form(s, _step5)
+        s = _with_form(_step1a(w), _step1b, _STEP1B_ENDS)
+        s = _with_form(s, _step1c, _STEP1C_ENDS)
+        s = _with_form(s, lambda v, f: _suffix_rules(v, f, STEP2_RULES, 1), _STEP2_ENDS)
+        s = _with_form(s, lambda v, f: _suffix_rules(v, f, STEP3_RULES, 1), _STEP3_ENDS)
+        s = _with_form(s, _step4, _STEP4_ENDS)
+        s = _with_form(s, _step5, _STEP5_ENDS)
         return F.when(F.length(w) <= 2, w).otherwise(s)
 
     return _let(w0, run)
+
