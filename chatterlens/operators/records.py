@@ -70,17 +70,17 @@ def hashtags_of(texts: Column) -> Column:
     return F.when(F.exists(texts, lambda t: t.isNotNull()), F.filter(texts, lambda t: t.isNotNull()))
 
 
-def parsed_records(messages: DataFrame) -> DataFrame:
+def parsed_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse every record once: kind plus the post fields, before de-duplication.
 
-    Columns: partition, offset, timestamp, kind, is_object, created_at, text,
-    post_id, hashtag_texts, hashtags.  Fields are null unless the value is a
-    JSON object.
+    Columns: partition, offset, timestamp, the ``carry`` columns, kind,
+    is_object, created_at, text, post_id, hashtag_texts, hashtags.  Fields are
+    null unless the value is a JSON object.
     """
     staged = with_kind(messages.select(
-        "partition", "offset", "timestamp", message_text("value").alias("message")))
+        "partition", "offset", "timestamp", *carry, message_text("value").alias("message")))
     staged = staged.select(
-        "partition", "offset", "timestamp", "kind",
+        "partition", "offset", "timestamp", *carry, "kind",
         F.from_json(F.col("message"), POST_JSON_SCHEMA).alias("_p"))
     is_object = F.col("kind").isin("post", "limit", "delete")
     p = F.col("_p")
@@ -97,7 +97,7 @@ def parsed_records(messages: DataFrame) -> DataFrame:
     # The fields leave through a one-row generator.  Filters on them (text
     # present, post kind, ...) then stay above it, instead of being pushed
     # into the scan with the JSON parse copied into every predicate.
-    return staged.select("partition", "offset", "timestamp", F.inline(F.array(fields)))
+    return staged.select("partition", "offset", "timestamp", *carry, F.inline(F.array(fields)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -181,11 +181,8 @@ def _post_records(spark: SparkSession, tables_dir: str, terms: list[str] | None
     With ``terms``, only records whose text mentions one of them; the match
     runs per delivered row, before copies are dropped.
     """
-    msgs = read_messages(spark, tables_dir).select(
-        *KEY, "timestamp", "value", R.message_text("value").alias("message"))
-    rows = R.with_kind(msgs).filter(F.col("kind") == "post").select(
-        *KEY, "timestamp", "value",
-        F.from_json("message", "text string").getField("text").alias("text"))
+    rows = R.parsed_records(read_messages(spark, tables_dir), carry=("value",)).filter(
+        F.col("kind") == "post")
     if terms is not None:
         rows = rows.filter(F.col("text").isNotNull() & P.mentions_any(F.col("text"), terms))
     return R.distinct_records(rows.select(*KEY, "timestamp", "value"))

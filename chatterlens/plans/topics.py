@@ -175,31 +175,34 @@ def topic_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- fitted models -----------------------------------------------------------
 
-def _fit(spark: SparkSession, tables_dir: str):
-    docs = documents(spark, tables_dir)
-    terms = L.collect_vocabulary(L.vocabulary(docs))
-    return docs, terms
-
-
 def _empty_distribution(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "topic int, term_id int, term string, weight double")
 
 
+def _fitted(spark: SparkSession, tables_dir: str):
+    """The vocabulary and the fitted model; documents are cached for the two passes."""
+    docs = documents(spark, tables_dir).persist()
+    try:
+        terms = L.collect_vocabulary(L.vocabulary(docs))
+        model = L.fit_lda(docs, terms, KEY) if terms else None
+    finally:
+        docs.unpersist()
+    return terms, model
+
+
 def lda_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic's probability over the vocabulary."""
-    docs, terms = _fit(spark, tables_dir)
-    if not terms:
+    terms, model = _fitted(spark, tables_dir)
+    if model is None:
         return _empty_distribution(spark).select("topic", "term", "weight")
-    model = L.fit_lda(docs, terms, KEY)
     return L.topic_distributions(spark, model, terms).select("topic", "term", "weight")
 
 
 def describe_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic's ten heaviest terms."""
-    docs, terms = _fit(spark, tables_dir)
-    if not terms:
+    terms, model = _fitted(spark, tables_dir)
+    if model is None:
         return spark.createDataFrame([], "topic int, rank int, term_id int, weight double")
-    model = L.fit_lda(docs, terms, KEY)
     return L.top_terms(L.topic_distributions(spark, model, terms)).select(
         "topic", "rank", "term_id", "weight")
 
@@ -211,13 +214,16 @@ def _empty_counts(spark: SparkSession) -> DataFrame:
 def topic_backfill(spark: SparkSession, tables_dir: str, results_path: str | None = None,
                    batch_id: int = 0) -> DataFrame:
     """The whole topic analysis as one batch over the table, written as one result batch."""
-    docs = window_documents(spark, tables_dir)
-    counts = L.fitted_topic_counts(spark, docs, WINDOW_KEY + ["text", "created_at"])
-    if counts is None:
-        return _empty_counts(spark)
-    path = results_path or run_folder(spark, "topic_backfill")
-    latest = docs.agg(F.max("window_end").alias("window_end")).first()["window_end"]
-    write_batch(counts.withColumn("window_end", F.lit(latest)), path, batch_id)
+    docs = window_documents(spark, tables_dir).persist()
+    try:
+        counts = L.fitted_topic_counts(spark, docs, WINDOW_KEY + ["text", "created_at"])
+        if counts is None:
+            return _empty_counts(spark)
+        path = results_path or run_folder(spark, "topic_backfill")
+        latest = docs.agg(F.max("window_end").alias("window_end")).first()["window_end"]
+        write_batch(counts.withColumn("window_end", F.lit(latest)), path, batch_id)
+    finally:
+        docs.unpersist()
     return read_results(spark, path, TOPIC_RESULT_COLUMNS).filter(
         F.col("batch_id") == batch_id).select("token", "count", "topic")
 
