@@ -44,5 +44,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
 
 
 def read_results(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
-    """Read a batch-partitioned result table with its columns in order."""
-    return spark.read.format(fmt).load(path).select(*columns)
+    """Read a batch-partitioned result table with its columns in order.
+
+    Partition discovery infers ``batch_id`` from folder names, so it is cast
+    back to the type it was written with.
+    """
+    df = spark.read.format(fmt).load(path)
+    return df.select(*[F.col(c).cast("long").alias(c) if c == "batch_id" else F.col(c)
+                       for c in columns])
