@@ -71,13 +71,17 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Kind of every record and the post fields it lacks; non-posts go to a quarantine table."""
+    """Kind of every record and the post fields it lacks.
+
+    Non-post records are written to a quarantine table, and the number of
+    records of each kind to a report table beside it (``<quarantine>_kinds``).
+    """
     classified = R.classify_messages(read_messages(spark, tables_dir))
     target = quarantine_path or run_folder(spark, "quarantine")
-    classified.filter(F.col("kind") != "post").write.mode("overwrite").parquet(target)
-    counts = {r.kind: r.records for r in R.kind_counts(classified).collect()}
-    spark.sparkContext.setJobDescription(f"record kinds: {counts}")
-    return classified
+    fixed = classified.checkpoint(eager=True)
+    fixed.filter(F.col("kind") != "post").write.mode("overwrite").parquet(target)
+    R.kind_counts(fixed).write.mode("overwrite").parquet(f"{target}_kinds")
+    return fixed
 
 
 def record_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

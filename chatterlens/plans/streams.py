@@ -52,10 +52,26 @@ def _run_sentiment(spark: SparkSession, tables_dir: str, base: str,
     return q
 
 
+PROGRESS_COLUMNS = "batch_id bigint, input_rows bigint, watermark string, rows_dropped_by_watermark bigint"
+
+
+def write_progress(spark: SparkSession, query, path: str) -> None:
+    """Store a drained query's per-batch progress: rows in, watermark, rows dropped late."""
+    rows = [(r["batch_id"], r["input_rows"], r["watermark"], r["rows_dropped_by_watermark"])
+            for r in A.watermark_report(query)]
+    spark.createDataFrame(rows, PROGRESS_COLUMNS).write.mode("append").parquet(path)
+
+
 def stream_sentiment(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Closed 5-second hashtag windows, each appended once after it closes."""
+    """Closed 5-second hashtag windows, each appended once after it closes.
+
+    Records behind the 5-second watermark are dropped; the count per batch
+    goes to ``<folder>/progress``.
+    """
     base = folder or run_folder(spark, "stream_sentiment")
-    A.run_until_done(_run_sentiment(spark, tables_dir, base))
+    q = _run_sentiment(spark, tables_dir, base)
+    A.run_until_done(q)
+    write_progress(spark, q, f"{base}/progress")
     return A.read_sentiment_results(spark, f"{base}/results")
 
 
