@@ -9,17 +9,20 @@ score is the mean over the hits that carry that score (a lexicon word with a
 missing score counts only for the other one), 0.0 with no such hit, and null
 for null text.
 
-The lexicon is embedded as a literal map, which keeps scoring stateless: it
-runs unchanged on a stream, with no join or regrouping per token.
+The lexicon is embedded in the plan as a hashed literal table (constant-time
+lookup per token), which keeps scoring stateless: it runs unchanged on a
+stream, with no join or regrouping per token.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatterlens.functions.lookup import HashedTable, hashed_table
 from chatterlens.functions.text import letter_tokens
 
 WORD, INTENSIFIER, NEGATOR = 0, 1, 2
@@ -36,27 +39,33 @@ class LexiconEntry:
     factor: float | None = None
 
 
-def lexicon_map(entries: list[LexiconEntry]) -> Column:
-    """A literal ``map<term, struct<kind, polarity, subjectivity, factor>>``."""
-    pairs: list[Column] = []
-    for e in sorted(entries, key=lambda e: e.term):
+ENTRY_TYPE = "struct<kind:int,polarity:double,subjectivity:double,factor:double>"
+
+
+def lexicon_table(entries: list[LexiconEntry]) -> HashedTable:
+    """The lexicon as an embedded ``term -> struct<kind, polarity, subjectivity, factor>`` table."""
+    return _lexicon_table(tuple(entries))
+
+
+@lru_cache(maxsize=16)
+def _lexicon_table(entries: tuple[LexiconEntry, ...]) -> HashedTable:
+    # Building the literal costs one driver round trip per value, so a
+    # lexicon's table is built once per process and reused by every plan.
+    values: dict[str, Column] = {}
+    for e in entries:
         code = _KIND_CODES.get(e.kind)
         if code is None or e.term is None:
             continue
         factor = e.factor
         if code == NEGATOR and factor is None:
             factor = DEFAULT_NEGATOR_FACTOR
-        pairs.append(F.lit(e.term.lower()))
-        pairs.append(F.struct(
+        values[e.term.lower()] = F.struct(
             F.lit(code).alias("kind"),
             F.lit(e.polarity).cast("double").alias("polarity"),
             F.lit(e.subjectivity).cast("double").alias("subjectivity"),
             F.lit(factor).cast("double").alias("factor"),
-        ))
-    if not pairs:
-        return F.create_map().cast(
-            "map<string,struct<kind:int,polarity:double,subjectivity:double,factor:double>>")
-    return F.create_map(*pairs)
+        )
+    return hashed_table(values, ENTRY_TYPE)
 
 
 def _clamp(x: Column, lo: float, hi: float) -> Column:
@@ -69,9 +78,9 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def sentiment_scores(text: Column, lexicon: Column) -> Column:
+def sentiment_scores(text: Column, lexicon: HashedTable) -> Column:
     """``struct<polarity double, subjectivity double>`` of a text column."""
-    looked_up = F.transform(letter_tokens(text), lambda t: F.try_element_at(lexicon, t))
+    looked_up = F.transform(letter_tokens(text), lexicon.lookup)
     return F.when(text.isNotNull(), _let(looked_up, _scores_of_entries))
 
 

@@ -18,6 +18,7 @@ every stem's form from it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -226,3 +227,21 @@ def porter_stem(word: Column | str) -> Column:
 
     return _let(w0, run)
 
+
+
+STEM_INPUT = "_words_to_stem"
+
+
+@lru_cache(maxsize=1)
+def _stemmed_words() -> Column:
+    return F.transform(F.col(STEM_INPUT), lambda t: porter_stem(F.lower(t)))
+
+
+def stem_array(df, words: Column, out: str):
+    """Add ``out``: the lower-cased Porter stems of the array column ``words``.
+
+    The stemming expression is large, and building it costs the driver many
+    round trips to the JVM, so it is built once per process against a fixed
+    input column and reused by every plan.
+    """
+    return df.withColumn(STEM_INPUT, words).withColumn(out, _stemmed_words()).drop(STEM_INPUT)

@@ -8,9 +8,13 @@ routinely carries no-break and other Unicode spaces.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatterlens.functions.lookup import hashed_table
+
 # Unicode white space: the characters for which Python's str.isspace() holds.
 WHITESPACE = (
     "\\t-\\r\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
@@ -118,11 +122,16 @@ def letter_tokens(text: Column | str) -> Column:
 def remove_words(tokens: Column | str, words: list[str]) -> Column:
     """Drop tokens whose lower-case form is in ``words``; order and repeats stay.
 
-    ``words`` is embedded in the plan as a literal array, so callers must bound
-    its size (see ``operators.tokens.stop_word_list``).
+    ``words`` is embedded in the plan as a hashed literal table, so callers
+    must bound its size (see ``operators.lookups.stop_word_list``).
     """
-    lowered = sorted({w.lower() for w in words})
+    lowered = tuple(sorted({w.lower() for w in words}))
     if not lowered:
         return _col(tokens)
-    word_array = F.array(*[F.lit(w) for w in lowered])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(word_array, F.lower(t)))
+    table = _word_table(lowered)
+    return F.filter(_col(tokens), lambda t: ~table.contains(F.lower(t)))
+
+
+@lru_cache(maxsize=16)
+def _word_table(words: tuple[str, ...]):
+    return hashed_table({w: F.lit(True) for w in words}, "boolean")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterlens.functions.lexicon import LexiconEntry, lexicon_map, sentiment_scores
+from chatterlens.functions.lexicon import LexiconEntry, lexicon_table, sentiment_scores
 from chatterlens.functions.text import clean_text
 
 SENTIMENT_WINDOW = "5 seconds"
@@ -19,7 +19,7 @@ TREND_WINDOW = "1 minute"
 
 
 def score_column(text: Column, entries: list[LexiconEntry]) -> Column:
-    return sentiment_scores(text, lexicon_map(entries))
+    return sentiment_scores(text, lexicon_table(entries))
 
 
 def score_text(df: DataFrame, entries: list[LexiconEntry], text_col: str = "text",

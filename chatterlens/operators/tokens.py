@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.porter import porter_stem
+from chatterlens.functions.porter import porter_stem, stem_array
 from chatterlens.functions.text import (
     clean_text,
     normalize_tokens,
@@ -26,17 +26,27 @@ def stem_tokens(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: porter_stem(F.lower(t)))
 
 
-def prepare_tokens(text: Column, stop_words: list[str]) -> Column:
-    """The full token chain on a raw post text."""
+def kept_tokens(text: Column, stop_words: list[str]) -> Column:
+    """The token chain up to stemming: clean, shrink, split, keep letters, drop stop words."""
     doc = shrink_whitespace(clean_text(text))
-    kept = remove_words(normalize_tokens(tokenize(doc)), stop_words)
-    return stem_tokens(kept)
+    return remove_words(normalize_tokens(tokenize(doc)), stop_words)
+
+
+def prepare_tokens(text: Column, stop_words: list[str]) -> Column:
+    """The full token chain on a raw post text, as one column expression."""
+    return stem_tokens(kept_tokens(text, stop_words))
+
+
+def with_stems(df: DataFrame, words: Column, out: str = "tokens") -> DataFrame:
+    """Add ``out``, the stems of an array column, with the shared stemming expression."""
+    return stem_array(df, words, out)
 
 
 def token_documents(posts: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``tokens`` for every post with text."""
-    return posts.filter(F.col("text").isNotNull()).select(
-        *keep, prepare_tokens(F.col("text"), stop_words).alias("tokens"))
+    kept = posts.filter(F.col("text").isNotNull()).select(
+        *keep, kept_tokens(F.col("text"), stop_words).alias("_kept"))
+    return with_stems(kept, F.col("_kept")).drop("_kept")
 
 
 def explode_tokens(docs: DataFrame, keys: list[str]) -> DataFrame:

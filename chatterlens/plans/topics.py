@@ -87,8 +87,8 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.distinct_records(_cleaned(spark, tables_dir).select(
-        *KEY, K.stem_tokens(_kept_tokens(spark, tables_dir)).alias("tokens")))
+    kept = _cleaned(spark, tables_dir).select(*KEY, _kept_tokens(spark, tables_dir).alias("_kept"))
+    return R.distinct_records(K.with_stems(kept, F.col("_kept")).select(*KEY, "tokens"))
 
 
 def finish_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
