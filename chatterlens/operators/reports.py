@@ -96,3 +96,18 @@ def merge_sentiment(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         F.when(is_new, F.col("mentions")).cast("long").alias("mentions"),
         F.when(is_new, F.lit("new")).otherwise(F.lit("store")).alias("source"),
     )
+
+
+def merge_over_merged(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Upsert fresh window sentiment into an already merged table."""
+    key = ["window_start", "window_end", "hashtag"]
+    new = fresh.select(*key, F.col("avg_polarity").alias("_new_avg"),
+                       F.col("mentions").alias("_new_mentions"), F.lit(True).alias("_fresh"))
+    joined = current.join(new, key, "full_outer")
+    is_new = F.coalesce(F.col("_fresh"), F.lit(False))
+    return joined.select(
+        *key,
+        F.when(is_new, F.col("_new_avg")).otherwise(F.col("avg_polarity")).alias("avg_polarity"),
+        F.when(is_new, F.col("_new_mentions")).otherwise(F.col("mentions")).cast("long").alias("mentions"),
+        F.when(is_new, F.lit("new")).otherwise(F.col("source")).alias("source"),
+    )

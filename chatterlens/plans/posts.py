@@ -79,8 +79,8 @@ def validate_messages(spark: SparkSession, tables_dir: str, quarantine_path: str
     classified = R.classify_messages(read_messages(spark, tables_dir))
     target = quarantine_path or run_folder(spark, "quarantine")
     fixed = classified.checkpoint(eager=True)
-    fixed.filter(F.col("kind") != "post").write.mode("overwrite").parquet(target)
-    R.kind_counts(fixed).write.mode("overwrite").parquet(f"{target}_kinds")
+    fixed.filter(F.col("kind") != "post").write.mode("errorifexists").parquet(target)
+    R.kind_counts(fixed).write.mode("errorifexists").parquet(f"{target}_kinds")
     return fixed
 
 

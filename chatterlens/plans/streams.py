@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.operators.lookups import lexicon_entries, stop_word_list
-from chatterlens.plans.topics import documents, _stand_in
+from chatterlens.plans.topics import documents, stand_in
 from chatterlens.operators import topics as L
 from chatterlens.session import run_folder
-from chatterlens.sources.stores import TOPIC_RESULT_COLUMNS, read_results, write_batch
+from chatterlens.sources.stores import TOPIC_RESULT_SCHEMA, read_results, write_batch
 from chatterlens.sources.tables import read_table, table_glob
 from chatterlens.streaming import apps as A
 
@@ -82,8 +82,7 @@ def sentiment_sink(spark: SparkSession, tables_dir: str, folder: str | None = No
     stored = A.read_sentiment_results(spark, f"{base}/results")
     batches = [r.batch_id for r in stored.select("batch_id").distinct().collect()]
     for b in batches:
-        again = stored.filter(F.col("batch_id") == b).drop("batch_id").checkpoint(eager=True)
-        write_batch(again, f"{base}/results", b)
+        write_batch(stored.filter(F.col("batch_id") == b), f"{base}/results", b)
     return A.read_sentiment_results(spark, f"{base}/results")
 
 
@@ -134,13 +133,13 @@ def stream_both(spark: SparkSession, tables_dir: str, folder: str | None = None)
 def topic_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stand-in topic counts written as one batch, then delivered again."""
     base = folder or run_folder(spark, "topic_sink")
-    docs, listed = _stand_in(spark, tables_dir)
+    docs, listed = stand_in(spark, tables_dir)
     counts = L.topic_token_counts(docs, listed)
     latest = documents(spark, tables_dir, ["timestamp"]).agg(F.max("timestamp").alias("m")).first()["m"]
     batch = counts.withColumn("window_end", F.lit(latest))
     for _ in range(2):
         write_batch(batch, f"{base}/results", 0)
-    return read_results(spark, f"{base}/results", TOPIC_RESULT_COLUMNS)
+    return read_results(spark, f"{base}/results", TOPIC_RESULT_SCHEMA)
 
 
 LATE_DATA_COLUMNS = "analysis string, batch_id bigint, input_rows bigint, watermark string, " \

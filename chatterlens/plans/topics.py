@@ -16,7 +16,12 @@ from chatterlens.operators import tokens as K
 from chatterlens.operators import topics as L
 from chatterlens.operators.lookups import stop_word_list
 from chatterlens.session import run_folder
-from chatterlens.sources.stores import TOPIC_RESULT_COLUMNS, read_results, write_batch
+from chatterlens.sources.stores import (
+    TOPIC_RESULT_SCHEMA,
+    WINDOW_TOPIC_RESULT_SCHEMA,
+    read_results,
+    write_batch,
+)
 from chatterlens.sources.tables import read_messages, read_table
 
 KEY = ["partition", "offset"]
@@ -148,28 +153,29 @@ def empty_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- stand-in topics ---------------------------------------------------------
 
-def _stand_in(spark: SparkSession, tables_dir: str):
+def stand_in(spark: SparkSession, tables_dir: str):
+    """The documents and the stand-in topics built from their vocabulary."""
     docs = documents(spark, tables_dir)
     return docs, L.stand_in_topics(L.vocabulary(docs))
 
 
 def topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, listed = _stand_in(spark, tables_dir)
+    _, listed = stand_in(spark, tables_dir)
     return listed.select("topic", "rank", "term")
 
 
 def assign_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, listed = _stand_in(spark, tables_dir)
+    _, listed = stand_in(spark, tables_dir)
     return L.assign_topic(listed)
 
 
 def topic_term_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, listed = _stand_in(spark, tables_dir)
+    docs, listed = stand_in(spark, tables_dir)
     return L.filter_to_topics(K.token_counts(docs), listed)
 
 
 def topic_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, listed = _stand_in(spark, tables_dir)
+    docs, listed = stand_in(spark, tables_dir)
     return L.topic_token_counts(docs, listed)
 
 
@@ -224,7 +230,7 @@ def topic_backfill(spark: SparkSession, tables_dir: str, results_path: str | Non
         write_batch(counts.withColumn("window_end", F.lit(latest)), path, batch_id)
     finally:
         docs.unpersist()
-    return read_results(spark, path, TOPIC_RESULT_COLUMNS).filter(
+    return read_results(spark, path, TOPIC_RESULT_SCHEMA).filter(
         F.col("batch_id") == batch_id).select("token", "count", "topic")
 
 
@@ -273,4 +279,4 @@ def topic_model_per_window(spark: SparkSession, tables_dir: str, results_path: s
         *WINDOW_KEY, "token", "count", "topic")
     path = results_path or run_folder(spark, "topic_model_per_window")
     write_batch(out, path, 0)
-    return read_results(spark, path, ["window_start", "window_end", "token", "count", "topic"])
+    return read_results(spark, path, WINDOW_TOPIC_RESULT_SCHEMA).drop("batch_id")

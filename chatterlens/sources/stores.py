@@ -2,9 +2,9 @@
 
 Stored rows carry a 12-byte ``_id`` whose byte order is insert order (a 4-byte
 big-endian second, a 5-byte writer value, a 3-byte counter).  Our own result
-tables are Parquet folders partitioned by ``batch_id``: writing a batch
-overwrites exactly its own partition, so a batch delivered twice (after a
-restart) replaces its rows instead of adding copies.
+tables are Parquet folders partitioned by ``batch_id``: each batch is written
+once into its own partition folder, and a batch delivered again (after a
+restart) finds that folder committed and adds nothing.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SENTIMENT_RESULT_COLUMNS = ["batch_id", "window_start", "window_end", "hashtag",
-                            "avg_polarity", "mentions"]
-TOPIC_RESULT_COLUMNS = ["batch_id", "window_end", "token", "count", "topic"]
+SENTIMENT_RESULT_SCHEMA = ("batch_id bigint, window_start timestamp, window_end timestamp, "
+                           "hashtag string, avg_polarity double, mentions bigint")
+TOPIC_RESULT_SCHEMA = "batch_id bigint, window_end timestamp, token string, count bigint, topic int"
+WINDOW_TOPIC_RESULT_SCHEMA = ("batch_id bigint, window_start timestamp, window_end timestamp, "
+                              "token string, count bigint, topic int")
 
 
 def flatten_sentiment_store(store: DataFrame) -> DataFrame:
@@ -33,22 +35,34 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one batch into ``path``, replacing any earlier write of the same batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id")
-       .format(fmt)
-       .save(path))
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
+    """Store one batch as ``{path}/batch_id={batch_id}``, once.
 
+    The first complete write of a batch wins: a batch delivered again (after a
+    restart, or a retried trigger) finds its folder committed and is skipped,
+    so no row is stored twice and nothing already stored is deleted.  A
+    micro-batch replays the same records, so the skipped rows are the same.
+    Returns whether this call wrote the batch.
+    """
+    from chatterlens.session import path_exists
+
+    target = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return False
+    df.drop("batch_id").write.mode("append").format(fmt).save(target)
+    return True
 
-def read_results(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
-    """Read a batch-partitioned result table with its columns in order.
 
-    Partition discovery infers ``batch_id`` from folder names, so it is cast
-    back to the type it was written with.
+def read_results(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read a batch-partitioned result table with the columns of ``schema``, in order.
+
+    Partition discovery infers ``batch_id`` from folder names, so every column
+    is cast back to its declared type; a table with no batch yet is empty.
     """
-    df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(c).cast("long").alias(c) if c == "batch_id" else F.col(c)
-                       for c in columns])
+    from chatterlens.session import path_exists
+
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return empty
+    df = spark.read.format(fmt).option("basePath", path).load(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema.fields])

@@ -28,8 +28,8 @@ from chatterlens.operators import sentiment as S
 from chatterlens.operators import tokens as K
 from chatterlens.operators import topics as L
 from chatterlens.sources.stores import (
-    SENTIMENT_RESULT_COLUMNS,
-    TOPIC_RESULT_COLUMNS,
+    SENTIMENT_RESULT_SCHEMA,
+    TOPIC_RESULT_SCHEMA,
     read_results,
     write_batch,
 )
@@ -148,7 +148,7 @@ def start_sentiment(records: DataFrame, lexicon: list[LexiconEntry], results_pat
 
 
 def read_sentiment_results(spark: SparkSession, results_path: str) -> DataFrame:
-    return read_results(spark, results_path, SENTIMENT_RESULT_COLUMNS)
+    return read_results(spark, results_path, SENTIMENT_RESULT_SCHEMA)
 
 
 # --- topics ------------------------------------------------------------------
@@ -188,7 +188,7 @@ def start_topics(spark: SparkSession, records: DataFrame, stop_words: list[str],
 
 
 def read_topic_results(spark: SparkSession, results_path: str) -> DataFrame:
-    return read_results(spark, results_path, TOPIC_RESULT_COLUMNS)
+    return read_results(spark, results_path, TOPIC_RESULT_SCHEMA)
 
 
 # --- helpers -----------------------------------------------------------------
