@@ -270,8 +270,102 @@ def sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views named after the tables) for the record-level jobs.
+# PARSED_RECORDS is the shared start: one row per record, its kind, and the post
+# fields read from JSON only when the value is an object.
+PARSED_RECORDS = r"""
+WITH r AS (SELECT DISTINCT partition, "offset", "timestamp"::TIMESTAMP AS "timestamp", value
+           FROM messages),
+d AS (SELECT partition, "offset", "timestamp", value, decode(value) AS s FROM r),
+k AS (SELECT *, CASE WHEN s IS NULL THEN 'null'
+                     WHEN regexp_full_match(s, '[ \t\r\n]*') THEN 'empty'
+                     WHEN NOT json_valid(s) THEN 'malformed'
+                     WHEN json_type(s) <> 'OBJECT' THEN 'malformed'
+                     WHEN list_contains(json_keys(s), 'limit') THEN 'limit'
+                     WHEN list_contains(json_keys(s), 'delete') THEN 'delete'
+                     ELSE 'post' END AS kind
+      FROM d),
+o AS (SELECT *, kind IN ('post', 'limit', 'delete') AS is_object FROM k),
+f AS (SELECT partition, "offset", "timestamp", value, kind, is_object,
+             CASE WHEN is_object AND json_type(s, '$.created_at') = 'VARCHAR'
+                  THEN json_extract_string(s, '$.created_at') END AS created_at,
+             CASE WHEN is_object AND json_type(s, '$.text') = 'VARCHAR'
+                  THEN json_extract_string(s, '$.text') END AS text,
+             CASE WHEN is_object AND json_type(s, '$.extended_tweet.entities.hashtags') = 'ARRAY'
+                  THEN list_transform(json_extract(s, '$.extended_tweet.entities.hashtags')::JSON[],
+                                      lambda x: CASE WHEN json_type(x, '$.text') = 'VARCHAR'
+                                                     THEN json_extract_string(x, '$.text') END)
+             END AS hashtag_texts
+      FROM o),
+posts AS (SELECT *, CASE WHEN len(list_filter(hashtag_texts, lambda x: x IS NOT NULL)) > 0
+                         THEN list_filter(hashtag_texts, lambda x: x IS NOT NULL) END AS hashtags
+          FROM f)
+"""
+
 DECODED_MESSAGES_SQL = """
-SELECT DISTINCT partition, "offset", "timestamp", decode(value) AS message FROM messages
+SELECT DISTINCT partition, "offset", "timestamp"::TIMESTAMP AS "timestamp", decode(value) AS message
+FROM messages
+"""
+
+PARSED_POSTS_SQL = PARSED_RECORDS + """
+SELECT partition, "offset", "timestamp", created_at, text, hashtags FROM posts
+"""
+
+COMPLETE_POSTS_SQL = PARSED_RECORDS + """
+SELECT partition, "offset", "timestamp", created_at, text, hashtags FROM posts
+WHERE "timestamp" IS NOT NULL AND created_at IS NOT NULL AND text IS NOT NULL
+  AND hashtags IS NOT NULL
+"""
+
+RECORD_KINDS_SQL = PARSED_RECORDS + """
+SELECT partition, "offset", kind,
+       CASE WHEN kind = 'post' THEN list_filter(
+           [CASE WHEN created_at IS NULL THEN 'created_at' END,
+            CASE WHEN text IS NULL THEN 'text' END,
+            CASE WHEN hashtags IS NULL THEN 'hashtags' END], lambda x: x IS NOT NULL) END AS missing
+FROM posts
+"""
+
+HASHTAG_TEXTS_SQL = PARSED_RECORDS + """
+SELECT partition, "offset", hashtag_texts FROM posts WHERE is_object
+"""
+
+HASHTAG_LISTS_SQL = PARSED_RECORDS + """
+SELECT partition, "offset", hashtags FROM posts WHERE is_object
+"""
+
+HASHTAG_OCCURRENCES_SQL = PARSED_RECORDS + """
+SELECT partition, "offset", pos::INTEGER AS pos, hashtags[pos] AS hashtag
+FROM (SELECT partition, "offset", hashtags, generate_subscripts(hashtags, 1) AS pos
+      FROM posts WHERE hashtags IS NOT NULL)
+"""
+
+TEXT_SEGMENTS_SQL = PARSED_RECORDS + """
+SELECT partition, "offset", pos::INTEGER AS pos, pieces[pos] AS segment
+FROM (SELECT partition, "offset", pieces, generate_subscripts(pieces, 1) AS pos
+      FROM (SELECT partition, "offset", string_split(text, 't_end') AS pieces
+            FROM posts WHERE text IS NOT NULL))
+"""
+
+POSTS_PER_5S_SQL = PARSED_RECORDS + """
+SELECT time_bucket(INTERVAL 5 second, "timestamp") AS window_start,
+       time_bucket(INTERVAL 5 second, "timestamp") + INTERVAL 5 second AS window_end,
+       count(*) AS posts
+FROM posts
+WHERE created_at IS NOT NULL AND text IS NOT NULL AND hashtags IS NOT NULL
+GROUP BY 1, 2
+"""
+
+POSTS_PER_SLIDING_MINUTE_SQL = PARSED_RECORDS + """
+SELECT window_start, window_start + INTERVAL 60 second AS window_end, count(*) AS posts
+FROM (SELECT time_bucket(INTERVAL 20 second, "timestamp") - k * INTERVAL 20 second AS window_start
+      FROM posts, (SELECT unnest([0, 1, 2]) AS k)
+      WHERE text IS NOT NULL)
+GROUP BY 1
+"""
+
+PUBLISHED_POSTS_SQL = PARSED_RECORDS + """
+SELECT partition AS source_partition, "offset" AS source_offset, 'key'::BLOB AS key, value
+FROM posts WHERE kind = 'post'
 """
 
 RECORDS_PER_MINUTE_SQL = """
@@ -290,7 +384,37 @@ l AS (SELECT partition, "offset", "timestamp",
              max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
       FROM r)
-SELECT partition, "offset", "timestamp",
+SELECT partition, "offset", "timestamp"::TIMESTAMP AS "timestamp",
        (epoch_us(prior) - epoch_us("timestamp")) / 1e6 AS lag_seconds
 FROM l WHERE (epoch_us(prior) - epoch_us("timestamp")) / 1e6 > 5
 """
+
+
+def _re(pattern: str, replacement: str, inner: str) -> str:
+    return f"regexp_replace({inner}, '{pattern}', '{replacement}', 'g')"
+
+
+_LINKS = _re(T._END_TRIM, "", _re(T._SHORT_LINK, "", _re(T._HTTP_LINK, "", "text")))
+_MENTIONS = _re(T._HANDLE, "", _re(T._RETWEET, "", "text"))
+_PUNCT = _re(T._PUNCT_RUN, " ", "text")
+_NUMBERS = _re(T._DIGITS, "", "text")
+_HASHTAGS = _re(T._HASHTAG, "", "text")
+_CLEANED = _re(T._DIGITS, "", _re(T._PUNCT_RUN, " ", _re(
+    T._HANDLE, "", _re(T._RETWEET, "", _LINKS))))
+
+
+def _text_sql(expr: str, name: str) -> str:
+    return PARSED_RECORDS + f"""
+SELECT partition, "offset", {expr} AS {name} FROM posts WHERE text IS NOT NULL
+"""
+
+
+WITHOUT_LINKS_SQL = _text_sql(_LINKS, "text_out")
+WITHOUT_MENTIONS_SQL = _text_sql(_MENTIONS, "text_out")
+WITHOUT_PUNCTUATION_SQL = _text_sql(_PUNCT, "text_out")
+WITHOUT_NUMBERS_SQL = _text_sql(_NUMBERS, "text_out")
+WITHOUT_HASHTAGS_SQL = _text_sql(_HASHTAGS, "text_out")
+CLEANED_TEXT_SQL = _text_sql(_CLEANED, "text_cleaned")
+CLEANED_WITH_CREATED_AT_SQL = PARSED_RECORDS + f"""
+SELECT partition, "offset", {_CLEANED} AS text_cleaned, created_at FROM posts WHERE text IS NOT NULL
+"""

@@ -127,7 +127,8 @@ def write_merged(spark: SparkSession, merged: DataFrame, path: str) -> None:
 # Reference SQL (DuckDB, over views named after the tables) stating what the
 # store reports return.
 LATEST_SENTIMENT_SQL = """
-SELECT _id, "window"."start" AS window_start, "window"."end" AS window_end, hashtag, avg_polarity
+SELECT _id, "window"."start"::TIMESTAMP AS window_start, "window"."end"::TIMESTAMP AS window_end,
+       hashtag, avg_polarity
 FROM sentiment_store ORDER BY _id DESC LIMIT 60
 """
 
@@ -152,19 +153,21 @@ FROM latest GROUP BY token
 """
 
 RELATED_RESULTS_SQL = """
-SELECT coalesce(s._id, t._id) AS _id, s."window"."start" AS window_start,
-       s."window"."end" AS window_end, s.hashtag, s.avg_polarity, t.token, t."count", t.topic
+SELECT coalesce(s._id, t._id) AS _id, s."window"."start"::TIMESTAMP AS window_start,
+       s."window"."end"::TIMESTAMP AS window_end, s.hashtag, s.avg_polarity, t.token, t."count",
+       t.topic
 FROM sentiment_store s FULL OUTER JOIN topic_store t ON s._id = t._id
 """
 
 SENTIMENT_SCAN_SQL = """
-SELECT _id, "window"."start" AS window_start, "window"."end" AS window_end, hashtag, avg_polarity
+SELECT _id, "window"."start"::TIMESTAMP AS window_start, "window"."end"::TIMESTAMP AS window_end,
+       hashtag, avg_polarity
 FROM sentiment_store
 """
 
 DECODED_IDS_SQL = """
 SELECT _id,
-       to_timestamp(('0x' || substr(hex(_id), 1, 8))::BIGINT) AS inserted_at,
+       to_timestamp(('0x' || substr(hex(_id), 1, 8))::BIGINT)::TIMESTAMP AS inserted_at,
        lower(substr(hex(_id), 9, 10)) AS writer,
        ('0x' || substr(hex(_id), 19, 6))::INTEGER AS counter,
        row_number() OVER (ORDER BY _id DESC) AS recency

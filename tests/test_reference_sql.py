@@ -13,6 +13,23 @@ from chatterlens.plans import reports as Q
 
 CASES = [
     (P.decode_messages, P.DECODED_MESSAGES_SQL, ["partition", "offset"]),
+    (P.parse_posts, P.PARSED_POSTS_SQL, ["partition", "offset"]),
+    (P.drop_incomplete, P.COMPLETE_POSTS_SQL, ["partition", "offset"]),
+    (P.validate_messages, P.RECORD_KINDS_SQL, ["partition", "offset"]),
+    (P.nested_entities, P.HASHTAG_TEXTS_SQL, ["partition", "offset"]),
+    (P.extract_hashtags, P.HASHTAG_LISTS_SQL, ["partition", "offset"]),
+    (P.explode_hashtags, P.HASHTAG_OCCURRENCES_SQL, ["partition", "offset", "pos"]),
+    (P.split_segments, P.TEXT_SEGMENTS_SQL, ["partition", "offset", "pos"]),
+    (P.tumbling_window, P.POSTS_PER_5S_SQL, ["window_start"]),
+    (P.sliding_window, P.POSTS_PER_SLIDING_MINUTE_SQL, ["window_start"]),
+    (P.publish_messages, P.PUBLISHED_POSTS_SQL, ["source_partition", "source_offset"]),
+    (P.strip_links, P.WITHOUT_LINKS_SQL, ["partition", "offset"]),
+    (P.strip_mentions, P.WITHOUT_MENTIONS_SQL, ["partition", "offset"]),
+    (P.strip_punctuation, P.WITHOUT_PUNCTUATION_SQL, ["partition", "offset"]),
+    (P.strip_numbers, P.WITHOUT_NUMBERS_SQL, ["partition", "offset"]),
+    (P.strip_hashtags, P.WITHOUT_HASHTAGS_SQL, ["partition", "offset"]),
+    (P.clean_text, P.CLEANED_TEXT_SQL, ["partition", "offset"]),
+    (P.project_columns, P.CLEANED_WITH_CREATED_AT_SQL, ["partition", "offset"]),
     (P.ingest_count, P.RECORDS_PER_MINUTE_SQL, ["window_start"]),
     (P.late_records, P.LATE_RECORDS_SQL, ["partition", "offset"]),
     (Q.latest_sentiment, Q.LATEST_SENTIMENT_SQL, ["_id"]),
@@ -34,6 +51,8 @@ def normal(v):
         return bytes(v)
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(normal(x) for x in v)
     return v
 
 
