@@ -418,3 +418,48 @@ CLEANED_TEXT_SQL = _text_sql(_CLEANED, "text_cleaned")
 CLEANED_WITH_CREATED_AT_SQL = PARSED_RECORDS + f"""
 SELECT partition, "offset", {_CLEANED} AS text_cleaned, created_at FROM posts WHERE text IS NOT NULL
 """
+
+
+# Lexicon scoring in SQL: letter runs of the lower-cased cleaned text, looked up
+# in a map of the lexicon; intensifier and negator rules as in the job.
+SCORED_POSTS = PARSED_RECORDS.rstrip().rstrip('"') + f""",
+lex AS (SELECT map_from_entries(list({{'k': term, 'v': {{'kind': kind, 'p': polarity,
+                                       's': subjectivity, 'f': coalesce(factor, -0.5)}}}}))
+               AS m
+        FROM lexicon WHERE kind IN ('word', 'intensifier', 'negator')),
+toks AS (SELECT posts.*, {_CLEANED} AS text_cleaned FROM posts WHERE text IS NOT NULL),
+ents AS (SELECT toks.*, list_transform(regexp_extract_all(lower(text_cleaned), '\\p{{L}}+'),
+                                       lambda t: m[t]) AS e
+         FROM toks, lex),
+hits AS (SELECT ents.*, list_filter(list_transform(e, lambda x, i: CASE WHEN x.kind = 'word' THEN {{
+           'p': CASE WHEN x.p IS NULL THEN NULL ELSE
+                least(greatest(x.p * (CASE WHEN i > 1 AND e[i - 1].kind = 'intensifier'
+                                           THEN e[i - 1].f ELSE 1.0 END), -1.0), 1.0)
+                * (CASE WHEN i > 1 AND e[i - 1].kind = 'negator' THEN e[i - 1].f
+                        WHEN i > 2 AND e[i - 1].kind = 'intensifier' AND e[i - 2].kind = 'negator'
+                        THEN e[i - 2].f ELSE 1.0 END) END,
+           's': CASE WHEN x.s IS NULL THEN NULL ELSE
+                least(greatest(x.s * (CASE WHEN i > 1 AND e[i - 1].kind = 'intensifier'
+                                           THEN e[i - 1].f ELSE 1.0 END), 0.0), 1.0) END
+         }} END), lambda h: h IS NOT NULL) AS h
+         FROM ents),
+scored AS (SELECT hits.*,
+             coalesce(list_avg(list_filter(list_transform(h, lambda x: x.p), lambda v: v IS NOT NULL)), 0.0)
+               AS polarity,
+             coalesce(list_avg(list_filter(list_transform(h, lambda x: x.s), lambda v: v IS NOT NULL)), 0.0)
+               AS subjectivity
+           FROM hits)
+"""
+
+SCORED_TEXT_SQL = SCORED_POSTS + """
+SELECT partition, "offset", text_cleaned, polarity, subjectivity FROM scored
+"""
+
+HASHTAG_SENTIMENT_SQL = SCORED_POSTS + """
+SELECT time_bucket(INTERVAL 5 second, "timestamp") AS window_start,
+       time_bucket(INTERVAL 5 second, "timestamp") + INTERVAL 5 second AS window_end,
+       hashtag, avg(polarity) AS avg_polarity, count(*) AS mentions
+FROM (SELECT "timestamp", unnest(hashtags) AS hashtag, polarity FROM scored
+      WHERE created_at IS NOT NULL AND hashtags IS NOT NULL)
+GROUP BY 1, 2, 3
+"""

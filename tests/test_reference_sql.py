@@ -31,6 +31,8 @@ CASES = [
     (P.clean_text, P.CLEANED_TEXT_SQL, ["partition", "offset"]),
     (P.project_columns, P.CLEANED_WITH_CREATED_AT_SQL, ["partition", "offset"]),
     (P.ingest_count, P.RECORDS_PER_MINUTE_SQL, ["window_start"]),
+    (P.score_sentiment, P.SCORED_TEXT_SQL, ["partition", "offset"]),
+    (P.hashtag_sentiment, P.HASHTAG_SENTIMENT_SQL, ["window_start", "hashtag"]),
     (P.late_records, P.LATE_RECORDS_SQL, ["partition", "offset"]),
     (Q.latest_sentiment, Q.LATEST_SENTIMENT_SQL, ["_id"]),
     (Q.latest_topics, Q.LATEST_TOPICS_SQL, ["_id"]),
@@ -49,8 +51,6 @@ def normal(v):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, float):
-        return round(v, 9)
     if isinstance(v, list):
         return tuple(normal(x) for x in v)
     return v
@@ -59,7 +59,8 @@ def normal(v):
 def duck(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("messages", "sentiment_store", "topic_store"):
+    for name in ("messages", "sentiment_store", "topic_store", "lexicon", "stop_words",
+                 "tracked_terms"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
@@ -71,8 +72,10 @@ def test_job_matches_reference_sql(spark, tables, job, sql, key):
     df = job(spark, tables)
     cols, rows = duck(tables, sql)
     assert cols == df.columns
-    want = sorted((tuple(normal(v) for v in r) for r in rows), key=lambda r: repr(r))
-    got = sorted((tuple(normal(v) for v in r) for r in df.collect()), key=lambda r: repr(r))
+    idx = [cols.index(k) for k in key]
+    want = sorted((tuple(normal(v) for v in r) for r in rows), key=lambda r: repr([r[i] for i in idx]))
+    got = sorted((tuple(normal(v) for v in r) for r in df.collect()),
+                 key=lambda r: repr([r[i] for i in idx]))
     assert len(got) == len(want)
     for g, w in zip(got, want):
         for a, b in zip(g, w):
