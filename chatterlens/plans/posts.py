@@ -422,12 +422,13 @@ SELECT partition, "offset", {_CLEANED} AS text_cleaned, created_at FROM posts WH
 
 # Lexicon scoring in SQL: letter runs of the lower-cased cleaned text, looked up
 # in a map of the lexicon; intensifier and negator rules as in the job.
-SCORED_POSTS = PARSED_RECORDS.rstrip().rstrip('"') + f""",
+def _scored_posts(text_expr: str) -> str:
+    return PARSED_RECORDS.rstrip().rstrip('"') + f""",
 lex AS (SELECT map_from_entries(list({{'k': term, 'v': {{'kind': kind, 'p': polarity,
                                        's': subjectivity, 'f': coalesce(factor, -0.5)}}}}))
                AS m
         FROM lexicon WHERE kind IN ('word', 'intensifier', 'negator')),
-toks AS (SELECT posts.*, {_CLEANED} AS text_cleaned FROM posts WHERE text IS NOT NULL),
+toks AS (SELECT posts.*, {text_expr} AS text_cleaned FROM posts WHERE text IS NOT NULL),
 ents AS (SELECT toks.*, list_transform(regexp_extract_all(lower(text_cleaned), '\\p{{L}}+'),
                                        lambda t: m[t]) AS e
          FROM toks, lex),
@@ -451,6 +452,10 @@ scored AS (SELECT hits.*,
            FROM hits)
 """
 
+
+SCORED_POSTS = _scored_posts(_CLEANED)
+SCORED_RAW_POSTS = _scored_posts("text")
+
 SCORED_TEXT_SQL = SCORED_POSTS + """
 SELECT partition, "offset", text_cleaned, polarity, subjectivity FROM scored
 """
@@ -463,3 +468,75 @@ FROM (SELECT "timestamp", unnest(hashtags) AS hashtag, polarity FROM scored
       WHERE created_at IS NOT NULL AND hashtags IS NOT NULL)
 GROUP BY 1, 2, 3
 """
+
+RAW_POLARITY_SQL = SCORED_RAW_POSTS + """
+SELECT partition, "offset", polarity FROM scored
+"""
+
+RAW_SUBJECTIVITY_SQL = SCORED_RAW_POSTS + """
+SELECT partition, "offset", subjectivity FROM scored
+"""
+
+TOP_HASHTAGS_SQL = SCORED_POSTS + """, hs AS (
+SELECT time_bucket(INTERVAL 5 second, "timestamp") AS window_start,
+       time_bucket(INTERVAL 5 second, "timestamp") + INTERVAL 5 second AS window_end,
+       hashtag, avg(polarity) AS avg_polarity, count(*) AS mentions
+FROM (SELECT "timestamp", unnest(hashtags) AS hashtag, polarity FROM scored
+      WHERE created_at IS NOT NULL AND hashtags IS NOT NULL)
+GROUP BY 1, 2, 3)
+SELECT window_start, window_end, rank::INTEGER AS rank, hashtag, mentions, avg_polarity
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY mentions DESC, hashtag)
+               AS rank FROM hs)
+WHERE rank <= 10
+"""
+
+HASHTAG_TRENDS_SQL = SCORED_POSTS + """, m AS (
+SELECT time_bucket(INTERVAL 1 minute, "timestamp") AS window_start, hashtag,
+       avg(polarity) AS avg_polarity, count(*) AS mentions
+FROM (SELECT "timestamp", unnest(hashtags) AS hashtag, polarity FROM scored
+      WHERE created_at IS NOT NULL AND hashtags IS NOT NULL)
+GROUP BY 1, 2)
+SELECT a.window_start, a.window_start + INTERVAL 1 minute AS window_end, a.hashtag, a.mentions,
+       a.avg_polarity, a.mentions - coalesce(b.mentions, 0) AS mentions_change
+FROM m a LEFT JOIN m b
+  ON b.hashtag = a.hashtag AND b.window_start = a.window_start - INTERVAL 1 minute
+"""
+
+_TERM_HITS = """
+term_hits AS (SELECT p.partition, p."offset", p."timestamp", p.text, t.term
+         FROM posts p, tracked_terms t
+         WHERE p.text IS NOT NULL
+           AND regexp_matches(lower(p.text), '(^|[^\\p{L}\\p{N}_])' || regexp_escape(lower(t.term))
+                                             || '([^\\p{L}\\p{N}_]|$)'))
+"""
+
+TRACKED_POSTS_SQL = PARSED_RECORDS.rstrip().rstrip('"') + "," + _TERM_HITS + """
+SELECT partition, "offset", any_value(text) AS text,
+       list_sort(list_distinct(list(lower(term)))) AS matched_terms
+FROM term_hits GROUP BY partition, "offset"
+"""
+
+KEYWORD_MINUTES_SQL = PARSED_RECORDS.rstrip().rstrip('"') + "," + _TERM_HITS + """
+SELECT term, time_bucket(INTERVAL 1 minute, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 minute, "timestamp") + INTERVAL 1 minute AS window_end,
+       count(*) AS posts
+FROM term_hits GROUP BY 1, 2, 3
+"""
+
+KEYWORD_SENTIMENT_SQL = SCORED_POSTS.rstrip().rstrip('"') + "," + _TERM_HITS + """
+SELECT h.term, time_bucket(INTERVAL 1 minute, h."timestamp") AS window_start,
+       time_bucket(INTERVAL 1 minute, h."timestamp") + INTERVAL 1 minute AS window_end,
+       count(*) AS posts, avg(s.polarity) AS avg_polarity
+FROM term_hits h JOIN scored s ON s.partition = h.partition AND s."offset" = h."offset"
+GROUP BY 1, 2, 3
+"""
+
+WINDOW_DISTINCT_POSTS_SQL = PARSED_RECORDS + """
+SELECT window_start, window_start + INTERVAL 60 second AS window_end, text, created_at,
+       count(*) AS posts
+FROM (SELECT time_bucket(INTERVAL 20 second, "timestamp") - k * INTERVAL 20 second AS window_start,
+             text, created_at
+      FROM posts, (SELECT unnest([0, 1, 2]) AS k)
+      WHERE text IS NOT NULL)
+GROUP BY window_start, text, created_at
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from chatterlens.plans import posts as P
 from chatterlens.plans import reports as Q
+from chatterlens.plans import topics as K
 
 CASES = [
     (P.decode_messages, P.DECODED_MESSAGES_SQL, ["partition", "offset"]),
@@ -31,8 +32,16 @@ CASES = [
     (P.clean_text, P.CLEANED_TEXT_SQL, ["partition", "offset"]),
     (P.project_columns, P.CLEANED_WITH_CREATED_AT_SQL, ["partition", "offset"]),
     (P.ingest_count, P.RECORDS_PER_MINUTE_SQL, ["window_start"]),
+    (K.window_dedup, P.WINDOW_DISTINCT_POSTS_SQL, ["window_start", "text", "created_at"]),
     (P.score_sentiment, P.SCORED_TEXT_SQL, ["partition", "offset"]),
     (P.hashtag_sentiment, P.HASHTAG_SENTIMENT_SQL, ["window_start", "hashtag"]),
+    (P.polarity, P.RAW_POLARITY_SQL, ["partition", "offset"]),
+    (P.subjectivity, P.RAW_SUBJECTIVITY_SQL, ["partition", "offset"]),
+    (P.top_hashtags, P.TOP_HASHTAGS_SQL, ["window_start", "rank"]),
+    (P.hashtag_trends, P.HASHTAG_TRENDS_SQL, ["window_start", "hashtag"]),
+    (P.track_terms, P.TRACKED_POSTS_SQL, ["partition", "offset"]),
+    (P.keyword_mentions, P.KEYWORD_MINUTES_SQL, ["term", "window_start"]),
+    (P.sentiment_by_term, P.KEYWORD_SENTIMENT_SQL, ["term", "window_start"]),
     (P.late_records, P.LATE_RECORDS_SQL, ["partition", "offset"]),
     (Q.latest_sentiment, Q.LATEST_SENTIMENT_SQL, ["_id"]),
     (Q.latest_topics, Q.LATEST_TOPICS_SQL, ["_id"]),
