@@ -540,3 +540,29 @@ FROM (SELECT time_bucket(INTERVAL 20 second, "timestamp") - k * INTERVAL 20 seco
       WHERE text IS NOT NULL)
 GROUP BY window_start, text, created_at
 """
+
+FIRST_RECORD_PER_POST_SQL = PARSED_RECORDS.rstrip().rstrip('"') + """,
+ids AS (SELECT partition, "offset", "timestamp", json_extract(s, '$.id')::BIGINT AS post_id
+        FROM o WHERE kind = 'post' AND json_type(s, '$.id') IN ('UBIGINT', 'BIGINT')),
+firsts AS (SELECT post_id, min({'t': "timestamp", 'p': partition, 'o': "offset"}) AS f,
+                  count(*) AS copies
+           FROM ids GROUP BY post_id)
+SELECT post_id, f.p AS partition, f.o AS "offset", f.t AS "timestamp", copies FROM firsts
+"""
+
+MERGED_SENTIMENT_SQL = HASHTAG_SENTIMENT_SQL.replace(
+    "SELECT time_bucket(INTERVAL 5 second", ", fresh AS (SELECT time_bucket(INTERVAL 5 second", 1
+).rstrip() + """),
+stored AS (SELECT "window"."start"::TIMESTAMP AS window_start,
+                  "window"."end"::TIMESTAMP AS window_end, hashtag,
+                  arg_max(avg_polarity, _id) AS avg_polarity
+           FROM sentiment_store GROUP BY 1, 2, 3)
+SELECT coalesce(f.window_start, s.window_start) AS window_start,
+       coalesce(f.window_end, s.window_end) AS window_end,
+       coalesce(f.hashtag, s.hashtag) AS hashtag,
+       CASE WHEN f.hashtag IS NOT NULL THEN f.avg_polarity ELSE s.avg_polarity END AS avg_polarity,
+       f.mentions AS mentions,
+       CASE WHEN f.hashtag IS NOT NULL THEN 'new' ELSE 'store' END AS source
+FROM fresh f FULL OUTER JOIN stored s
+  ON f.window_start = s.window_start AND f.window_end = s.window_end AND f.hashtag = s.hashtag
+"""

@@ -280,3 +280,28 @@ def topic_model_per_window(spark: SparkSession, tables_dir: str, results_path: s
     path = results_path or run_folder(spark, "topic_model_per_window")
     write_batch(out, path, 0)
     return read_results(spark, path, WINDOW_TOPIC_RESULT_SCHEMA).drop("batch_id")
+
+
+
+# Reference SQL (DuckDB) for the token steps before stemming.
+def _token_sql(expr: str, name: str) -> str:
+    from chatterlens.plans.posts import PARSED_RECORDS, _CLEANED
+
+    return PARSED_RECORDS.rstrip().rstrip('"') + f""",
+cleaned AS (SELECT partition, "offset", {_CLEANED} AS c FROM posts WHERE text IS NOT NULL),
+sw AS (SELECT list(lower(word)) AS words FROM stop_words)
+SELECT partition, "offset", {expr} AS {name} FROM cleaned, sw
+"""
+
+
+_WS = T.WHITESPACE
+_SHRUNK = f"regexp_replace(regexp_replace(c, '[{_WS}]+', ' ', 'g'), '^ | $', '', 'g')"
+_TOKENS = f"regexp_extract_all(c, '[^{_WS}]+')"
+_LETTERS = (f"list_filter(list_transform({_TOKENS}, lambda t: regexp_replace(t, '\\P{{L}}+', '', 'g')),"
+            " lambda t: t <> '')")
+_KEPT = f"list_filter({_LETTERS}, lambda t: NOT list_contains(words, lower(t)))"
+
+SHRUNK_TEXT_SQL = _token_sql(_SHRUNK, "document")
+RAW_TOKENS_SQL = _token_sql(_TOKENS, "tokens")
+LETTER_TOKENS_SQL = _token_sql(_LETTERS, "tokens")
+KEPT_TOKENS_SQL = _token_sql(_KEPT, "tokens")

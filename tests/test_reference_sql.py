@@ -33,6 +33,12 @@ CASES = [
     (P.project_columns, P.CLEANED_WITH_CREATED_AT_SQL, ["partition", "offset"]),
     (P.ingest_count, P.RECORDS_PER_MINUTE_SQL, ["window_start"]),
     (K.window_dedup, P.WINDOW_DISTINCT_POSTS_SQL, ["window_start", "text", "created_at"]),
+    (P.dedup_messages, P.FIRST_RECORD_PER_POST_SQL, ["post_id"]),
+    (Q.sentiment_merge, P.MERGED_SENTIMENT_SQL, ["window_start", "window_end", "hashtag"]),
+    (K.shrink_whitespace, K.SHRUNK_TEXT_SQL, ["partition", "offset"]),
+    (K.tokenize, K.RAW_TOKENS_SQL, ["partition", "offset"]),
+    (K.normalize_tokens, K.LETTER_TOKENS_SQL, ["partition", "offset"]),
+    (K.remove_stopwords, K.KEPT_TOKENS_SQL, ["partition", "offset"]),
     (P.score_sentiment, P.SCORED_TEXT_SQL, ["partition", "offset"]),
     (P.hashtag_sentiment, P.HASHTAG_SENTIMENT_SQL, ["window_start", "hashtag"]),
     (P.polarity, P.RAW_POLARITY_SQL, ["partition", "offset"]),
