@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions import text as T
+from chatterlens.operators import windows as W
 from chatterlens.operators import records as R
-from chatterlens.operators import sentiment as S
 from chatterlens.operators import publish as P
-from chatterlens.operators import windows as W
+from chatterlens.operators import sentiment as S
 from chatterlens.operators.lookups import lexicon_entries, tracked_term_list
-from chatterlens.session import run_folder
+from chatterlens.session import checkpoint, run_folder
 from chatterlens.sources.tables import read_messages, read_table
 
 KEY = ["partition", "offset"]
@@ -78,7 +78,7 @@ def validate_messages(spark: SparkSession, tables_dir: str, quarantine_path: str
     """
     classified = R.classify_messages(read_messages(spark, tables_dir))
     target = quarantine_path or run_folder(spark, "quarantine")
-    fixed = classified.checkpoint(eager=True)
+    fixed = checkpoint(classified)
     fixed.filter(F.col("kind") != "post").write.mode("errorifexists").parquet(target)
     R.kind_counts(fixed).write.mode("errorifexists").parquet(f"{target}_kinds")
     return fixed

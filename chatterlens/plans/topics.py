@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions import text as T
+from chatterlens.operators import topics as L
 from chatterlens.operators import records as R
 from chatterlens.operators import tokens as K
-from chatterlens.operators import topics as L
 from chatterlens.operators.lookups import stop_word_list
-from chatterlens.session import run_folder
+from chatterlens.session import checkpoint, run_folder
 from chatterlens.sources.stores import (
     TOPIC_RESULT_SCHEMA,
     WINDOW_TOPIC_RESULT_SCHEMA,
@@ -261,8 +261,8 @@ def topic_model_per_window(spark: SparkSession, tables_dir: str, results_path: s
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    docs = window_documents(spark, tables_dir).checkpoint(eager=True)
-    vocab = L.window_vocabulary(docs).checkpoint(eager=True)
+    docs = checkpoint(window_documents(spark, tables_dir))
+    vocab = checkpoint(L.window_vocabulary(docs))
     windows = (vocab.select(*WINDOW_KEY).distinct()
                .join(docs.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("n")), WINDOW_KEY)
                .orderBy("window_start").collect())
