@@ -137,6 +137,21 @@ def topic_distributions(spark: SparkSession, model, terms: list[str]) -> DataFra
     return rows.join(F.broadcast(vocab), "term_id").select("topic", "term_id", "term", "weight")
 
 
+def top_term_ids(model, n: int = TERMS_PER_TOPIC) -> list[list[int]]:
+    """Each topic's ``n`` heaviest term ids (ties by term id), from the model's topic matrix.
+
+    The matrix is vocabulary-size by the number of topics, so this runs on
+    the driver; the order within a topic is by normalized weight, which is
+    the order of the raw weights.
+    """
+    matrix = model.topicsMatrix().toArray()
+    out = []
+    for k in range(matrix.shape[1]):
+        col = matrix[:, k]
+        out.append(sorted(range(len(col)), key=lambda i: (-col[i], i))[:n])
+    return out
+
+
 def top_terms(distributions: DataFrame, n: int = TERMS_PER_TOPIC) -> DataFrame:
     """Each topic's ``n`` heaviest terms, ranked 1 upward (ties by term_id)."""
     w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term_id"))

@@ -235,7 +235,11 @@ def topic_backfill(spark: SparkSession, tables_dir: str, results_path: str | Non
 
 
 def _window_fit(spark: SparkSession, docs: DataFrame, vocab: DataFrame, window, seed: int):
-    """Fit one window's model; returns (window_start, window_end, token, topic) rows."""
+    """Fit one window's model; returns (window_start, window_end, token, topic) rows.
+
+    The model's topic matrix is at most vocabulary-size by three, so the top
+    terms are read from it on the driver instead of with further Spark jobs.
+    """
     start, end, n_docs = window
     terms = L.collect_vocabulary(vocab.filter(F.col("window_start") == F.lit(start)))
     if not terms:
@@ -244,10 +248,10 @@ def _window_fit(spark: SparkSession, docs: DataFrame, vocab: DataFrame, window,
     parts = max(1, min(spark.sparkContext.defaultParallelism, n_docs // 20_000 + 1))
     model = L.fit_lda(in_window, terms, WINDOW_KEY + ["text", "created_at"], seed=seed,
                       partitions=parts)
-    listed = L.top_terms(L.topic_distributions(spark, model, terms))
-    firsts = {}
-    for r in listed.select("term", "topic").collect():
-        firsts[r.term] = min(firsts.get(r.term, r.topic), r.topic)
+    firsts: dict[str, int] = {}
+    for topic, term_ids in enumerate(L.top_term_ids(model), start=1):
+        for i in term_ids:
+            firsts.setdefault(terms[i], topic)
     return [(start, end, t, k) for t, k in firsts.items()]
 
 
