@@ -68,3 +68,13 @@ def test_windows_without_vocabulary_give_no_rows(spark):
         "window_end", F.to_timestamp("window_end"))
     assert L.window_vocabulary(docs).count() == 0
     assert L.window_vocabulary(docs, min_df=2).collect()[0].term == "a"
+
+
+def test_per_window_models(spark, small_tables, scratch):
+    rows = K.topic_model_per_window(spark, small_tables, scratch + "/per_window").collect()
+    docs = K.window_documents(spark, small_tables).collect()
+    counts = Counter((d.window_start, t) for d in docs for t in d.tokens)
+    per_window = Counter(r.window_start for r in rows)
+    assert rows and max(per_window.values()) <= 30
+    for r in rows:
+        assert r["count"] == counts[(r.window_start, r.token)] and r.topic in (1, 2, 3)
