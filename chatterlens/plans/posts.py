@@ -269,7 +269,8 @@ def sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.window_counts(posts, W.SLIDING_LENGTH, W.SLIDING_SLIDE)
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the record-level jobs.
+# DuckDB SQL, over views named after the tables, stating what the record-level jobs
+# return; the tests compare each job with its statement.
 # PARSED_RECORDS is the shared start: one row per record, its kind, and the post
 # fields read from JSON only when the value is an object.
 PARSED_RECORDS = r"""

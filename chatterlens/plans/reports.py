@@ -124,7 +124,7 @@ def write_merged(spark: SparkSession, merged: DataFrame, path: str) -> None:
     merged.select(*MERGED_COLUMNS).write.mode("errorifexists").parquet(f"{path}/version={nxt}")
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what the
+# DuckDB SQL, over views named after the tables, stating what the
 # store reports return.
 LATEST_SENTIMENT_SQL = """
 SELECT _id, "window"."start"::TIMESTAMP AS window_start, "window"."end"::TIMESTAMP AS window_end,

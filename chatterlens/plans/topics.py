@@ -287,7 +287,7 @@ def topic_model_per_window(spark: SparkSession, tables_dir: str, results_path: s
 
 
 
-# Reference SQL (DuckDB) for the token steps before stemming.
+# DuckDB SQL stating what the token steps before stemming return.
 def _token_sql(expr: str, name: str) -> str:
     from chatterlens.plans.posts import PARSED_RECORDS, _CLEANED
 

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL, over the same Parquet tables."""
+"""Jobs against the DuckDB SQL that states their results, over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -83,7 +83,7 @@ def duck(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql, key):
+def test_job_matches_its_sql(spark, tables, job, sql, key):
     df = job(spark, tables)
     cols, rows = duck(tables, sql)
     assert cols == df.columns
