@@ -1,9 +1,10 @@
 """Small lookup tables: the sentiment lexicon, stop words and tracked terms.
 
-These dimension tables are embedded in query plans as literals (a map, an
-array, a set of patterns), which keeps the per-post work stateless and free of
-joins.  Each loader checks the table's size first and refuses tables beyond a
-bound, so a plan never silently ships an unbounded literal to every task.
+These dimension tables are embedded in query plans as literals (a hashed
+table, a set of patterns), which keeps the per-post work stateless and free of
+joins.  Each loader checks the table's size first and raises
+``LookupTooLarge`` beyond a bound, so a plan never silently ships an unbounded
+literal to every task; the batch jobs then score and filter by joins instead.
 """
 
 from __future__ import annotations
@@ -30,22 +31,25 @@ def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
-def lexicon_entries(lexicon: DataFrame, limit: int = MAX_LEXICON_TERMS) -> list[LexiconEntry]:
+def lexicon_entries(lexicon: DataFrame, limit: int | None = None) -> list[LexiconEntry]:
     """Lexicon rows with a term and a known kind."""
+    limit = MAX_LEXICON_TERMS if limit is None else limit
     df = lexicon.select("term", "kind", "polarity", "subjectivity", "factor").filter(
         F.col("term").isNotNull() & F.col("kind").isin("word", "intensifier", "negator"))
     rows = _bounded_collect(df, limit, "lexicon")
     return [LexiconEntry(r.term, r.kind, r.polarity, r.subjectivity, r.factor) for r in rows]
 
 
-def stop_word_list(stop_words: DataFrame, limit: int = MAX_STOP_WORDS) -> list[str]:
+def stop_word_list(stop_words: DataFrame, limit: int | None = None) -> list[str]:
     """Distinct stop words."""
+    limit = MAX_STOP_WORDS if limit is None else limit
     df = stop_words.select("word").filter(F.col("word").isNotNull()).distinct()
     return sorted(r.word for r in _bounded_collect(df, limit, "stop word list"))
 
 
-def tracked_term_list(tracked_terms: DataFrame, limit: int = MAX_TRACKED_TERMS) -> list[str]:
+def tracked_term_list(tracked_terms: DataFrame, limit: int | None = None) -> list[str]:
     """Distinct tracked terms as written."""
+    limit = MAX_TRACKED_TERMS if limit is None else limit
     df = tracked_terms.select("term").filter(F.col("term").isNotNull()).distinct()
     return sorted(r.term for r in _bounded_collect(df, limit, "tracked term list"))
 

@@ -106,3 +106,64 @@ def top_mentioned(mentions: DataFrame, k: int = 10) -> DataFrame:
     """
     counts = mentions.groupBy("hashtag").agg(F.count(F.lit(1)).cast("double").alias("est_mentions"))
     return counts.orderBy(F.desc("est_mentions"), F.asc("hashtag")).limit(k)
+
+
+def score_text_by_join(df: DataFrame, lexicon: DataFrame, key: list[str], text_col: str = "text",
+                       prefix: str = "") -> DataFrame:
+    """The same scores as ``score_text`` for a lexicon too large to embed in a plan.
+
+    Tokens are exploded with their positions and joined with the lexicon; the
+    two entries before each token come from a window over the record's own
+    tokens (one short post per group); hits are averaged per record and
+    joined back, so records without hits score 0.0.
+    """
+    from chatterlens.functions.lexicon import INTENSIFIER, NEGATOR, WORD
+    from chatterlens.functions.text import letter_tokens
+
+    codes = (F.when(F.col("kind") == "word", WORD).when(F.col("kind") == "intensifier", INTENSIFIER)
+             .when(F.col("kind") == "negator", NEGATOR))
+    lex = lexicon.filter(codes.isNotNull()).select(
+        F.lower("term").alias("_t"), codes.alias("_k"), F.col("polarity").alias("_p"),
+        F.col("subjectivity").alias("_s"),
+        F.coalesce(F.col("factor"), F.when(codes == NEGATOR, F.lit(-0.5))).alias("_f"))
+    # Copies of a record share its key and text; each text is tokenized once.
+    texts = df.filter(F.col(text_col).isNotNull()).select(*key, text_col).distinct()
+    toks = texts.select(*key, F.posexplode(letter_tokens(F.col(text_col))).alias("_i", "_t"))
+    e = toks.join(lex, "_t", "left")
+    w = Window.partitionBy(*key).orderBy("_i")
+    e = e.select(*key, "_k", "_p", "_s",
+                 F.lag("_k", 1).over(w).alias("_k1"), F.lag("_f", 1).over(w).alias("_f1"),
+                 F.lag("_k", 2).over(w).alias("_k2"), F.lag("_f", 2).over(w).alias("_f2"))
+    mult = F.when(F.col("_k1") == INTENSIFIER, F.col("_f1")).otherwise(F.lit(1.0))
+    neg = (F.when(F.col("_k1") == NEGATOR, F.col("_f1"))
+           .when((F.col("_k1") == INTENSIFIER) & (F.col("_k2") == NEGATOR), F.col("_f2"))
+           .otherwise(F.lit(1.0)))
+    clamp = lambda x, lo, hi: F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
+    hits = e.filter(F.col("_k") == WORD).select(
+        *key, (clamp(F.col("_p") * mult, -1.0, 1.0) * neg).alias("_hp"),
+        clamp(F.col("_s") * mult, 0.0, 1.0).alias("_hs"))
+    per_record = hits.groupBy(*key).agg(F.avg("_hp").alias("_ap"), F.avg("_hs").alias("_as"))
+    out = df.join(per_record, key, "left")
+    present = F.col(text_col).isNotNull()
+    return out.withColumns({
+        f"{prefix}polarity": F.when(present, F.coalesce("_ap", F.lit(0.0))),
+        f"{prefix}subjectivity": F.when(present, F.coalesce("_as", F.lit(0.0))),
+    }).drop("_ap", "_as")
+
+
+def score_with_lexicon(df: DataFrame, lexicon: DataFrame, key: list[str], text_col: str = "text",
+                       prefix: str = "") -> DataFrame:
+    """Score with the lexicon embedded when it fits the plan bound, else by a join."""
+    from chatterlens.operators.lookups import LookupTooLarge, lexicon_entries
+
+    try:
+        entries = lexicon_entries(lexicon)
+    except LookupTooLarge:
+        return score_text_by_join(df, lexicon, key, text_col, prefix)
+    return score_text(df, entries, text_col, prefix)
+
+
+def score_posts_with_lexicon(posts: DataFrame, lexicon: DataFrame, key: list[str]) -> DataFrame:
+    """``score_posts`` for a lexicon table of any size."""
+    cleaned = posts.withColumn("text_cleaned", clean_text("text"))
+    return score_with_lexicon(cleaned, lexicon, key, "text_cleaned")

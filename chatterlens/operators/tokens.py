@@ -59,3 +59,41 @@ def token_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of every token over all documents (a partial aggregate)."""
     return docs.select(F.explode("tokens").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("count"))
+
+
+def remove_words_by_join(docs: DataFrame, words: DataFrame, key: list[str],
+                         tokens: str = "tokens", out: str = "tokens") -> DataFrame:
+    """Drop stop words listed in a table too large to embed in a plan.
+
+    Tokens are exploded with positions, anti-joined with the lower-cased word
+    table, and gathered back per record in their order; records left with no
+    token keep an empty list.
+    """
+    # Copies of a record explode to the same (key, position, token) rows; keep one.
+    exploded = docs.select(*key, F.posexplode_outer(tokens).alias("_pos", "_tok")).distinct()
+    lowered = words.select(F.lower("word").alias("_w")).distinct()
+    kept = exploded.join(lowered, F.lower(exploded["_tok"]) == lowered["_w"], "left_anti")
+    gathered = kept.groupBy(*key).agg(F.array_sort(F.collect_list(
+        F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok")))).alias("_gathered"))
+    return docs.drop(tokens).join(gathered, key, "left").withColumn(
+        out, F.coalesce(F.transform("_gathered", lambda x: x.getField("_tok")),
+                        F.array().cast("array<string>"))).drop("_gathered")
+
+
+def token_documents_with(posts: DataFrame, stop_words: DataFrame, keep: list[str],
+                         key: list[str]) -> DataFrame:
+    """``token_documents`` for a stop-word table of any size.
+
+    The list is embedded in the plan when it fits the bound; otherwise stop
+    words are removed by an anti-join on the exploded tokens.
+    """
+    from chatterlens.operators.lookups import LookupTooLarge, stop_word_list
+
+    try:
+        words = stop_word_list(stop_words)
+    except LookupTooLarge:
+        base = posts.filter(F.col("text").isNotNull()).select(
+            *keep, normalize_tokens(tokenize(shrink_whitespace(clean_text(F.col("text"))))).alias("_all"))
+        kept = remove_words_by_join(base, stop_words, key, "_all", "_kept")
+        return with_stems(kept, F.col("_kept")).drop("_kept")
+    return token_documents(posts, words, keep)

@@ -14,7 +14,7 @@ from chatterlens.operators import windows as W
 from chatterlens.operators import records as R
 from chatterlens.operators import publish as P
 from chatterlens.operators import sentiment as S
-from chatterlens.operators.lookups import lexicon_entries, tracked_term_list
+from chatterlens.operators.lookups import tracked_term_list
 from chatterlens.session import checkpoint, run_folder
 from chatterlens.sources.tables import read_messages, read_table
 
@@ -30,8 +30,8 @@ def _posts_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.with_text(_posts(spark, tables_dir))
 
 
-def _lexicon(spark: SparkSession, tables_dir: str):
-    return lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+def _lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "lexicon")
 
 
 def _terms(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -174,7 +174,8 @@ def keyword_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cleaned-text polarity of the posts mentioning each tracked term, per minute."""
-    scored = S.score_posts(_posts_with_text(spark, tables_dir), _lexicon(spark, tables_dir))
+    scored = S.score_posts_with_lexicon(_posts_with_text(spark, tables_dir),
+                                        _lexicon_table(spark, tables_dir), KEY)
     matches = W.term_mentions(scored, _terms(spark, tables_dir), [*KEY, "timestamp", "polarity"])
     return W.keyword_counts(matches, {"avg_polarity": F.avg("polarity")})
 
@@ -207,25 +208,27 @@ def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polarity in [-1, 1] of each post's raw text."""
     posts = _posts_with_text(spark, tables_dir)
-    return R.distinct_records(S.score_text(posts, _lexicon(spark, tables_dir)).select(*KEY, "polarity"))
+    scored = S.score_with_lexicon(posts, _lexicon_table(spark, tables_dir), KEY)
+    return R.distinct_records(scored.select(*KEY, "polarity"))
 
 
 def subjectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjectivity in [0, 1] of each post's raw text."""
     posts = _posts_with_text(spark, tables_dir)
-    return R.distinct_records(
-        S.score_text(posts, _lexicon(spark, tables_dir)).select(*KEY, "subjectivity"))
+    scored = S.score_with_lexicon(posts, _lexicon_table(spark, tables_dir), KEY)
+    return R.distinct_records(scored.select(*KEY, "subjectivity"))
 
 
 def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned text with its polarity and subjectivity."""
-    scored = S.score_posts(_posts_with_text(spark, tables_dir), _lexicon(spark, tables_dir))
+    scored = S.score_posts_with_lexicon(_posts_with_text(spark, tables_dir),
+                                        _lexicon_table(spark, tables_dir), KEY)
     return R.distinct_records(scored.select(*KEY, "text_cleaned", "polarity", "subjectivity"))
 
 
 def _mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete = R.drop_incomplete(_posts(spark, tables_dir))
-    scored = S.score_posts(complete, _lexicon(spark, tables_dir))
+    scored = S.score_posts_with_lexicon(complete, _lexicon_table(spark, tables_dir), KEY)
     once = R.distinct_records(scored.select(*KEY, "timestamp", "hashtags", "polarity"))
     return S.hashtag_mentions(once)
 

@@ -44,8 +44,8 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """partition, offset (plus ``keep``) and tokens of every post with text, once per record."""
     cols = KEY + (keep or [])
-    return R.distinct_records(
-        K.token_documents(_posts(spark, tables_dir), _stop_words(spark, tables_dir), cols))
+    stop = read_table(spark, tables_dir, "stop_words")
+    return R.distinct_records(K.token_documents_with(_posts(spark, tables_dir), stop, cols, cols))
 
 
 def window_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

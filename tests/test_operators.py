@@ -162,3 +162,52 @@ def test_merge_prefers_new_rows(spark):
                                   "window_start timestamp, window_end timestamp, hashtag string, avg_polarity double, mentions bigint")
     got = {r.hashtag: (r.avg_polarity, r.mentions, r.source) for r in Q.merge_sentiment(stored, fresh).collect()}
     assert got == {"x": (0.2, None, "store"), "y": (0.9, 2, "new")}
+
+
+def test_lexicon_join_matches_embedded_scores(spark):
+    from chatterlens.operators.sentiment import score_text, score_text_by_join
+
+    lex_rows = [("good", 0.7, 0.6, "word", None), ("bad", -0.7, 0.7, "word", None),
+                ("very", None, None, "intensifier", 1.3), ("not", None, None, "negator", -0.5),
+                ("meh", -0.2, None, "word", None)]
+    lexicon = spark.createDataFrame(lex_rows, "term string, polarity double, subjectivity double, "
+                                              "kind string, factor double")
+    texts = ["not very good", "Good bad", "meh", "very", None, "", "not good not bad very bad"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    entries = [LexiconEntry(t, k, p, s, f) for t, p, s, k, f in lex_rows]
+    a = {r.k: (r.polarity, r.subjectivity) for r in score_text(df, entries).collect()}
+    b = {r.k: (r.polarity, r.subjectivity) for r in score_text_by_join(df, lexicon, ["k"]).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            assert (x is None and y is None) or abs(x - y) < 1e-12
+
+
+def test_stop_word_join_matches_embedded_filter(spark):
+    from chatterlens.functions.text import remove_words
+    from chatterlens.operators.tokens import remove_words_by_join
+
+    docs = spark.createDataFrame([(1, ["The", "cat", "and", "the", "hat"]), (2, ["the"]), (3, [])],
+                                 "k int, tokens array<string>")
+    words = spark.createDataFrame([("the",), ("and",)], "word string")
+    a = {r.k: r.t for r in docs.select("k", remove_words("tokens", ["the", "and"]).alias("t")).collect()}
+    b = {r.k: r.tokens for r in remove_words_by_join(docs, words, ["k"]).collect()}
+    assert a == b == {1: ["cat", "hat"], 2: [], 3: []}
+
+
+def test_jobs_switch_to_joins_for_large_lookups(spark, small_tables, monkeypatch):
+    from chatterlens.operators import lookups
+    from chatterlens.plans import posts as P
+    from chatterlens.plans import topics as K
+
+    embedded = {(r.window_start, r.hashtag): (r.avg_polarity, r.mentions)
+                for r in P.hashtag_sentiment(spark, small_tables).collect()}
+    docs = {(r.partition, r.offset): r.tokens for r in K.prepare_tokens(spark, small_tables).collect()}
+    monkeypatch.setattr(lookups, "MAX_LEXICON_TERMS", 5)
+    monkeypatch.setattr(lookups, "MAX_STOP_WORDS", 5)
+    joined = {(r.window_start, r.hashtag): (r.avg_polarity, r.mentions)
+              for r in P.hashtag_sentiment(spark, small_tables).collect()}
+    assert joined.keys() == embedded.keys()
+    assert all(abs(joined[k][0] - embedded[k][0]) < 1e-9 and joined[k][1] == embedded[k][1]
+               for k in embedded)
+    assert {(r.partition, r.offset): r.tokens for r in K.prepare_tokens(spark, small_tables).collect()} == docs
