@@ -570,3 +570,7 @@ SELECT coalesce(f.window_start, s.window_start) AS window_start,
 FROM fresh f FULL OUTER JOIN stored s
   ON f.window_start = s.window_start AND f.window_end = s.window_end AND f.hashtag = s.hashtag
 """
+
+RECORDS_PER_KIND_SQL = PARSED_RECORDS + """
+SELECT kind, count(*) AS records FROM posts GROUP BY kind
+"""

@@ -17,6 +17,7 @@ CASES = [
     (P.parse_posts, P.PARSED_POSTS_SQL, ["partition", "offset"]),
     (P.drop_incomplete, P.COMPLETE_POSTS_SQL, ["partition", "offset"]),
     (P.validate_messages, P.RECORD_KINDS_SQL, ["partition", "offset"]),
+    (P.record_kind_counts, P.RECORDS_PER_KIND_SQL, ["kind"]),
     (P.nested_entities, P.HASHTAG_TEXTS_SQL, ["partition", "offset"]),
     (P.extract_hashtags, P.HASHTAG_LISTS_SQL, ["partition", "offset"]),
     (P.explode_hashtags, P.HASHTAG_OCCURRENCES_SQL, ["partition", "offset", "pos"]),
