@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 #: White space is the blank and U+0009 to U+000D, which are also what bytes.split() splits at.
 SYMBOL = re.compile(rb"[#*$%&|<>]")
 BUCKETS = 1 << 14
+#: The trusted multinomial starts from that of all texts, which weighs so many n-grams.  It
+#: keeps n-grams that few trusted texts had a chance to show from counting against others.
+PRIOR = 200_000
 
 
 def buckets(words: list[bytes]) -> np.ndarray:
@@ -58,8 +61,7 @@ def base_counts(text: str, data: bytes, words: list[bytes]) -> tuple[int, int, i
 def ngram_log_ratio(texts: DataFrame, trusted: Column) -> np.ndarray:
     """Log of the buckets' share in trusted texts over that in all texts; counts every row of ``texts``.
 
-    ``trusted`` marks trusted rows.  Their multinomial starts from that of all texts,
-    with a weight of one n-gram for each bucket; without any trusted row all ratios are 0.
+    ``trusted`` marks trusted rows.  Without any, all ratios are 0.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,10 +81,10 @@ def ngram_log_ratio(texts: DataFrame, trusted: Column) -> np.ndarray:
     for row in sums.toLocalIterator():  # BUCKETS rows at most
         raw[row["bucket"]], target[row["bucket"]] = row["raw"], row["target"]
     share = (raw + 1) / (raw.sum() + BUCKETS)
-    return np.log((target + BUCKETS * share) / (target.sum() + BUCKETS)) - np.log(share)
+    return np.log((target + PRIOR * share) / (target.sum() + PRIOR)) - np.log(share)
 
 
-def rules(text: Column, log_ratio: np.ndarray, threshold: float = -0.05) -> Column:
+def rules(text: Column, log_ratio: np.ndarray, threshold: float = -0.04) -> Column:
     """A struct of the base counts, ``base_failed``, ``ratio`` and ``kept`` for whole texts.
 
     A text fails the base rules with fewer than 50 words, or with more than half of its words
