@@ -42,14 +42,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     sample = quality_model.labelled_sample(documents, _table(spark, folder, "labels"))
     model = quality_model.fit(sample["text"], sample["wanted"])
-    return quality_model.judge(documents, model).select("doc_id", "source", "lang", "quality.*")
+    return quality_model.judge(documents, model).select("row.doc_id", "row.source", "row.lang", "quality.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of all sources takes from every document."""
     sized = _table(spark, folder, "documents").select("doc_id", "source", source_mix.word_count(F.col("text")).alias("words"))
     mixed = source_mix.mix(sized, F.col("words"))
-    return mixed.select("doc_id", "source", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+    return mixed.select("row.doc_id", "row.source", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,8 +121,8 @@ def evidence(text: Column, model: TextModel) -> Column:
     return log_odds(text)
 
 
-def _shrunk(groups: DataFrame, above: list[str], strength: str) -> DataFrame:
-    """Adds ``strength``: how many documents the mean of the level above counts for.
+def _with_strength(groups: DataFrame) -> DataFrame:
+    """Adds ``k``: how many documents the mean of the level above counts for.
 
     The spread of group means beyond what sampling explains is the prior's variance.
     """
@@ -134,7 +134,7 @@ def _shrunk(groups: DataFrame, above: list[str], strength: str) -> DataFrame:
         (F.sum(within * F.col("n")) / F.sum("n")).alias("within"),
     )
     k = F.expr("case when seen > chance then greatest(within / (seen - chance) - 1, 1) else 1e9 end")
-    return groups.crossJoin(F.broadcast(spread.select(F.coalesce(k, F.lit(1e9)).alias(strength))))
+    return groups.crossJoin(F.broadcast(spread.select(F.coalesce(k, F.lit(1e9)).alias("k"))))
 
 
 def site_priors(scored: DataFrame) -> DataFrame:
@@ -146,18 +146,18 @@ def site_priors(scored: DataFrame) -> DataFrame:
     sections = checkpoint(scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum(p).alias("good")))
     total = sections.agg((F.sum("good") / F.sum("n")).alias("above"))
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).crossJoin(F.broadcast(total))
-    sites = _shrunk(sites, [], "k").select(F.col("site").alias("of"), F.col("above").alias("overall"), F.expr("(good + k * above) / (n + k)").alias("above"))
+    sites = _with_strength(sites).select(F.col("site").alias("of"), F.col("above").alias("overall"), F.expr("(good + k * above) / (n + k)").alias("above"))
     sections = sections.join(sites, F.col("site").eqNullSafe(F.col("of"))).drop("of")
     logit = "ln(greatest({0}, 1e-9) / greatest(1 - {0}, 1e-9))"
     return checkpoint(
-        _shrunk(sections, ["site"], "k")
+        _with_strength(sections)
         .withColumn("mean", F.expr("(good + k * above) / (n + k)"))
         .select("site", "section", F.expr(f"{logit.format('mean')} - {logit.format('overall')}").alias("prior_shift"))
     )
 
 
 def judge(documents: DataFrame, model: TextModel, site: str = "source", section: str = "lang", text: str = "text") -> DataFrame:
-    """All rows and columns of ``documents`` with a struct ``quality``: evidence, prior_shift, score and kept.
+    """All rows of ``documents`` as struct ``row``, and struct ``quality``: evidence, prior_shift, score and kept.
 
     ``score`` is the probability that the document is wanted, ``kept`` whether it is at least
     a half.  Null sites and sections are groups like any other.  Each text is read twice:
@@ -171,4 +171,4 @@ def judge(documents: DataFrame, model: TextModel, site: str = "source", section:
     shift = F.coalesce("prior_shift", F.lit(0.0))
     score = 1 / (1 + F.exp(-(F.col("log_odds") + shift)))
     verdict = F.struct(F.col("log_odds").alias("evidence"), shift.alias("prior_shift"), score.alias("score"), (score >= 0.5).alias("kept"))
-    return scored.select("row.*", verdict.alias("quality"))
+    return scored.select("row", verdict.alias("quality"))

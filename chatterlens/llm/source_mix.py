@@ -47,7 +47,7 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
 
 
 def mix(documents: DataFrame, size: Column, source: str = "source", key: str = "doc_id", seed: int = 1, **shares) -> DataFrame:
-    """All rows and columns of ``documents`` with a struct ``mix``: size, source_size, target and copies.
+    """All rows of ``documents`` as struct ``row``, and struct ``mix``: size, source_size, target and copies.
 
     ``copies`` is how often the mix takes the document, at most ``most`` rounded up; ``shares``
     go to ``targets``.  Documents of size 0 count as documents but add nothing.  The same
@@ -77,12 +77,11 @@ def mix(documents: DataFrame, size: Column, source: str = "source", key: str = "
     return (
         rows.join(places, group)
         .withColumn("place", place)
-        .select("row.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
+        .select("row", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
     )
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``mix`` as often as it is taken, without the struct."""
+    """The mix itself: the rows given to ``mix``, each as often as it is taken."""
     times = F.sequence(F.lit(1), F.col("mix.copies").cast("int"))
-    taken = mixed.where("mix.copies > 0")
-    return taken.select("*", F.explode(times).alias("copy of the mix")).drop("mix", "copy of the mix")
+    return mixed.where("mix.copies > 0").select("row", F.explode(times)).select("row.*")
