@@ -26,7 +26,7 @@ def of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are more likely unwanted than wanted."""
     sample = quality_model.labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     judged = quality_model.judge(docs, quality_model.fit(sample["text"], sample["wanted"]))
-    return judged.where("quality.kept").drop("quality")
+    return judged.where("quality.kept").select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
