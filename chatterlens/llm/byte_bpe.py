@@ -10,14 +10,15 @@ from __future__ import annotations
 import hashlib
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm.pretokens import ChunkTable, read_ranks
+from chatterlens.llm.worker import kept
 
 #: Stands between two pre-tokens; no merge contains it.
 GAP = (1 << 20) - 1
@@ -122,10 +123,9 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=2)
 def codec(rank_data: bytes) -> Codec:
-    """One codec for each Python process and vocabulary."""
-    return Codec(read_ranks(rank_data))
+    """The codec of a vocabulary, kept by the Python process."""
+    return kept(("codec", rank_data), lambda: Codec(read_ranks(rank_data)))
 
 
 def shared_ranks(spark: SparkSession, path: str):
@@ -137,11 +137,14 @@ def shared_ranks(spark: SparkSession, path: str):
 def encode_text(text: Column, ranks) -> Column:
     """Token ids of whole texts (null: none) under the vocabulary that ``shared_ranks`` gave."""
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(ranks.value)
         for texts in batches:
-            yield pd.Series([np.frombuffer(x, "<i4") for x in own.encode(texts)], dtype=object)
+            # Only some texts of a batch are Python strings at a time.
+            encoded = [x for at in range(0, len(texts), 500) for x in own.encode(texts.slice(at, 500).to_pylist())]
+            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
     return ids(text)
 

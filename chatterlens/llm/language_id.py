@@ -12,13 +12,14 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterlens.llm.worker import kept
+
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -85,7 +86,7 @@ class SuffixAutomaton:
 class CrossParser:
     """Bits a character of a text takes under each language; keeps the phrases of words seen."""
 
-    def __init__(self, labelled: dict[str, list[str]], limit: int = 500_000):
+    def __init__(self, labelled: dict[str, list[str]], limit: int = 400_000):
         self.languages = sorted(labelled)
         self.automata = [SuffixAutomaton(labelled[x]) for x in self.languages]
         self.weights = np.array([math.log2(2 + sum(map(len, labelled[x]))) for x in self.languages])
@@ -151,11 +152,6 @@ def labelled_words(texts: DataFrame, rows: int = 300, chars: int = 100_000) -> d
     return kept
 
 
-@lru_cache(maxsize=2)
-def _parser(labelled: tuple) -> CrossParser:
-    return CrossParser({lang: text.split("\n") for lang, text in labelled})
-
-
 def language(text: Column, labelled: dict[str, list[str]]) -> Column:
     """Predicted language and its score of whole texts, as a struct ``lang_pred, score``.
 
@@ -167,7 +163,7 @@ def language(text: Column, labelled: dict[str, list[str]]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        parser = _parser(model)
+        parser = kept(("languages", model), lambda: CrossParser({lang: words.split("\n") for lang, words in model}))
         for texts in batches:
             yield pd.DataFrame(map(parser.predict, texts), columns=["lang_pred", "score"])
 

@@ -95,7 +95,7 @@ def fit(texts: Iterable[str | None], wanted: Iterable[bool], steps: int = 30, ri
     return TextModel(telling, mean, scale, weights)
 
 
-def labelled_sample(texts: DataFrame, labels: DataFrame, rows: int = 10_000) -> pd.DataFrame:
+def labelled_sample(texts: DataFrame, labels: DataFrame, rows: int = 8_000) -> pd.DataFrame:
     """``text`` and ``wanted`` of at most ``rows`` labelled documents, chosen by a hash of their id.
 
     A document is wanted if its quality is 1 and it isn't toxic (``labels``: doc_id, quality,

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatterlens.llm.pretokens import ChunkTable, read_ranks
+from chatterlens.llm.worker import kept
 
 
 def unigram_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -67,9 +67,8 @@ class PrefixTrie:
         return out
 
 
-@lru_cache(maxsize=2)
 def _counter(rank_data: bytes) -> ChunkTable:
-    return ChunkTable(PrefixTrie(unigram_scores(read_ranks(rank_data))).counts, sum)
+    return kept(("counts", rank_data), lambda: ChunkTable(PrefixTrie(unigram_scores(read_ranks(rank_data))).counts, sum))
 
 
 def token_count(text: Column, ranks) -> Column:
