@@ -30,11 +30,10 @@ PUNCTUATION = (
 )
 
 # Characters trimmed from both ends after link removal: the letters of "[link]".
-LINK_TRIM = "\\[\\]link"
+LINK_TRIM = "[]link"
 
 _HTTP_LINK = f"http[^{WHITESPACE}]+"
 _SHORT_LINK = f"bit[^\\n]ly/[^{WHITESPACE}]+"
-_END_TRIM = f"^[{LINK_TRIM}]+|[{LINK_TRIM}]+$"
 _RETWEET = f"RT[{WHITESPACE}]@[A-Za-z][A-Za-z0-9_-]+"
 _HANDLE = "@[A-Za-z][A-Za-z0-9_-]+"
 _PUNCT_RUN = f"[{PUNCTUATION}]+"
@@ -60,7 +59,7 @@ def strip_links(text: Column | str, trim_link_chars: bool = True) -> Column:
     out = F.regexp_replace(_col(text), _HTTP_LINK, "")
     out = F.regexp_replace(out, _SHORT_LINK, "")
     if trim_link_chars:
-        out = F.regexp_replace(out, _END_TRIM, "")
+        out = F.btrim(out, F.lit(LINK_TRIM))
     return out
 
 

@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 
 RECORD_KEY = ["partition", "offset"]
 
-# Post fields read from the JSON value; everything else in a post is ignored.
-POST_JSON_SCHEMA = (
-    "created_at string, id bigint, text string, "
-    "extended_tweet struct<entities: struct<hashtags: array<struct<text: string>>>>"
-)
-
 KINDS = ["post", "limit", "delete", "malformed", "empty", "null"]
 
 
@@ -38,31 +32,50 @@ def message_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
-def kind_of(message: Column, keys: Column) -> Column:
-    """'null', 'empty', 'malformed', 'limit', 'delete' or 'post' from a message and its keys.
+def parsed_json(message: Column) -> Column:
+    """The message as a variant array of one element; null unless it is one valid JSON value.
 
-    ``keys`` is ``json_object_keys(message)``: null unless the message is a
-    JSON object.  Pass it as a column computed once.
+    The brackets make text after the value an error.  An object that names a member
+    twice is not accepted.
     """
+    return F.try_parse_json(F.concat(F.lit("["), message, F.lit("]")))
+
+
+def _member(json: Column, path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(json, path, kind)
+
+
+def _text_member(json: Column, path: str) -> Column:
+    """A member that is a JSON string; null if it is missing or of another type."""
+    return F.when(F.schema_of_variant(_member(json, path)) == "STRING", _member(json, path, "string"))
+
+
+def is_object(message: Column, json: Column) -> Column:
+    """Whether the message is one JSON object: valid, starting with a brace, and alone."""
+    starts = message.rlike("^[ \\t\\r\\n]*\\{")
+    return F.coalesce(starts & json.isNotNull() & _member(json, "$[1]").isNull(), F.lit(False))
+
+
+def kind_of(message: Column, json: Column, object_found: Column) -> Column:
+    """'null', 'empty', 'malformed', 'limit', 'delete' or 'post' from a message and its ``parsed_json``."""
     return (
         F.when(message.isNull(), F.lit("null"))
-        .when(message.rlike("^[ \\t\\r\\n]*$"), F.lit("empty"))
-        .when(keys.isNull(), F.lit("malformed"))
-        .when(F.array_contains(keys, "limit"), F.lit("limit"))
-        .when(F.array_contains(keys, "delete"), F.lit("delete"))
+        .when(message.rlike("^[ \\t\\r\\n]*\\z"), F.lit("empty"))
+        .when(~object_found, F.lit("malformed"))
+        .when(_member(json, "$[0].limit").isNotNull(), F.lit("limit"))
+        .when(_member(json, "$[0].delete").isNotNull(), F.lit("delete"))
         .otherwise(F.lit("post"))
     )
 
 
-def with_kind(df: DataFrame, message: str = "message") -> DataFrame:
-    """Add ``kind``; the JSON keys are computed once in their own projection."""
-    keyed = df.withColumn("_keys", F.json_object_keys(F.col(message)))
-    return keyed.withColumn("kind", kind_of(F.col(message), F.col("_keys"))).drop("_keys")
+def hashtag_texts(json: Column) -> Column:
+    """``extended_tweet.entities.hashtags[*].text``, one for each element.
 
-
-def hashtag_texts(parsed: Column) -> Column:
-    """``extended_tweet.entities.hashtags[*].text``: null where any level is missing."""
-    return parsed.getField("extended_tweet").getField("entities").getField("hashtags").getField("text")
+    Null where a level is missing or of another type; an element without a JSON string
+    as its text gives null.
+    """
+    tags = _member(json, "$[0].extended_tweet.entities.hashtags", "array<variant>")
+    return F.transform(tags, lambda tag: _text_member(tag, "$.text"))
 
 
 def hashtags_of(texts: Column) -> Column:
@@ -77,22 +90,22 @@ def parsed_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     is_object, created_at, text, post_id, hashtag_texts, hashtags.  Fields are
     null unless the value is a JSON object.
     """
-    staged = with_kind(messages.select(
-        "partition", "offset", "timestamp", *carry, message_text("value").alias("message")))
-    staged = staged.select(
-        "partition", "offset", "timestamp", *carry, "kind",
-        F.from_json(F.col("message"), POST_JSON_SCHEMA).alias("_p"))
-    is_object = F.col("kind").isin("post", "limit", "delete")
-    p = F.col("_p")
-    texts = F.when(is_object, hashtag_texts(p))
+    message, json, found = F.col("message"), F.col("_json"), F.col("_object")
+    staged = (
+        messages.select("partition", "offset", "timestamp", *carry, message_text("value").alias("message"))
+        .withColumn("_json", parsed_json(message))
+        .withColumn("_object", is_object(message, json))
+        .withColumn("_texts", F.when(found, hashtag_texts(json)))
+    )
+    post_id = F.when(F.schema_of_variant(_member(json, "$[0].id")) == "BIGINT", _member(json, "$[0].id", "bigint"))
     fields = F.struct(
-        F.col("kind").alias("kind"),
-        is_object.alias("is_object"),
-        F.when(is_object, p.getField("created_at")).alias("created_at"),
-        F.when(is_object, p.getField("text")).alias("text"),
-        F.when(is_object, p.getField("id")).alias("post_id"),
-        texts.alias("hashtag_texts"),
-        hashtags_of(texts).alias("hashtags"),
+        kind_of(message, json, found).alias("kind"),
+        found.alias("is_object"),
+        F.when(found, _text_member(json, "$[0].created_at")).alias("created_at"),
+        F.when(found, _text_member(json, "$[0].text")).alias("text"),
+        F.when(found, post_id).alias("post_id"),
+        F.col("_texts").alias("hashtag_texts"),
+        hashtags_of(F.col("_texts")).alias("hashtags"),
     )
     # The fields leave through a one-row generator.  Filters on them (text
     # present, post kind, ...) then stay above it, instead of being pushed

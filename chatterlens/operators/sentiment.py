@@ -67,20 +67,12 @@ def top_hashtags(window_sentiment: DataFrame, k: int = 10) -> DataFrame:
 
 def hashtag_trends(mentions: DataFrame, duration: str = TREND_WINDOW) -> DataFrame:
     """Per hashtag and window: mentions, mean polarity, change from the window before."""
-    cur = window_hashtag_sentiment(mentions, duration)
-    prev = cur.select(
-        F.col("hashtag").alias("_h"),
-        F.col("window_end").alias("_prev_end"),
-        F.col("mentions").alias("_prev_mentions"),
-    )
-    joined = cur.join(
-        prev,
-        (cur["hashtag"] == prev["_h"]) & (cur["window_start"] == prev["_prev_end"]),
-        "left",
-    )
-    return joined.select(
+    along = Window.partitionBy("hashtag").orderBy("window_start")
+    adjoins = F.lag("window_end").over(along) == F.col("window_start")
+    before = F.when(adjoins, F.lag("mentions").over(along)).otherwise(F.lit(0))
+    return window_hashtag_sentiment(mentions, duration).select(
         "window_start", "window_end", "hashtag", "mentions", "avg_polarity",
-        (F.col("mentions") - F.coalesce(F.col("_prev_mentions"), F.lit(0))).alias("mentions_change"),
+        (F.col("mentions") - before).alias("mentions_change"),
     )
 
 

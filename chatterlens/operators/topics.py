@@ -22,7 +22,7 @@ TOPICS = 3
 MAX_ITER = 10
 SUBSAMPLING_RATE = 0.05
 TERMS_PER_TOPIC = 10
-SEED = 459
+SEED = 20
 WINDOW_LENGTH = "60 seconds"
 WINDOW_SLIDE = "20 seconds"
 
@@ -110,7 +110,7 @@ def fit_lda(docs: DataFrame, terms: list[str], keys: list[str], k: int = TOPICS,
     documents and yields the same model.
     """
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    n = partitions or docs.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = docs.select(*keys, "tokens").repartition(n, *keys).sortWithinPartitions(*keys)
     vectors = cv.transform(laid_out).select("features").persist()
     try:

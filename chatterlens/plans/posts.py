@@ -398,7 +398,7 @@ def _re(pattern: str, replacement: str, inner: str) -> str:
     return f"regexp_replace({inner}, '{pattern}', '{replacement}', 'g')"
 
 
-_LINKS = _re(T._END_TRIM, "", _re(T._SHORT_LINK, "", _re(T._HTTP_LINK, "", "text")))
+_LINKS = f"trim({_re(T._SHORT_LINK, '', _re(T._HTTP_LINK, '', 'text'))}, '{T.LINK_TRIM}')"
 _MENTIONS = _re(T._HANDLE, "", _re(T._RETWEET, "", "text"))
 _PUNCT = _re(T._PUNCT_RUN, " ", "text")
 _NUMBERS = _re(T._DIGITS, "", "text")

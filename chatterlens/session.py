@@ -3,11 +3,12 @@
 Jobs never pick a folder of their own on a cluster.  They read the shared
 checkpoint folder from the session (``spark.checkpoint.dir`` or the
 SparkContext's checkpoint directory) and create one fresh sub-folder per run.
-Only a local-mode session without that setting gets a scratch folder.
+Only a session that runs in one local process gets a scratch folder instead.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise NoCheckpointDir("set spark.checkpoint.dir to a folder all executors share")
         configured = tempfile.mkdtemp(prefix="chatterlens-")
     sc.setCheckpointDir(configured)
@@ -56,6 +57,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().toString() for st in fs.globStatus(glob) or []]
+
+
 def checkpoint(df):
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)

@@ -2,9 +2,10 @@
 
 Stored rows carry a 12-byte ``_id`` whose byte order is insert order (a 4-byte
 big-endian second, a 5-byte writer value, a 3-byte counter).  Our own result
-tables are Parquet folders partitioned by ``batch_id``: each batch is written
-once into its own partition folder, and a batch delivered again (after a
-restart) finds that folder committed and adds nothing.
+tables are folders partitioned by ``batch_id``.  Every delivery of a batch goes to
+a new ``write`` folder of its own there, and readers take the newest complete one:
+a batch delivered again replaces its rows, an interrupted write is never read, and
+no stored file is deleted.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlens.session import list_names, matching_paths
+
 SENTIMENT_RESULT_SCHEMA = ("batch_id bigint, window_start timestamp, window_end timestamp, "
                            "hashtag string, avg_polarity double, mentions bigint")
 TOPIC_RESULT_SCHEMA = "batch_id bigint, window_end timestamp, token string, count bigint, topic int"
@@ -35,22 +38,20 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Store one batch as ``{path}/batch_id={batch_id}``, once.
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Store a batch in the table at ``path``; its rows replace those of an earlier delivery."""
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    writes = [int(n.removeprefix("write=")) for n in list_names(df.sparkSession, folder) if n.startswith("write=")]
+    df.drop("batch_id").write.format(fmt).save(f"{folder}/write={max(writes, default=0) + 1}")
 
-    The first complete write of a batch wins: a batch delivered again (after a
-    restart, or a retried trigger) finds its folder committed and is skipped,
-    so no row is stored twice and nothing already stored is deleted.  A
-    micro-batch replays the same records, so the skipped rows are the same.
-    Returns whether this call wrote the batch.
-    """
-    from chatterlens.session import path_exists
 
-    target = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return False
-    df.drop("batch_id").write.mode("append").format(fmt).save(target)
-    return True
+def newest_writes(spark: SparkSession, path: str) -> list[str]:
+    """The folder of each batch's newest complete write; one name for each batch."""
+    newest: dict[str, int] = {}
+    for done in matching_paths(spark, f"{path.rstrip('/')}/batch_id=*/write=*/_SUCCESS"):
+        batch, _, write = done.removesuffix("/_SUCCESS").rpartition("/write=")
+        newest[batch] = max(int(write), newest.get(batch, 0))
+    return [f"{batch}/write={write}" for batch, write in newest.items()]
 
 
 def read_results(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -59,10 +60,9 @@ def read_results(spark: SparkSession, path: str, schema: str, fmt: str = "parque
     Partition discovery infers ``batch_id`` from folder names, so every column
     is cast back to its declared type; a table with no batch yet is empty.
     """
-    from chatterlens.session import path_exists
-
     empty = spark.createDataFrame([], schema)
-    if not path_exists(spark, path):
+    folders = newest_writes(spark, path)
+    if not folders:
         return empty
-    df = spark.read.format(fmt).option("basePath", path).load(path)
+    df = spark.read.format(fmt).option("basePath", path).load(folders)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema.fields])

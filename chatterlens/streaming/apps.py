@@ -94,18 +94,20 @@ def read_mirror(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(out_path).distinct()
 
 
+INGEST_POST_SCHEMA = ("partition int, offset bigint, timestamp timestamp, created_at string, "
+                      "text string, hashtags array<string>")
 INGEST_POST_COLUMNS = ["partition", "offset", "timestamp", "created_at", "text", "hashtags"]
 
 
 def ingest_batch(posts_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
     """Write one micro-batch: posts to the posts table, everything else to quarantine."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.parsed_records(batch).persist()
+        parsed = R.parsed_records(batch, carry=("value",)).persist()
         try:
             posts = R.distinct_records(parsed.filter(F.col("kind") == "post").select(*INGEST_POST_COLUMNS))
             write_batch(posts, posts_path, batch_id)
             others = R.distinct_records(parsed.filter(F.col("kind") != "post").select(
-                "partition", "offset", "timestamp", "kind"))
+                "partition", "offset", "timestamp", "kind", "value"))
             write_batch(others, quarantine_path, batch_id)
         finally:
             parsed.unpersist()
@@ -121,7 +123,7 @@ def start_ingest(records: DataFrame, posts_path: str, quarantine_path: str, chec
 
 def read_ingested_posts(spark: SparkSession, posts_path: str) -> DataFrame:
     """The posts table, one row per record, whatever batches re-delivered it."""
-    return spark.read.parquet(posts_path).select(*INGEST_POST_COLUMNS).distinct()
+    return read_results(spark, posts_path, INGEST_POST_SCHEMA).distinct()
 
 
 # --- sentiment ---------------------------------------------------------------

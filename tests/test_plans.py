@@ -11,8 +11,7 @@ def plan_of(df) -> str:
 
 def test_flagship_parses_each_record_once(spark, small_tables):
     plan = plan_of(P.hashtag_sentiment(spark, small_tables))
-    assert plan.count("from_json(") == 1
-    assert plan.count("json_object_keys(") + plan.count("jsonObjectKeys(") == 1
+    assert plan.count("parseJson(") == 1
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint,timestamp:timestamp>" in \
         P.hashtag_sentiment(spark, small_tables)._jdf.queryExecution().explainString(
@@ -21,5 +20,9 @@ def test_flagship_parses_each_record_once(spark, small_tables):
 
 def test_keyword_filter_does_not_copy_the_parse(spark, small_tables):
     plan = plan_of(P.track_terms(spark, small_tables))
-    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(") == 1
     assert "Generate inline" in plan or "Generate" in plan
+
+
+def test_trends_parse_each_record_once(spark, small_tables):
+    assert plan_of(P.hashtag_trends(spark, small_tables)).count("parseJson(") == 1

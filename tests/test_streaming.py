@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.lexicon import LexiconEntry
 from chatterlens.plans import streams as S
-from chatterlens.sources.stores import write_batch
+from chatterlens.sources.stores import read_results, write_batch
 from chatterlens.sources.tables import MESSAGE_SCHEMA
 from chatterlens.streaming import apps as A
 
@@ -80,11 +80,24 @@ def test_stream_equals_batch_on_closed_windows_and_restart_adds_nothing(spark, s
 
 
 def test_redelivered_batch_replaces_its_rows(spark, scratch):
-    df = spark.createDataFrame([("a", 1), ("b", 2)], "token string, count bigint")
-    write_batch(df, f"{scratch}/t", 3)
-    write_batch(df, f"{scratch}/t", 3)
-    write_batch(df.limit(1), f"{scratch}/t", 4)
-    assert spark.read.parquet(f"{scratch}/t").count() == 3
+    schema, table = "batch_id bigint, token string, count bigint", f"{scratch}/t"
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "token string, count bigint")
+
+    def stored():
+        return sorted((r.batch_id, r.token, r["count"]) for r in read_results(spark, table, schema).collect())
+
+    assert stored() == []
+    write_batch(batch(("a", 1), ("b", 2)), table, 3)
+    write_batch(batch(("d", 4)), table, 4)
+    write_batch(batch(("a", 5)), table, 3)
+    assert stored() == [(3, "a", 5), (4, "d", 4)]
+    # A write that stopped before its commit leaves part files without the marker.
+    batch(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch_id=4/write=2")
+    assert stored() == [(3, "a", 5), (4, "d", 4)]
+    write_batch(batch(("e", 6)), table, 4)
+    assert stored() == [(3, "a", 5), (4, "e", 6)]
 
 
 def test_ingest_quarantines_non_posts(spark, small_tables, scratch):
@@ -93,6 +106,7 @@ def test_ingest_quarantines_non_posts(spark, small_tables, scratch):
     assert quarantine.filter(F.col("kind") == "post").count() == 0
     kinds = {r.kind for r in quarantine.select("kind").distinct().collect()}
     assert kinds <= {"limit", "delete", "malformed", "empty", "null"}
+    assert quarantine.filter((F.col("kind") == "null") != F.col("value").isNull()).count() == 0
     n = posts.count()
     assert S.ingest_messages(spark, small_tables, scratch).count() == n
 
