@@ -162,12 +162,12 @@ def split_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts mentioning a tracked term, with the matching terms."""
-    return W.track_terms(_posts_with_text(spark, tables_dir), _terms(spark, tables_dir))
+    return W.track_terms(_posts_with_text(spark, tables_dir), read_table(spark, tables_dir, "tracked_terms"))
 
 
 def keyword_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per tracked term and minute."""
-    matches = W.term_mentions(_posts_with_text(spark, tables_dir), _terms(spark, tables_dir),
+    matches = W.term_mentions(_posts_with_text(spark, tables_dir), read_table(spark, tables_dir, "tracked_terms"),
                               [*KEY, "timestamp"])
     return W.keyword_counts(matches)
 
@@ -176,7 +176,7 @@ def sentiment_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cleaned-text polarity of the posts mentioning each tracked term, per minute."""
     scored = S.score_posts_with_lexicon(_posts_with_text(spark, tables_dir),
                                         _lexicon_table(spark, tables_dir), KEY)
-    matches = W.term_mentions(scored, _terms(spark, tables_dir), [*KEY, "timestamp", "polarity"])
+    matches = W.term_mentions(scored, read_table(spark, tables_dir, "tracked_terms"), [*KEY, "timestamp", "polarity"])
     return W.keyword_counts(matches, {"avg_polarity": F.avg("polarity")})
 
 
