@@ -14,7 +14,7 @@ import regex
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: The characters that ``\s`` stands for in SPLIT (Unicode White_Space).
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: A run of other characters with the blank before it always splits in the same way,
 #: whatever surrounds it, so its tokens can be kept and used again.

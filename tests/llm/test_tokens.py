@@ -23,7 +23,7 @@ def rank_data():
 def odd_texts(rank_data):
     rng = random.Random(1)
     tokens = list(read_ranks(rank_data))
-    signs = " \n\t\r\x1c\x85\xa0　abcdeéßñ's'll''re0123٣½²#$%|<>!?.中文字🙂‍́Āaaaa \x0b\x0c"
+    signs = " \u1680\u2000\u2028\u202f\n\t\r\x1c\x85\xa0　abcdeéßñ's'll''re0123٣½²#$%|<>!?.中文字🙂‍́Āaaaa \x0b\x0c"
     texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 60))) for _ in range(5_000)]
     texts += [b"".join(rng.choice(tokens) for _ in range(4)).decode("utf-8", "ignore") for _ in range(5_000)]
     return [*texts, "a" * 5_000, " " * 300 + "x", "", None, "\n\n\n  \n x"]
