@@ -66,8 +66,8 @@ class MergeReplay:
     def _replay(self, ids: list[int], index: dict[int, list[int]]) -> list[int]:
         """``ids`` after all merges, -1 where a token went into the one before it."""
         merges = self.merges.get
-        after = list(range(1, len(ids) + 1))
-        before = list(range(-1, len(ids) - 1))
+        numbers = list(range(-1, len(ids) + 1))
+        before, after = numbers[:-2], numbers[2:]  # the same number objects, held once
         pair = [-1] * len(ids)  # the merge that the token here and the next one allow
         for rank, places in index.items():
             for i in places:
@@ -141,10 +141,11 @@ def encode_text(text: Column, ranks) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(ranks.value)
         for texts in batches:
-            # Only some texts of a batch are Python strings at a time.
-            encoded = [x for at in range(0, len(texts), 500) for x in own.encode(texts.slice(at, 500).to_pylist())]
-            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+            # Only some texts of a batch, and their ids, are held as Python objects at a time.
+            for at in range(0, len(texts), 500):
+                encoded = list(own.encode(texts.slice(at, 500).to_pylist()))
+                ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
     return ids(text)
 

@@ -86,7 +86,7 @@ class SuffixAutomaton:
 class CrossParser:
     """Bits a character of a text takes under each language; keeps the phrases of words seen."""
 
-    def __init__(self, labelled: dict[str, list[str]], limit: int = 400_000):
+    def __init__(self, labelled: dict[str, list[str]], limit: int = 200_000):
         self.languages = sorted(labelled)
         self.automata = [SuffixAutomaton(labelled[x]) for x in self.languages]
         self.weights = np.array([math.log2(2 + sum(map(len, labelled[x]))) for x in self.languages])

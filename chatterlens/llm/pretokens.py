@@ -39,7 +39,7 @@ class ChunkTable:
     size does not depend on the amount of text.
     """
 
-    def __init__(self, solve: Callable[[list[bytes]], Iterable[Any]], join: Callable, limit: int = 600_000):
+    def __init__(self, solve: Callable[[list[bytes]], Iterable[Any]], join: Callable, limit: int = 300_000):
         self.solve, self.join, self.limit = solve, join, limit
         self.split = regex.compile(SPLIT).findall
         self.known: dict[str, Any] = {}
@@ -54,7 +54,7 @@ class ChunkTable:
         value = dict(zip(words, self.solve([w.encode("utf-8", "replace") for w in words]), strict=True))
         self.known.update((c, value[ps[0]] if len(ps) == 1 else self.join([value[p] for p in ps])) for c, ps in zip(new, parts, strict=True))
 
-    def values(self, texts: Iterable[str | None], block: int = 2_000_000) -> Iterator[Iterator[Any]]:
+    def values(self, texts: Iterable[str | None], block: int = 500_000) -> Iterator[Iterator[Any]]:
         """For each text (null: empty) the values of its chunks in order; works on ``block`` characters at a time."""
         held: list[list[str]] = []
         size = 0
