@@ -83,12 +83,18 @@ def hashtags_of(texts: Column) -> Column:
     return F.when(F.exists(texts, lambda t: t.isNotNull()), F.filter(texts, lambda t: t.isNotNull()))
 
 
-def parsed_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _integer_member(json: Column, path: str) -> Column:
+    """A member that is a 64-bit JSON integer; null if it is missing or of another type."""
+    return F.when(F.schema_of_variant(_member(json, path)) == "BIGINT", _member(json, path, "bigint"))
+
+
+def parsed_records(messages: DataFrame, carry: tuple[str, ...] = (), integers: dict[str, str] | None = None) -> DataFrame:
     """Parse every record once: kind plus the post fields, before de-duplication.
 
     Columns: partition, offset, timestamp, the ``carry`` columns, kind,
-    is_object, created_at, text, post_id, hashtag_texts, hashtags.  Fields are
-    null unless the value is a JSON object.
+    is_object, created_at, text, post_id, hashtag_texts, hashtags, and one for each
+    of ``integers``, which names integer members by their path (``user.id``).  Fields
+    are null unless the value is a JSON object.
     """
     message, json, found = F.col("message"), F.col("_json"), F.col("_object")
     staged = (
@@ -97,15 +103,15 @@ def parsed_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
         .withColumn("_object", is_object(message, json))
         .withColumn("_texts", F.when(found, hashtag_texts(json)))
     )
-    post_id = F.when(F.schema_of_variant(_member(json, "$[0].id")) == "BIGINT", _member(json, "$[0].id", "bigint"))
     fields = F.struct(
         kind_of(message, json, found).alias("kind"),
         found.alias("is_object"),
         F.when(found, _text_member(json, "$[0].created_at")).alias("created_at"),
         F.when(found, _text_member(json, "$[0].text")).alias("text"),
-        F.when(found, post_id).alias("post_id"),
+        F.when(found, _integer_member(json, "$[0].id")).alias("post_id"),
         F.col("_texts").alias("hashtag_texts"),
         hashtags_of(F.col("_texts")).alias("hashtags"),
+        *(F.when(found, _integer_member(json, f"$[0].{path}")).alias(name) for name, path in (integers or {}).items()),
     )
     # The fields leave through a one-row generator.  Filters on them (text
     # present, post kind, ...) then stay above it, instead of being pushed
@@ -178,6 +184,20 @@ def with_text(posts: DataFrame) -> DataFrame:
     return posts.filter(F.col("text").isNotNull())
 
 
+def without_deleted(messages: DataFrame) -> DataFrame:
+    """Post records whose id no delete notice names, with their id and post columns.
+
+    A notice counts wherever it stands, and takes every record of its post.  Posts
+    without an integer id stay.
+    """
+    rec = parsed_records(messages, integers={"deleted_id": "delete.status.id"})
+    named = rec.filter((F.col("kind") == "delete") & F.col("deleted_id").isNotNull()).select(
+        F.col("deleted_id").alias("post_id")).distinct()
+    posts = distinct_records(rec.filter(F.col("kind") == "post").select(
+        "partition", "offset", "post_id", "timestamp", "created_at", "text", "hashtags"))
+    return posts.join(named, "post_id", "left_anti").select(posts.columns)
+
+
 def dedup_posts(messages: DataFrame) -> DataFrame:
     """One row per post id: its first record (by time, partition, offset) and copies seen.
 

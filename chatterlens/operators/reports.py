@@ -8,7 +8,7 @@ bytes left to right, which is exactly insert order, so ``orderBy(desc(_id))
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.operators.windows import global_row_number
@@ -77,6 +77,28 @@ def result_order_key(store: DataFrame) -> DataFrame:
     return ranked.select("_id", "inserted_at", "writer", "counter", "recency")
 
 
+def topic_continuity(store: DataFrame) -> DataFrame:
+    """Each stored topic with the topic of its writer's previous batch that it shares most tokens with.
+
+    A batch is the rows with one insert second and writer.  Groups that hold a token twice
+    are rows inserted again after a restart, and are left out.
+    """
+    rows = store.select(*decode_object_id()[:2], "topic", "token")
+    batch = ["inserted_at", "writer"]
+    again = rows.groupBy(*batch, "token").count().filter("count > 1").select(*batch).distinct()
+    rows = rows.join(again, batch, "left_anti")
+    before = F.lag("inserted_at").over(Window.partitionBy("writer").orderBy("inserted_at"))
+    batches = rows.select(*batch).distinct().withColumn("previous_at", before)
+    topics = rows.groupBy(*batch, "topic").agg(F.count(F.lit(1)).alias("tokens"))
+    earlier = rows.select(F.col("inserted_at").alias("previous_at"), "writer", "token", F.col("topic").alias("previous_topic"))
+    common = rows.join(batches, batch).join(earlier, ["previous_at", "writer", "token"]).groupBy(
+        *batch, "topic", "previous_topic").agg(F.count(F.lit(1)).alias("shared"))
+    closest = common.groupBy(*batch, "topic").agg(F.max(F.struct("shared", (-F.col("previous_topic")).alias("minus"))).alias("best"))
+    return topics.join(closest, [*batch, "topic"], "left").select(
+        *batch, "topic", "tokens", (-F.col("best.minus")).cast("int").alias("previous_topic"),
+        F.coalesce("best.shared", F.lit(0)).cast("long").alias("shared"))
+
+
 def newest_per_key(rows: DataFrame, key: list[str], order: str, value: str) -> DataFrame:
     """For each key, the ``value`` of the row with the greatest ``order`` (a partial aggregate)."""
     return rows.groupBy(*key).agg(F.max_by(value, order).alias(value))

@@ -57,6 +57,47 @@ def window_hashtag_sentiment(mentions: DataFrame, duration: str = SENTIMENT_WIND
     )
 
 
+#: A post's own time, such as ``Mon Mar 02 09:00:27 +0000 2026``; the weekday is not checked.
+CREATED_AT = r"^[A-Za-z]{3} ([A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4})\z"
+
+
+def sentiment_by_created_at(mentions: DataFrame, seconds: int = 5) -> DataFrame:
+    """Mean polarity per hashtag and window of the posts' own time, and how far record time is off.
+
+    ``mentions`` has created_at, timestamp, hashtag and polarity; those without a valid
+    created_at are left out.  ``moved`` counts mentions whose record time lies in another window.
+    """
+    written = F.try_to_timestamp(F.nullif(F.regexp_extract("created_at", CREATED_AT, 1), F.lit("")), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    timed = mentions.withColumn("written", written).filter(F.col("written").isNotNull())
+    window_of = lambda t: F.floor(F.unix_micros(t) / (seconds * 1_000_000))
+    lag = (F.unix_micros("timestamp") - F.unix_micros("written")) / 1_000_000
+    agg = timed.groupBy(F.window("written", f"{seconds} seconds").alias("w"), "hashtag").agg(
+        F.avg("polarity").alias("avg_polarity"),
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_if(window_of(F.col("timestamp")) != window_of(F.col("written"))).alias("moved"),
+        F.avg(lag).alias("avg_lag_seconds"),
+    )
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "hashtag", "avg_polarity", "mentions", "moved", "avg_lag_seconds")
+
+
+def hashtag_reach(mentions: DataFrame) -> DataFrame:
+    """How many authors carry each hashtag, the busiest one's share, and polarity by mention and by author.
+
+    Mentions without an ``author_id`` are left out.  They are first combined for each
+    author, so a promoted hashtag is one row for each account when it is counted.
+    """
+    by_author = mentions.filter(F.col("author_id").isNotNull()).groupBy("hashtag", "author_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("polarity").alias("total"))
+    return by_author.groupBy("hashtag").agg(
+        F.sum("n").alias("mentions"),
+        F.count(F.lit(1)).alias("authors"),
+        (F.max("n") / F.sum("n")).alias("top_author_share"),
+        (F.sum("total") / F.sum("n")).alias("avg_polarity"),
+        F.avg(F.col("total") / F.col("n")).alias("author_avg_polarity"),
+    )
+
+
 def top_hashtags(window_sentiment: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned hashtags of each window (ties by hashtag)."""
     w = Window.partitionBy("window_start").orderBy(F.desc("mentions"), F.asc("hashtag"))

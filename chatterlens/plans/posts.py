@@ -99,6 +99,11 @@ def dedup_messages(spark: SparkSession, tables_dir: str, ledger_path: str | None
     return R.merge_into_ledger(spark, path, read_messages(spark, tables_dir))
 
 
+def purge_deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posts that remain when those named by delete notices are removed."""
+    return R.without_deleted(read_messages(spark, tables_dir))
+
+
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records more than 5 s behind an earlier record of their partition."""
     recs = R.distinct_records(read_messages(spark, tables_dir).select("partition", "offset", "timestamp"))
@@ -238,6 +243,23 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.window_hashtag_sentiment(_mentions(spark, tables_dir), S.SENTIMENT_WINDOW)
 
 
+def hashtag_sentiment_by_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean polarity per hashtag and 5-second window of the posts' own time."""
+    complete = R.drop_incomplete(_posts(spark, tables_dir))
+    scored = S.score_posts_with_lexicon(complete, _lexicon_table(spark, tables_dir), KEY)
+    once = R.distinct_records(scored.select(*KEY, "timestamp", "created_at", "hashtags", "polarity"))
+    return S.sentiment_by_created_at(once.withColumn("hashtag", F.explode("hashtags")))
+
+
+def hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts behind each hashtag, and its polarity when every account counts once."""
+    parsed = R.parsed_records(read_messages(spark, tables_dir), integers={"author_id": "user.id"})
+    complete = R.drop_incomplete(parsed.select(*R.POST_COLUMNS, "author_id"))
+    scored = S.score_posts_with_lexicon(complete, _lexicon_table(spark, tables_dir), KEY)
+    once = R.distinct_records(scored.select(*KEY, "author_id", "hashtags", "polarity"))
+    return S.hashtag_reach(once.withColumn("hashtag", F.explode("hashtags")))
+
+
 def top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most mentioned hashtags of each 5-second window."""
     return S.top_hashtags(hashtag_sentiment(spark, tables_dir), 10)

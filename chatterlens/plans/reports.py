@@ -52,6 +52,11 @@ def topic_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.topic_matrix(latest_topics(spark, tables_dir))
 
 
+def topic_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored topic linked to the one it continues."""
+    return Q.topic_continuity(_topic_store(spark, tables_dir))
+
+
 def relate_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.relate_results(_sentiment_store(spark, tables_dir), _topic_store(spark, tables_dir))
 
