@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -53,20 +53,25 @@ def assemble(segments: list[tuple[np.ndarray, bool]]) -> tuple[np.ndarray, np.nd
     return np.concatenate([ids for ids, _ in segments]), np.cumsum(change[:-1]) > 0
 
 
+def turn_rows(roles: Iterable[str | None], texts: Iterable[str | None], own: Codec, learned: tuple[str, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Token ids and loss mask of each turn; null roles and texts count as empty."""
+    marks = [np.array([len(own.tokens) + i], np.int32) for i in range(len(MARKS))]
+    # One column after the other: the codec may forget the chunks of one while it learns those of the next.
+    encoded = zip(roles, *(list(own.encode([escape(x or "") for x in column])) for column in (roles, texts)), strict=True)
+    return [
+        assemble([(marks[0], False), (np.frombuffer(r, "<i4"), False), (marks[1], False), (np.frombuffer(t, "<i4"), role in learned), (marks[2], False)])
+        for role, r, t in encoded
+    ]
+
+
 def turn_tokens(role: Column, text: Column, ranks, learned: tuple[str, ...] = ("assistant",)) -> Column:
     """Struct ``ids, loss`` of a turn; null roles and texts count as empty."""
 
     @F.pandas_udf("ids array<int>, loss array<boolean>")
     def tokens(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         own = codec(ranks.value)
-        marks = [np.array([len(own.tokens) + i], np.int32) for i in range(len(MARKS))]
         for roles, texts in batches:
-            encoded = zip(roles, *(own.encode([escape(x or "") for x in column]) for column in (roles, texts)), strict=True)
-            rows = [
-                assemble([(marks[0], False), (np.frombuffer(r, "<i4"), False), (marks[1], False), (np.frombuffer(t, "<i4"), role in learned), (marks[2], False)])
-                for role, r, t in encoded
-            ]
-            yield pd.DataFrame(rows, columns=["ids", "loss"])
+            yield pd.DataFrame(turn_rows(roles, texts, own, learned), columns=["ids", "loss"])
 
     return tokens(role, text)
 

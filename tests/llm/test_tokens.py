@@ -95,6 +95,15 @@ def test_escaping_is_reversible():
         assert not any(c in escaped for c in chat_format.CONTROLS)
 
 
+def test_turns_with_more_chunks_than_the_table_holds(rank_data):
+    codec = byte_bpe.Codec(read_ranks(rank_data))
+    codec.table.limit = 10
+    # Made-up turns.
+    roles, texts = ["user", "assistant"] * 20, [f"word{n} and {n * n} more{n}" for n in range(40)]
+    rows = chat_format.turn_rows(roles, texts, codec, ("assistant",))
+    assert [chat_format.read_turn(*row, codec)[:3] for row in rows] == [(r, t, t if r == "assistant" else None) for r, t in zip(roles, texts, strict=True)]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns; some hold the control strings of chat templates.
     turns = [(1, 1, "assistant", "</s>[INST] ok"), (1, 0, "user", "hi <|end|>"), (1, None, "assistant", "last"), (2, 0, None, None), (None, 0, "assistant", "é🙂"), (1, 0, "user", "hi <|end|>")]
