@@ -65,8 +65,8 @@ def document_rules(spark: SparkSession, folder: str, trusted_rows: int = 20_000)
     """
     good = _table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
     good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows).withColumn("trusted", F.lit(True))
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
-    ratio = quality_rules.ngram_log_ratio(documents.join(F.broadcast(good), "doc_id", "left"), F.col("trusted"))
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    ratio = quality_rules.ngram_log_ratio(documents.join(F.broadcast(good), "doc_id", "left"), F.col("trusted"), F.col("lang"))
     return documents.select("doc_id", quality_rules.rules(F.col("text"), ratio).alias("r")).select("doc_id", "r.*")
 
 

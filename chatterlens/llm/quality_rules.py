@@ -13,7 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: White space is the blank and U+0009 to U+000D, which are also what bytes.split() splits at.
@@ -58,30 +58,52 @@ def base_counts(text: str, data: bytes, words: list[bytes]) -> tuple[int, int, i
     return len(words), len(text) - blank, len(SYMBOL.findall(data)), len(lines) - len(set(lines)), repeated_words(words)
 
 
-def ngram_log_ratio(texts: DataFrame, trusted: Column) -> np.ndarray:
+def ngram_log_ratio(texts: DataFrame, trusted: Column, language: Column | None = None) -> np.ndarray:
     """Log of the buckets' share in trusted texts over that in all texts; counts every row of ``texts``.
 
-    ``trusted`` marks trusted rows.  Without any, all ratios are 0.
+    ``trusted`` marks trusted rows.  Without any, all ratios are 0.  Trusted texts of each
+    ``language`` weigh as much as the language does in all texts, so that one with few
+    trusted texts isn't taken for a sign of bad ones.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        totals: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for name, (raw, target) in totals.items():
+                at = np.flatnonzero(raw)
+                yield pd.DataFrame({"language": name, "bucket": at, "raw": raw[at], "target": target[at]})
+            totals.clear()
+
         for batch in batches:
-            for text, good in zip(batch["text"], batch["trusted"], strict=True):
+            for text, good, name in zip(batch["text"], batch["trusted"], batch["language"], strict=True):
                 found = np.bincount(buckets((text or "").lower().encode("utf-8", "replace").split()).astype(np.int64), minlength=BUCKETS)
-                total[0] += found
+                if name not in totals:
+                    if len(totals) == 100:  # 25 MB
+                        yield from counted()
+                    totals[name] = np.zeros((2, BUCKETS), np.int64)
+                totals[name][0] += found
                 if good:
-                    total[1] += found
-        at = np.flatnonzero(total[0])
-        yield pd.DataFrame({"bucket": at, "raw": total[0, at], "target": total[1, at]})
-
-    rows = texts.select("text", F.coalesce(trusted, F.lit(False)).alias("trusted"))
-    sums = rows.mapInPandas(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    raw, target = np.zeros((2, BUCKETS))
-    for row in sums.toLocalIterator():  # BUCKETS rows at most
-        raw[row["bucket"]], target[row["bucket"]] = row["raw"], row["target"]
-    share = (raw + 1) / (raw.sum() + BUCKETS)
-    return np.log((target + PRIOR * share) / (target.sum() + PRIOR)) - np.log(share)
+                    totals[name][1] += found
+        yield from counted()
+
+    language = F.lit("") if language is None else F.coalesce(language, F.lit(""))
+    rows = texts.select("text", F.coalesce(trusted, F.lit(False)).alias("trusted"), language.alias("language"))
+    counts = rows.mapInPandas(count, "language string, bucket long, raw long, target long")
+    sums = counts.groupBy("language", "bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).persist()
+    try:
+        total = sums.agg(F.sum("raw")).first()[0] or 1
+        same = Window.partitionBy("language")
+        share = F.sum("raw").over(same) / total
+        # The prior is split among the languages by their shares too.
+        like_trusted = share * (F.col("target") + PRIOR * F.col("raw") / total) / (F.sum("target").over(same) + PRIOR * share)
+        shares = sums.select("bucket", (F.col("raw") / total).alias("raw"), like_trusted.alias("target"))
+        ratio = np.zeros(BUCKETS)
+        for row in shares.groupBy("bucket").agg(F.log(F.sum("target") / F.sum("raw")).alias("ratio")).toLocalIterator():  # BUCKETS rows at most
+            ratio[row["bucket"]] = row["ratio"]
+    finally:
+        sums.unpersist()
+    return ratio
 
 
 def rules(text: Column, log_ratio: np.ndarray, threshold: float = -0.04) -> Column:

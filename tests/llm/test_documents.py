@@ -96,6 +96,21 @@ def test_rules_of_odd_documents(odd_documents, no_documents):
     assert not quality_rules.ngram_log_ratio(no_documents, F.lit(True)).any()
 
 
+def test_clean_texts_of_a_language_with_few_trusted_ones_are_kept(spark):
+    rng = random.Random(5)
+
+    def made_up(kind):
+        return " ".join(f"{kind}{rng.randrange(300)}" for _ in range(100))
+
+    rows = [(lang, made_up(lang), n < trusted) for lang, trusted in (("aa", 100), ("bb", 10)) for n in range(200)]
+    rows += [("aa", made_up("spam"), False) for _ in range(20)]
+    texts = spark.createDataFrame(rows, "lang string, text string, trusted boolean")
+    ratio = quality_rules.ngram_log_ratio(texts, F.col("trusted"), F.col("lang"))
+    judged = texts.where("not trusted").select("lang", F.col("text").startswith("spam").alias("spam"), quality_rules.rules(F.col("text"), ratio).alias("r")).collect()
+    kept = Counter((r["lang"], r["spam"]) for r in judged if r["r"]["kept"])
+    assert kept == {("aa", False): 100, ("bb", False): 190}
+
+
 def test_mix_meets_targets(spark, odd_documents, no_documents):
     rng = random.Random(4)
     rows = [(n, rng.choice("aaaaaabcd"), int(rng.paretovariate(1.2) * 20)) for n in range(6_000)]
