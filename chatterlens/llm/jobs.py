@@ -57,16 +57,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_dedup.near_duplicates(_table(spark, folder, "documents"))
 
 
-def document_rules(spark: SparkSession, folder: str, trusted_rows: int = 20_000) -> DataFrame:
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality rules for every document.
 
-    Trusted are those labelled good and not toxic, at most ``trusted_rows`` of them chosen by a
-    hash of their id; the counts they are compared with cover all documents.
+    Trusted are all those labelled good and not toxic; the counts they are compared with cover
+    all documents.
     """
     good = _table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows).withColumn("trusted", F.lit(True))
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
-    ratio = quality_rules.ngram_log_ratio(documents.join(F.broadcast(good), "doc_id", "left"), F.col("trusted"), F.col("lang"))
+    ratio = quality_rules.ngram_log_ratio(documents.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left"), F.col("trusted"), F.col("lang"))
     return documents.select("doc_id", quality_rules.rules(F.col("text"), ratio).alias("r")).select("doc_id", "r.*")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chatterlens.llm import html_text, language_id, quality_model, quality_rules, simhash_dedup, source_mix, spot_signatures
+from chatterlens.llm import html_text, jobs, language_id, quality_model, quality_rules, simhash_dedup, source_mix, spot_signatures
 from chatterlens.llm.components import smallest_reachable
 
 PAGE = """<!doctype html><html><head><title>x</title></head><body class="has-sidebar"><header><h1>Site</h1><a href=/>home</a></header>
@@ -111,6 +111,14 @@ def test_clean_texts_of_a_language_with_few_trusted_ones_are_kept(spark):
     assert kept == {("aa", False): 100, ("bb", False): 190}
 
 
+def test_every_trusted_document_counts(spark, tmp_path):
+    documents = spark.range(21_000).selectExpr("id doc_id", "concat('w', id, ' v', id) text", "'en' lang")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    documents.selectExpr("doc_id", "1 quality", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    # Where all are trusted, trusted and other texts don't differ.
+    assert jobs.document_rules(spark, str(tmp_path)).agg(F.max(F.abs("ratio"))).first()[0] < 1e-6
+
+
 def test_mix_meets_targets(spark, odd_documents, no_documents):
     rng = random.Random(4)
     rows = [(n, rng.choice("aaaaaabcd"), int(rng.paretovariate(1.2) * 20)) for n in range(6_000)]
