@@ -34,7 +34,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What a start tag ends if it is open, and the elements that this doesn't reach beyond.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 #: Elements, roles and words of class names and ids of what surrounds an article.
-ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu template object canvas audio video".split())
+ASIDE_TAGS = frozenset("head nav header footer aside button select dialog menu template object canvas audio video".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar toolbar".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert popup modal overlay"
@@ -43,6 +43,8 @@ ASIDE_WORDS = frozenset(
 )
 #: Words that turn a class name into a statement on the layout (``has-sidebar``).
 LAYOUT = frozenset("has with no without".split())
+#: What names the fields of a form.
+FIELD_NAMES = frozenset(("label", "legend"))
 
 
 def is_aside(tag: str, attributes: str) -> bool:
@@ -89,6 +91,8 @@ class Page:
                     self._open(stack, tag, found["attributes"] or "")
         else:
             self._text(stack[-1], html[at:])
+        if "form" in self.tags:
+            self._drop_forms()
 
     def _text(self, node: int, text: str) -> None:
         if not self.dropped[node]:
@@ -116,7 +120,8 @@ class Page:
         within = tag == "header" and any(tags[i] in ("article", "main") for i in stack)
         tags.append(tag)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or not within and is_aside(tag, attributes))
+        of_field = tag in FIELD_NAMES and any(tags[i] == "form" for i in stack)
+        self.dropped.append(self.dropped[parent] or of_field or not within and is_aside(tag, attributes))
         stack.append(len(tags) - 1)
 
     def _close(self, stack: list[int], tag: str) -> None:
@@ -130,6 +135,20 @@ class Page:
             if tag in INLINE and open_tag not in INLINE:
                 return
 
+    def _drop_forms(self) -> None:
+        """Drops forms, but not one around the page: with an article or main element or most of the text in it."""
+        n = len(self.tags)
+        chars, article = [0] * n, [tag in ("article", "main") for tag in self.tags]
+        for node, text in self.pieces:
+            chars[node] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            if not self.dropped[i]:
+                chars[self.parents[i]] += chars[i]
+                article[self.parents[i]] |= article[i]
+        for i in range(1, n):
+            small = self.tags[i] == "form" and not article[i] and 2 * chars[i] <= chars[0]
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parents[i]] or small
+
     def densities(self) -> list[float]:
         """Composite text density of every element."""
         n = len(self.tags)

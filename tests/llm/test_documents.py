@@ -31,6 +31,9 @@ PAGE = """<!doctype html><html><head><title>x</title></head><body class="has-sid
         ("<a href='x", ""),
         ("a < b and c > d", "a < b and c > d"),
         ("<div>" * 3000 + "deep", "deep"),
+        (f"<body><form id=aspnetForm><input type=hidden value=x>{PAGE[PAGE.index('<header>') : PAGE.index('<form>')]}<label>Name</label><select><option>Mr</select><button>Send</button></div></div></form>", "The headline First with a link and bold text & more, long enough. Second: 1 < 2 ok one two"),
+        ("<body><p>Much text stands outside of the form, most of it.</p><form><article>Short.</article><button>Go</button></form>", "Much text stands outside of the form, most of it. Short."),
+        ("<body><p>Write to us, we answer soon.</p><form>Name <input> Text <input></form>", "Write to us, we answer soon."),
     ],
 )
 def test_main_text(page, text):
