@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import byte_bpe, html_text, language_id, quality_model, quality_rules, simhash_dedup, source_mix, token_counts
+from chatterlens.llm import (
+    byte_bpe,
+    fill_in_middle,
+    filter_audit,
+    html_text,
+    language_id,
+    minhash_dedup,
+    quality_model,
+    quality_rules,
+    simhash_dedup,
+    source_mix,
+    token_counts,
+)
 from chatterlens.llm.pretokens import rank_file
 
 
@@ -73,3 +85,21 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
     ranks = byte_bpe.shared_ranks(spark, rank_file())
     return _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("r")).select("doc_id", "r.*")
+
+
+def alike_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near duplicates of every document: two-word shingles, Jaccard similarity of 0.8."""
+    return minhash_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and digests of the result and of the text restored from it."""
+    moved = _table(spark, folder, "documents").select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("m")).select("doc_id", "m.*")
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order, and the good and toxic documents among it."""
+    labels = _table(spark, folder, "labels").where("doc_id is not null").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(filter_audit.failure_counts(_table(spark, folder, "documents"), labels))
