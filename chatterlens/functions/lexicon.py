@@ -57,8 +57,8 @@ def _lexicon_table(entries: tuple[LexiconEntry, ...]) -> HashedTable:
         if code is None or e.term is None:
             continue
         factor = e.factor
-        if code == NEGATOR and factor is None:
-            factor = DEFAULT_NEGATOR_FACTOR
+        if factor is None:
+            factor = DEFAULT_NEGATOR_FACTOR if code == NEGATOR else 1.0
         values[e.term.lower()] = F.struct(
             F.lit(code).alias("kind"),
             F.lit(e.polarity).cast("double").alias("polarity"),

@@ -35,8 +35,7 @@ def message_text(value: Column | str = "value") -> Column:
 def parsed_json(message: Column) -> Column:
     """The message as a variant array of one element; null unless it is one valid JSON value.
 
-    The brackets make text after the value an error.  An object that names a member
-    twice is not accepted.
+    The brackets make text after the value an error.
     """
     return F.try_parse_json(F.concat(F.lit("["), message, F.lit("]")))
 
@@ -94,8 +93,10 @@ def parsed_records(messages: DataFrame, carry: tuple[str, ...] = (), integers: d
     Columns: partition, offset, timestamp, the ``carry`` columns, kind,
     is_object, created_at, text, post_id, hashtag_texts, hashtags, and one for each
     of ``integers``, which names integer members by their path (``user.id``).  Fields
-    are null unless the value is a JSON object.
+    are null unless the value is a JSON object.  Of a member that is named twice, the last
+    one counts; Spark accepts such objects by a setting of the session.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     message, json, found = F.col("message"), F.col("_json"), F.col("_object")
     staged = (
         messages.select("partition", "offset", "timestamp", *carry, message_text("value").alias("message"))

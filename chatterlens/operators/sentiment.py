@@ -44,9 +44,9 @@ def hashtag_mentions(scored_posts: DataFrame) -> DataFrame:
         "timestamp", F.explode("hashtags").alias("hashtag"), "polarity")
 
 
-def window_hashtag_sentiment(mentions: DataFrame, duration: str = SENTIMENT_WINDOW) -> DataFrame:
-    """Mean polarity and mention count per event-time window and hashtag."""
-    agg = mentions.groupBy(F.window("timestamp", duration).alias("w"), "hashtag").agg(
+def window_hashtag_sentiment(mentions: DataFrame, duration: str = SENTIMENT_WINDOW, slide: str | None = None) -> DataFrame:
+    """Mean polarity and mention count per event-time window (a new one every ``slide``) and hashtag."""
+    agg = mentions.groupBy(F.window("timestamp", duration, slide).alias("w"), "hashtag").agg(
         F.avg("polarity").alias("avg_polarity"),
         F.count(F.lit(1)).alias("mentions"),
     )
@@ -150,7 +150,7 @@ def score_text_by_join(df: DataFrame, lexicon: DataFrame, key: list[str], text_c
     tokens (one short post per group); hits are averaged per record and
     joined back, so records without hits score 0.0.
     """
-    from chatterlens.functions.lexicon import INTENSIFIER, NEGATOR, WORD
+    from chatterlens.functions.lexicon import DEFAULT_NEGATOR_FACTOR, INTENSIFIER, NEGATOR, WORD
     from chatterlens.functions.text import letter_tokens
 
     codes = (F.when(F.col("kind") == "word", WORD).when(F.col("kind") == "intensifier", INTENSIFIER)
@@ -158,7 +158,7 @@ def score_text_by_join(df: DataFrame, lexicon: DataFrame, key: list[str], text_c
     lex = lexicon.filter(codes.isNotNull()).select(
         F.lower("term").alias("_t"), codes.alias("_k"), F.col("polarity").alias("_p"),
         F.col("subjectivity").alias("_s"),
-        F.coalesce(F.col("factor"), F.when(codes == NEGATOR, F.lit(-0.5))).alias("_f"))
+        F.coalesce(F.col("factor"), F.when(codes == NEGATOR, DEFAULT_NEGATOR_FACTOR).otherwise(1.0)).alias("_f"))
     # Copies of a record share its key and text; each text is tokenized once.
     texts = df.filter(F.col(text_col).isNotNull()).select(*key, text_col).distinct()
     toks = texts.select(*key, F.posexplode(letter_tokens(F.col(text_col))).alias("_i", "_t"))

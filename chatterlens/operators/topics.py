@@ -194,11 +194,11 @@ def topic_token_counts(docs: DataFrame, topic_terms: DataFrame) -> DataFrame:
 
 def fitted_topic_counts(spark: SparkSession, docs: DataFrame, keys: list[str],
                         vocab_size: int = VOCAB_SIZE, min_df: int = MIN_DF,
-                        seed: int = SEED) -> DataFrame | None:
+                        seed: int = SEED, k: int = TOPICS) -> DataFrame | None:
     """The whole topic analysis on one batch of documents; None for an empty vocabulary."""
     terms = collect_vocabulary(vocabulary(docs, vocab_size, min_df), vocab_size)
     if not terms:
         return None
-    model = fit_lda(docs, terms, keys, seed=seed)
+    model = fit_lda(docs, terms, keys, k=k, seed=seed)
     listed = top_terms(topic_distributions(spark, model, terms))
     return topic_token_counts(docs, listed)

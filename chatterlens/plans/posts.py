@@ -198,9 +198,11 @@ def _post_records(spark: SparkSession, tables_dir: str, terms: list[str] | None
     return R.distinct_records(rows.select(*KEY, "timestamp", "value"))
 
 
-def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every post record as an outgoing record under the constant key."""
-    return P.outgoing_records(_post_records(spark, tables_dir))
+def publish_messages(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Publish every post record under the constant key; returns what the topic folder then holds."""
+    target = topic or run_folder(spark, "published_messages")
+    P.write_to_topic(P.outgoing_records(_post_records(spark, tables_dir)), target)
+    return spark.read.parquet(target)
 
 
 def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,7 +453,7 @@ SELECT partition, "offset", {_CLEANED} AS text_cleaned, created_at FROM posts WH
 def _scored_posts(text_expr: str) -> str:
     return PARSED_RECORDS.rstrip().rstrip('"') + f""",
 lex AS (SELECT map_from_entries(list({{'k': term, 'v': {{'kind': kind, 'p': polarity,
-                                       's': subjectivity, 'f': coalesce(factor, -0.5)}}}}))
+                                       's': subjectivity, 'f': coalesce(factor, CASE kind WHEN 'negator' THEN -0.5 ELSE 1.0 END)}}}}))
                AS m
         FROM lexicon WHERE kind IN ('word', 'intensifier', 'negator')),
 toks AS (SELECT posts.*, {text_expr} AS text_cleaned FROM posts WHERE text IS NOT NULL),

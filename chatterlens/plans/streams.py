@@ -16,7 +16,7 @@ from chatterlens.operators.lookups import lexicon_entries, stop_word_list
 from chatterlens.plans.topics import documents, stand_in
 from chatterlens.operators import topics as L
 from chatterlens.session import run_folder
-from chatterlens.sources.stores import TOPIC_RESULT_SCHEMA, read_results, write_batch
+from chatterlens.sources.stores import SENTIMENT_COLLECTION, TOPIC_RESULT_SCHEMA, ResultStore, read_results, write_batch
 from chatterlens.sources.tables import read_table, table_glob
 from chatterlens.streaming import apps as A
 
@@ -97,20 +97,52 @@ def stream_trigger(spark: SparkSession, tables_dir: str, folder: str | None = No
     return A.read_sentiment_results(spark, f"{base}/results")
 
 
-def _run_topics(spark: SparkSession, tables_dir: str, base: str, records=None,
-                trigger: A.Trigger = A.BACKFILL):
+def stream_settings(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                    settings: A.SentimentSettings = A.SentimentSettings("30 seconds", "10 seconds", "20 seconds")) -> DataFrame:
+    """The sentiment stream with other windows and another watermark."""
+    base = folder or run_folder(spark, "stream_settings")
+    lexicon = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+    A.run_until_done(A.start_sentiment(_records(spark, tables_dir), lexicon, f"{base}/results", f"{base}/checkpoint", A.BACKFILL, settings))
+    return A.read_sentiment_results(spark, f"{base}/results").drop("batch_id")
+
+
+def _run_topics(spark: SparkSession, tables_dir: str, results, checkpoint: str, report: A.TopicReport | None = None):
     stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
-    stream = records if records is not None else _records(spark, tables_dir)
-    return A.start_topics(spark, stream, stop, f"{base}/results", f"{base}/checkpoint", trigger)
+    return A.start_topics(spark, _records(spark, tables_dir), stop, results, checkpoint, A.BACKFILL, report=report)
 
 
 def stream_topics(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Topic term counts of a new LDA model per micro-batch of closed windows."""
     base = folder or run_folder(spark, "stream_topics")
-    A.run_until_done(_run_topics(spark, tables_dir, base))
+    A.run_until_done(_run_topics(spark, tables_dir, f"{base}/results", f"{base}/checkpoint"))
     return A.read_topic_results(spark, f"{base}/results")
 
 
+def stream_topics_stand_in(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The topic stream with fixed topics from each batch's vocabulary instead of a fitted model."""
+    base = folder or run_folder(spark, "stream_topics_stand_in")
+    A.run_until_done(_run_topics(spark, tables_dir, f"{base}/results", f"{base}/checkpoint", A.stand_in_topics()))
+    return A.read_topic_results(spark, f"{base}/results").drop("window_end")
+
+
+def external_results(spark: SparkSession, tables_dir: str, store: ResultStore | None = None, folder: str | None = None) -> DataFrame:
+    """Both analyses stored in a store given by its format and options; returns the stored sentiment."""
+    base = folder or run_folder(spark, "external_results")
+    store = store or ResultStore("orc", {"path": f"{base}/{{collection}}"})
+    lexicon = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+    A.run_until_done(A.start_sentiment(_records(spark, tables_dir), lexicon, store, f"{base}/checkpoints/sentiment", A.BACKFILL),
+                     _run_topics(spark, tables_dir, store, f"{base}/checkpoints/topics"))
+    return store.read(spark, SENTIMENT_COLLECTION).select("window_start", "window_end", "hashtag", "avg_polarity")
+
+
+def stream_publish_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The topic that the running producer fills with posts that mention a tracked term."""
+    base = folder or run_folder(spark, "stream_publish_feed")
+    A.run_until_done(A.start_feed(_records(spark, tables_dir), read_table(spark, tables_dir, "tracked_terms"),
+                                  f"{base}/topic", f"{base}/checkpoint", A.BACKFILL))
+    return spark.read.parquet(f"{base}/topic")
+
+
 def stream_both(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Both analyses from one source definition, running together until drained.
 
@@ -121,7 +153,8 @@ def stream_both(spark: SparkSession, tables_dir: str, folder: str | None = None)
     lexicon = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
     sq = A.start_sentiment(records, lexicon, f"{base}/sentiment/results",
                            f"{base}/sentiment/checkpoint", A.BACKFILL)
-    tq = _run_topics(spark, tables_dir, f"{base}/topics", records)
+    stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
+    tq = A.start_topics(spark, records, stop, f"{base}/topics/results", f"{base}/topics/checkpoint", A.BACKFILL)
     A.run_until_done(sq, tq)
     s = A.read_sentiment_results(spark, f"{base}/sentiment/results").groupBy("batch_id").count()
     t = A.read_topic_results(spark, f"{base}/topics/results").groupBy("batch_id").count()

@@ -6,12 +6,20 @@ tables are folders partitioned by ``batch_id``.  Every delivery of a batch goes
 a new ``write`` folder of its own there, and readers take the newest complete one:
 a batch delivered again replaces its rows, an interrupted write is never read, and
 no stored file is deleted.
+
+A ``ResultStore`` is any store that Spark reads and appends to by a format and options, such
+as a database.  It has no folders to tell deliveries apart, so a batch that may have been
+delivered before only adds those of its rows that the store lacks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatterlens.session import list_names, matching_paths
 
@@ -21,6 +29,67 @@ TOPIC_RESULT_SCHEMA = "batch_id bigint, window_end timestamp, token string, coun
 WINDOW_TOPIC_RESULT_SCHEMA = ("batch_id bigint, window_start timestamp, window_end timestamp, "
                               "token string, count bigint, topic int")
 
+SENTIMENT_COLLECTION = "sentiment_analysis"
+TOPIC_COLLECTION = "topic_modelling"
+
+#: Formats that take the schema from the reader; others, such as databases, have their own.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "xml", "avro")
+
+
+@dataclass(frozen=True)
+class ResultStore:
+    """A store of result collections, by a Spark format and its connection options.
+
+    ``{collection}`` in an option stands for the collection's name: ``path=/data/{collection}``
+    for files, ``dbtable={collection}`` for a database over JDBC.
+    """
+
+    format: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if not any("{collection}" in value for value in self.options.values()):
+            raise ValueError("one option of the store must name the {collection}")
+
+    def _options(self, collection: str) -> dict[str, str]:
+        return {name: value.replace("{collection}", collection) for name, value in self.options.items()}
+
+    def append(self, rows: DataFrame, collection: str) -> None:
+        rows.write.format(self.format).options(**self._options(collection)).mode("append").save()
+
+    def create(self, spark: SparkSession, collection: str) -> None:
+        """Make sure that the collection can be read; rows that it has stay."""
+        self.append(spark.createDataFrame([], SCHEMAS[collection]), collection)
+
+    def read(self, spark: SparkSession, collection: str) -> DataFrame:
+        """The collection with its declared columns, in order."""
+        schema = SCHEMAS[collection]
+        reader = spark.read.format(self.format).options(**self._options(collection))
+        if self.format.lower() in FILE_FORMATS:
+            reader = reader.schema(schema)
+        return reader.load().select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+
+    def batch_writer(self, collection: str, key: list[str]) -> Callable[[DataFrame, int], None]:
+        """Adds micro-batches to a collection; ``key`` names a row within its batch.
+
+        Spark delivers a batch again only as the first one after a start, so later batches are
+        added without a look at the store.
+        """
+        newest: list[int] = []
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            if not newest or batch_id <= newest[-1]:
+                stored = self.read(batch.sparkSession, collection)
+                rows = rows.join(stored.where(F.col("batch_id") == batch_id).select(*key), key, "left_anti")
+            self.append(rows.to(StructType.fromDDL(SCHEMAS[collection])), collection)
+            newest.append(batch_id)
+
+        return write
+
+
+SCHEMAS = {SENTIMENT_COLLECTION: SENTIMENT_RESULT_SCHEMA, TOPIC_COLLECTION: TOPIC_RESULT_SCHEMA}
+
 
 def flatten_sentiment_store(store: DataFrame) -> DataFrame:
     """_id, window_start, window_end, hashtag, avg_polarity."""

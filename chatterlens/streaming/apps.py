@@ -23,23 +23,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.lexicon import LexiconEntry
+from chatterlens.operators import publish as P
 from chatterlens.operators import records as R
 from chatterlens.operators import sentiment as S
 from chatterlens.operators import tokens as K
 from chatterlens.operators import topics as L
+from chatterlens.operators import windows as W
 from chatterlens.sources.stores import (
+    SENTIMENT_COLLECTION,
     SENTIMENT_RESULT_SCHEMA,
+    TOPIC_COLLECTION,
     TOPIC_RESULT_SCHEMA,
+    ResultStore,
     read_results,
     write_batch,
 )
 from chatterlens.sources.tables import MESSAGE_SCHEMA, read_message_stream
 
-SENTIMENT_WATERMARK = "5 seconds"
-TOPIC_WATERMARK = "1 minute"
 RECORD_KEY = ["partition", "offset"]
 
 
+@dataclass(frozen=True)
+class SentimentSettings:
+    """Windows of the sentiment stream (a new one every ``slide``) and how late a record may be."""
+
+    window: str = S.SENTIMENT_WINDOW
+    slide: str | None = None
+    watermark: str = "5 seconds"
+
+
+@dataclass(frozen=True)
+class TopicSettings:
+    """Windows of the topic stream, how late a record may be, and the size of its models."""
+
+    window: str = L.WINDOW_LENGTH
+    slide: str = L.WINDOW_SLIDE
+    watermark: str = "1 minute"
+    vocab_size: int = L.VOCAB_SIZE
+    min_df: int = L.MIN_DF
+    topics: int = L.TOPICS
+
+
 @dataclass(frozen=True)
 class Trigger:
     """How often a query runs: a processing-time interval, or drain once and stop."""
@@ -60,9 +84,9 @@ SENTIMENT_TRIGGER = Trigger(processing_time="5 seconds")
 TOPIC_TRIGGER = Trigger(processing_time="20 seconds")
 
 
-def parsed_stream(records: DataFrame) -> DataFrame:
+def parsed_stream(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parsed post fields of a record stream (one row per delivered record)."""
-    return R.parsed_records(records)
+    return R.parsed_records(records, carry)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger,
@@ -129,24 +153,29 @@ def read_ingested_posts(spark: SparkSession, posts_path: str) -> DataFrame:
 # --- sentiment ---------------------------------------------------------------
 
 def sentiment_stream(records: DataFrame, lexicon: list[LexiconEntry],
-                     watermark: str = SENTIMENT_WATERMARK) -> DataFrame:
-    """Closed 5-second hashtag windows of a record stream (append mode)."""
+                     settings: SentimentSettings = SentimentSettings()) -> DataFrame:
+    """Closed hashtag windows of a record stream (append mode)."""
     complete = R.drop_incomplete(parsed_stream(records).select(
         "partition", "offset", "timestamp", "created_at", "text", "hashtags"))
-    deduped = complete.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return S.window_hashtag_sentiment(S.hashtag_mentions(S.score_posts(deduped, lexicon)))
+    deduped = complete.withWatermark("timestamp", settings.watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return S.window_hashtag_sentiment(S.hashtag_mentions(S.score_posts(deduped, lexicon)), settings.window, settings.slide)
 
 
-def sentiment_batch(results_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, results_path, batch_id)
-    return write
+def batch_writer(results: str | ResultStore, collection: str, key: list[str]) -> Callable[[DataFrame, int], None]:
+    """Stores micro-batches in a results folder, or in ``collection`` of a store where ``key`` names a row of a batch."""
+    if isinstance(results, ResultStore):
+        return results.batch_writer(collection, key)
+    return lambda batch, batch_id: write_batch(batch, results, batch_id)
 
 
-def start_sentiment(records: DataFrame, lexicon: list[LexiconEntry], results_path: str,
-                    checkpoint: str, trigger: Trigger = SENTIMENT_TRIGGER) -> StreamingQuery:
-    return _start(sentiment_stream(records, lexicon), "stream_sentiment", checkpoint, trigger,
-                  sentiment_batch(results_path))
+def start_sentiment(records: DataFrame, lexicon: list[LexiconEntry], results: str | ResultStore,
+                    checkpoint: str, trigger: Trigger = SENTIMENT_TRIGGER,
+                    settings: SentimentSettings = SentimentSettings()) -> StreamingQuery:
+    """Run the sentiment analysis into a results folder or the store's collection ``sentiment_analysis``."""
+    if isinstance(results, ResultStore):
+        results.create(records.sparkSession, SENTIMENT_COLLECTION)
+    return _start(sentiment_stream(records, lexicon, settings), "stream_sentiment", checkpoint, trigger,
+                  batch_writer(results, SENTIMENT_COLLECTION, ["window_start", "window_end", "hashtag"]))
 
 
 def read_sentiment_results(spark: SparkSession, results_path: str) -> DataFrame:
@@ -155,18 +184,40 @@ def read_sentiment_results(spark: SparkSession, results_path: str) -> DataFrame:
 
 # --- topics ------------------------------------------------------------------
 
-def topic_window_stream(records: DataFrame, watermark: str = TOPIC_WATERMARK) -> DataFrame:
-    """Sliding-window de-duplicated posts of a record stream (append mode)."""
-    posts = R.with_text(parsed_stream(records).select(
-        "partition", "offset", "timestamp", "created_at", "text"))
-    deduped = posts.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return L.window_dedup(deduped)
+def topic_window_stream(records: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
+    """Sliding-window de-duplicated posts of a record stream (append mode).
+
+    The watermark follows all records, so notices close windows too.
+    """
+    parsed = parsed_stream(records.withWatermark("timestamp", settings.watermark))
+    posts = R.with_text(parsed.select("partition", "offset", "timestamp", "created_at", "text"))
+    return L.window_dedup(posts.dropDuplicatesWithinWatermark(RECORD_KEY), settings.window, settings.slide)
+
+
+#: Reports the terms of a batch's topics: from (session, documents, key columns) to
+#: (token, count, topic) rows, or None without a vocabulary.
+TopicReport = Callable[[SparkSession, DataFrame, list[str]], "DataFrame | None"]
+
+
+def fitted_topics(settings: TopicSettings = TopicSettings(), seed: int = L.SEED) -> TopicReport:
+    """A new LDA model for every batch."""
+    return lambda spark, docs, keys: L.fitted_topic_counts(
+        spark, docs, keys, settings.vocab_size, settings.min_df, seed, settings.topics)
 
 
-def topic_batch(spark: SparkSession, stop_words: list[str], results_path: str,
-                seed: int = L.SEED) -> Callable[[DataFrame, int], None]:
-    """Fit one model on a micro-batch of closed windows and store its term counts."""
+def stand_in_topics(settings: TopicSettings = TopicSettings()) -> TopicReport:
+    """Fixed topics from the batch's vocabulary, for checking counts without a model."""
+    def report(spark: SparkSession, docs: DataFrame, keys: list[str]) -> DataFrame:
+        vocabulary = L.vocabulary(docs, settings.vocab_size, settings.min_df)
+        return L.topic_token_counts(docs, L.stand_in_topics(vocabulary, k=settings.topics))
+    return report
+
+
+def topic_batch(spark: SparkSession, stop_words: list[str], results: str | ResultStore,
+                report: TopicReport) -> Callable[[DataFrame, int], None]:
+    """Report the topics of a micro-batch of closed windows and store their term counts."""
     keys = ["window_start", "window_end", "text", "created_at"]
+    store = batch_writer(results, TOPIC_COLLECTION, ["token"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = K.token_documents(batch, stop_words, keys).persist()
@@ -174,25 +225,75 @@ def topic_batch(spark: SparkSession, stop_words: list[str], results_path: str,
             latest = docs.agg(F.max("window_end").alias("m")).first()["m"]
             if latest is None:
                 return
-            counts = L.fitted_topic_counts(spark, docs, keys, seed=seed)
-            if counts is None:
-                return
-            write_batch(counts.withColumn("window_end", F.lit(latest)), results_path, batch_id)
+            counts = report(spark, docs, keys)
+            if counts is not None:
+                store(counts.withColumn("window_end", F.lit(latest)), batch_id)
         finally:
             docs.unpersist()
     return write
 
 
-def start_topics(spark: SparkSession, records: DataFrame, stop_words: list[str], results_path: str,
-                 checkpoint: str, trigger: Trigger = TOPIC_TRIGGER) -> StreamingQuery:
-    return _start(topic_window_stream(records), "stream_topics", checkpoint, trigger,
-                  topic_batch(spark, stop_words, results_path))
+def start_topics(spark: SparkSession, records: DataFrame, stop_words: list[str], results: str | ResultStore,
+                 checkpoint: str, trigger: Trigger = TOPIC_TRIGGER, settings: TopicSettings = TopicSettings(),
+                 report: TopicReport | None = None) -> StreamingQuery:
+    """Run the topic analysis into a results folder or the store's collection ``topic_modelling``."""
+    if isinstance(results, ResultStore):
+        results.create(spark, TOPIC_COLLECTION)
+    return _start(topic_window_stream(records, settings), "stream_topics", checkpoint, trigger,
+                  topic_batch(spark, stop_words, results, report or fitted_topics(settings)))
 
 
 def read_topic_results(spark: SparkSession, results_path: str) -> DataFrame:
     return read_results(spark, results_path, TOPIC_RESULT_SCHEMA)
 
 
+# --- publishing --------------------------------------------------------------
+
+def feed_stream(records: DataFrame, terms: DataFrame, key: str | None = P.PRODUCER_KEY) -> DataFrame:
+    """Outgoing records for the posts of a record stream that mention a tracked term, each once.
+
+    A record is known by its partition and offset, which stay in the query's state for good:
+    however far apart copies arrive, and after any restart, it is published once.
+    """
+    posts = parsed_stream(records, carry=("value",)).filter((F.col("kind") == "post") & F.col("text").isNotNull())
+    kept = W.matching_texts(posts, terms, [*RECORD_KEY, "value"]).dropDuplicates(RECORD_KEY)
+    return P.outgoing_records(kept, key)
+
+
+def start_feed(records: DataFrame, terms: DataFrame, topic: str, checkpoint: str,
+               trigger: Trigger = Trigger(), kafka_servers: str | None = None) -> StreamingQuery:
+    """Publish posts that mention a tracked term as they arrive, until stopped.
+
+    ``topic`` is a folder, which gets each record exactly once, or a Kafka topic, which may
+    get the records of an interrupted batch again.
+    """
+    feed = feed_stream(records, terms)
+    if kafka_servers:
+        writer = (feed.select("key", "value").writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic))
+    else:
+        writer = feed.writeStream.format("parquet").option("path", topic)
+    return writer.queryName("publish_feed").option("checkpointLocation", checkpoint).trigger(
+        **(trigger.kwargs() or {"processingTime": "0 seconds"})).start()
+
+
+def published_total(query: StreamingQuery) -> int:
+    """How many records a feed has published since its first start, by its latest progress."""
+    progress = query.lastProgress
+    return sum(op["numRowsTotal"] for op in progress["stateOperators"]) if progress else 0
+
+
+def report_published(query: StreamingQuery, show: Callable[[int], None], every: float = 10.0) -> None:
+    """Pass the running count of a feed to ``show`` whenever it has grown, until the query ends."""
+    shown, running = -1, True
+    while running:
+        running = not query.awaitTermination(every)
+        total = published_total(query)
+        if total > shown:
+            show(total)
+            shown = total
+
+
 # --- helpers -----------------------------------------------------------------
 
 def record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -232,7 +333,7 @@ def topic_window_counts_batch(results_path: str) -> Callable[[DataFrame, int], N
 
 
 def start_topic_windows(records: DataFrame, results_path: str, checkpoint: str,
-                        trigger: Trigger = TOPIC_TRIGGER, watermark: str = TOPIC_WATERMARK) -> StreamingQuery:
+                        trigger: Trigger = TOPIC_TRIGGER, settings: TopicSettings = TopicSettings()) -> StreamingQuery:
     """The topic stream's window de-duplication alone, storing per-window post counts."""
-    return _start(topic_window_stream(records, watermark), "topic_windows", checkpoint, trigger,
+    return _start(topic_window_stream(records, settings), "topic_windows", checkpoint, trigger,
                   topic_window_counts_batch(results_path))
