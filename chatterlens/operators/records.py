@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterlens.session import checkpoint
+
 RECORD_KEY = ["partition", "offset"]
 
 KINDS = ["post", "limit", "delete", "malformed", "empty", "null"]
@@ -185,20 +187,31 @@ def with_text(posts: DataFrame) -> DataFrame:
     return posts.filter(F.col("text").isNotNull())
 
 
-def without_deleted(messages: DataFrame) -> DataFrame:
-    """Post records whose id no delete notice names, with their id and post columns.
+DELETED_POST_COLUMNS = ["partition", "offset", "post_id", "timestamp", "created_at", "text", "hashtags"]
 
-    A notice counts wherever it stands, and takes every record of its post.  Posts
-    without an integer id stay.
-    """
+
+def posts_and_deletions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Post records with their id and post columns, and the distinct ids that delete notices name."""
     rec = parsed_records(messages, integers={"deleted_id": "delete.status.id"})
-    named = rec.filter((F.col("kind") == "delete") & F.col("deleted_id").isNotNull()).select(
-        F.col("deleted_id").alias("post_id")).distinct()
-    posts = distinct_records(rec.filter(F.col("kind") == "post").select(
-        "partition", "offset", "post_id", "timestamp", "created_at", "text", "hashtags"))
+    rec = checkpoint(distinct_records(rec.filter(F.col("kind").isin("post", "delete")).select(*DELETED_POST_COLUMNS, "kind", "deleted_id")))
+    named = rec.filter((F.col("kind") == "delete") & F.col("deleted_id").isNotNull())
+    return rec.filter(F.col("kind") == "post").select(*DELETED_POST_COLUMNS), named.select(F.col("deleted_id").alias("post_id")).distinct()
+
+
+def without_deleted(posts: DataFrame, named: DataFrame) -> DataFrame:
+    """Posts whose id is not among the ``named`` ones; posts without an integer id stay."""
     return posts.join(named, "post_id", "left_anti").select(posts.columns)
 
 
+#: Ids rise with time, so posts of a few minutes share the bits above these.
+ID_BITS = 42
+
+
+def id_range() -> Column:
+    """The range of ids that a post belongs to."""
+    return F.coalesce(F.shiftright("post_id", ID_BITS).cast("string"), F.lit("none"))
+
+
 def dedup_posts(messages: DataFrame) -> DataFrame:
     """One row per post id: its first record (by time, partition, offset) and copies seen.
 
@@ -228,19 +241,3 @@ def first_records(ledger: DataFrame) -> DataFrame:
         F.col("first.timestamp").alias("timestamp"),
         "copies",
     )
-
-
-def merge_into_ledger(spark, ledger_path: str, messages: DataFrame) -> DataFrame:
-    """Append records not yet in the ledger (by partition and offset); return the post view.
-
-    The ledger keeps one row per record, so merging the same records again
-    appends nothing and the per-post counts stay right.
-    """
-    from chatterlens.session import path_exists
-
-    fresh = post_id_records(messages)
-    if path_exists(spark, ledger_path):
-        known = spark.read.parquet(ledger_path).select("partition", "offset")
-        fresh = fresh.join(known, ["partition", "offset"], "left_anti")
-    fresh.select(*LEDGER_COLUMNS).write.mode("append").parquet(ledger_path)
-    return first_records(spark.read.parquet(ledger_path))

@@ -104,32 +104,26 @@ def newest_per_key(rows: DataFrame, key: list[str], order: str, value: str) -> D
     return rows.groupBy(*key).agg(F.max_by(value, order).alias(value))
 
 
-def merge_sentiment(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Upsert fresh window sentiment over the stored rows, one row per window and hashtag."""
-    key = ["window_start", "window_end", "hashtag"]
-    old = newest_per_key(flatten_sentiment_store(stored), key, "_id", "avg_polarity")
-    new = fresh.select(*key, F.col("avg_polarity").alias("_new_avg"), "mentions",
-                       F.lit(True).alias("_fresh"))
-    joined = old.join(new, key, "full_outer")
-    is_new = F.coalesce(F.col("_fresh"), F.lit(False))
-    return joined.select(
-        *key,
-        F.when(is_new, F.col("_new_avg")).otherwise(F.col("avg_polarity")).alias("avg_polarity"),
-        F.when(is_new, F.col("mentions")).cast("long").alias("mentions"),
-        F.when(is_new, F.lit("new")).otherwise(F.lit("store")).alias("source"),
-    )
+MERGE_KEY = ["window_start", "window_end", "hashtag"]
+MERGED_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, avg_polarity double, mentions bigint, source string"
 
 
-def merge_over_merged(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Upsert fresh window sentiment into an already merged table."""
-    key = ["window_start", "window_end", "hashtag"]
-    new = fresh.select(*key, F.col("avg_polarity").alias("_new_avg"),
-                       F.col("mentions").alias("_new_mentions"), F.lit(True).alias("_fresh"))
-    joined = current.join(new, key, "full_outer")
-    is_new = F.coalesce(F.col("_fresh"), F.lit(False))
-    return joined.select(
-        *key,
-        F.when(is_new, F.col("_new_avg")).otherwise(F.col("avg_polarity")).alias("avg_polarity"),
-        F.when(is_new, F.col("_new_mentions")).otherwise(F.col("mentions")).cast("long").alias("mentions"),
-        F.when(is_new, F.lit("new")).otherwise(F.col("source")).alias("source"),
-    )
+def stored_sentiment(store: DataFrame) -> DataFrame:
+    """The newest stored row of each window and hashtag, as rows of the merged table."""
+    rows = newest_per_key(flatten_sentiment_store(store), MERGE_KEY, "_id", "avg_polarity")
+    return rows.select(*MERGE_KEY, "avg_polarity", F.lit(None).cast("long").alias("mentions"), F.lit("store").alias("source"))
+
+
+def fresh_sentiment(fresh: DataFrame) -> DataFrame:
+    """Freshly computed window sentiment as rows of the merged table."""
+    return fresh.select(*MERGE_KEY, "avg_polarity", "mentions", F.lit("new").alias("source"))
+
+
+def newer_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The new rows, and the old ones of other windows and hashtags."""
+    return old.join(new, MERGE_KEY, "left_anti").unionByName(new)
+
+
+def merge_sentiment(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Upsert fresh window sentiment over the stored rows, one row per window and hashtag."""
+    return newer_rows(stored_sentiment(stored), fresh_sentiment(fresh))

@@ -16,6 +16,7 @@ from chatterlens.operators import publish as P
 from chatterlens.operators import sentiment as S
 from chatterlens.operators.lookups import tracked_term_list
 from chatterlens.session import checkpoint, run_folder
+from chatterlens.sources.partitions import PartitionedTable, all_rows
 from chatterlens.sources.tables import read_messages, read_table
 
 KEY = ["partition", "offset"]
@@ -92,16 +93,32 @@ def record_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_messages(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """One row per post id with its first record and the number of copies seen.
 
-    The records are merged into a ledger table by (partition, offset), so a
-    rerun over the same records adds nothing.
+    The records are merged into a ledger of (post id, partition, offset), kept by ranges of
+    post ids.  A run reads and rewrites only the ranges of its own posts, and one over the
+    same records adds nothing.
     """
-    path = ledger_path or run_folder(spark, "post_ledger")
-    return R.merge_into_ledger(spark, path, read_messages(spark, tables_dir))
+    schema = "post_id bigint, partition int, offset bigint, timestamp timestamp"
+    ledger = PartitionedTable(ledger_path or run_folder(spark, "post_ledger"), schema, R.id_range())
+    ledger.merge(R.post_id_records(read_messages(spark, tables_dir)), all_rows)
+    return R.first_records(ledger.read(spark))
 
 
-def purge_deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The posts that remain when those named by delete notices are removed."""
-    return R.without_deleted(read_messages(spark, tables_dir))
+def purge_deleted_posts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Add the posts of ``messages`` to a stored table, and remove all that a delete notice names.
+
+    Notices are stored too, since one may come before its post.  Both tables are kept by
+    ranges of post ids, and a run rewrites only the ranges of its own posts and notices.
+    """
+    base = folder or run_folder(spark, "stored_posts")
+    stored = PartitionedTable(f"{base}/posts", "partition int, offset bigint, post_id bigint, timestamp timestamp, "
+                              "created_at string, text string, hashtags array<string>", R.id_range())
+    notices = PartitionedTable(f"{base}/notices", "post_id bigint", R.id_range())
+    posts, named = R.posts_and_deletions(read_messages(spark, tables_dir))
+    notices.merge(named, all_rows)
+    touched = stored.parts_of(named)
+    known = notices.read(spark, touched | stored.parts_of(posts))
+    stored.merge(posts, lambda old, new: R.without_deleted(all_rows(old, new), known), touched)
+    return stored.read(spark)
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatterlens.operators import reports as Q
 from chatterlens.plans.posts import hashtag_sentiment
 from chatterlens.session import run_folder
+from chatterlens.sources.partitions import PartitionedTable, all_rows
 from chatterlens.sources.stores import flatten_sentiment_store, register_view
 from chatterlens.sources.tables import read_table
 
@@ -83,50 +84,16 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentiment_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert fresh window sentiment into the stored results; returns the merged table.
 
-    When ``table_path`` already holds a merged table, that table is the stored
-    side of the merge, so merging the same fresh rows again changes nothing.
+    The table is kept by hours of window start, and a merge reads and rewrites only the hours of
+    its fresh rows.  It begins with the rows of ``sentiment_store``; merging the same
+    fresh rows again changes nothing.
     """
-    path = table_path or run_folder(spark, "sentiment_merge")
-    fresh = hashtag_sentiment(spark, tables_dir)
-    current = read_merged(spark, path)
-    if current is None:
-        merged = Q.merge_sentiment(_sentiment_store(spark, tables_dir), fresh)
-    else:
-        merged = Q.merge_over_merged(current, fresh)
-    write_merged(spark, merged, path)
-    return read_merged(spark, path)
-
-
-MERGED_COLUMNS = ["window_start", "window_end", "hashtag", "avg_polarity", "mentions", "source"]
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    from chatterlens.session import list_names
-
-    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, path)
-                  if n.startswith("version="))
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of a merged table, or None if there is none."""
-    from chatterlens.session import path_exists
-
-    done = [v for v in _versions(spark, path) if path_exists(spark, f"{path}/version={v}/_SUCCESS")]
-    if not done:
-        return None
-    return spark.read.parquet(f"{path}/version={done[-1]}").select(*MERGED_COLUMNS)
-
-
-def write_merged(spark: SparkSession, merged: DataFrame, path: str) -> None:
-    """Write the merge result as the table's next version.
-
-    The table is a folder of versions; readers take the newest complete one.
-    The old version stays in place, so a merge never deletes stored rows and
-    an interrupted merge leaves the previous version readable.
-    """
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 0
-    merged.select(*MERGED_COLUMNS).write.mode("errorifexists").parquet(f"{path}/version={nxt}")
+    hour = F.date_format("window_start", "yyyy-MM-dd-HH")
+    table = PartitionedTable(table_path or run_folder(spark, "sentiment_merge"), Q.MERGED_SCHEMA, hour)
+    if not table.manifest(spark):
+        table.merge(Q.stored_sentiment(_sentiment_store(spark, tables_dir)), all_rows)
+    table.merge(Q.fresh_sentiment(hashtag_sentiment(spark, tables_dir)), Q.newer_rows)
+    return table.read(spark)
 
 
 # DuckDB SQL, over views named after the tables, stating what the

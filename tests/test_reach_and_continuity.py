@@ -49,7 +49,7 @@ def test_deleted_posts_go_whenever_the_notice_comes(spark):
         {"id": 7, "text": "z"}, {"delete": {"status": {"id": 7}}}, {"delete": {"status": {"id": "8"}}}, {"id": 8}, {"text": "no id"},
     ]
     rows = [(None, json.dumps(v).encode(), "t", 0, n, T0, 0) for n, v in enumerate(values)]
-    left = R.without_deleted(spark.createDataFrame(rows + rows[:3], MESSAGE_SCHEMA))
+    left = R.without_deleted(*R.posts_and_deletions(spark.createDataFrame(rows + rows[:3], MESSAGE_SCHEMA)))
     assert sorted((r.offset, r.post_id) for r in left.collect()) == [(2, big - 1), (7, 8), (8, None)]
 
 
