@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +123,15 @@ def fit_lda(docs: DataFrame, terms: list[str], keys: list[str], k: int = TOPICS,
     return model
 
 
+def document_topics(docs: DataFrame, terms: list[str], model) -> DataFrame:
+    """``docs`` with ``topic``: the one (from 1) with the greatest share, the lowest on a tie; 0 without a term."""
+    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
+    inferred = model.transform(cv.transform(docs)).withColumn("_shares", vector_to_array("topicDistribution"))
+    greatest = F.array_max("_shares")
+    topic = F.when(greatest > 0, F.array_position("_shares", greatest)).otherwise(0).cast("int")
+    return inferred.withColumn("topic", topic).select(*docs.columns, "topic")
+
+
 def topic_distributions(spark: SparkSession, model, terms: list[str]) -> DataFrame:
     """One row per topic (1-based) and term: topic, term_id, term and weight."""
     described = model.describeTopics(maxTermsPerTopic=len(terms))

@@ -7,14 +7,16 @@ fixed seed over a fixed document layout, so reruns give the same model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions import text as T
 from chatterlens.operators import topics as L
 from chatterlens.operators import records as R
+from chatterlens.operators import sentiment as S
 from chatterlens.operators import tokens as K
 from chatterlens.operators.lookups import stop_word_list
+from chatterlens.operators.window_topics import window_topics
 from chatterlens.session import checkpoint, run_folder
 from chatterlens.sources.stores import (
     TOPIC_RESULT_SCHEMA,
@@ -234,58 +236,44 @@ def topic_backfill(spark: SparkSession, tables_dir: str, results_path: str | Non
         F.col("batch_id") == batch_id).select("token", "count", "topic")
 
 
-def _window_fit(spark: SparkSession, docs: DataFrame, vocab: DataFrame, window, seed: int):
-    """Fit one window's model; returns (window_start, window_end, token, topic) rows.
-
-    The model's topic matrix is at most vocabulary-size by three, so the top
-    terms are read from it on the driver instead of with further Spark jobs.
-    """
-    start, end, n_docs = window
-    terms = L.collect_vocabulary(vocab.filter(F.col("window_start") == F.lit(start)))
-    if not terms:
-        return []
-    in_window = docs.filter(F.col("window_start") == F.lit(start))
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n_docs // 20_000 + 1))
-    model = L.fit_lda(in_window, terms, WINDOW_KEY + ["text", "created_at"], seed=seed,
-                      partitions=parts)
-    firsts: dict[str, int] = {}
-    for topic, term_ids in enumerate(L.top_term_ids(model), start=1):
-        for i in term_ids:
-            firsts.setdefault(terms[i], topic)
-    return [(start, end, t, k) for t, k in firsts.items()]
-
-
 def topic_model_per_window(spark: SparkSession, tables_dir: str, results_path: str | None = None,
-                           seed: int = L.SEED, parallel_fits: int | None = None) -> DataFrame:
+                           seed: int = L.SEED) -> DataFrame:
     """One three-topic model per sliding window; each window's top terms with their counts.
 
-    Every window's model is an ordinary distributed MLlib fit over that
-    window's documents; several fits run at once from a small thread pool.
-    The per-window token counts for all windows come from one aggregation.
+    All windows are fitted together, and their token counts come from one aggregation.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     docs = checkpoint(window_documents(spark, tables_dir))
     vocab = checkpoint(L.window_vocabulary(docs))
-    windows = (vocab.select(*WINDOW_KEY).distinct()
-               .join(docs.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("n")), WINDOW_KEY)
-               .orderBy("window_start").collect())
-    workers = parallel_fits or max(1, min(8, spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        listed = [row for rows in pool.map(
-            lambda w: _window_fit(spark, docs, vocab, (w.window_start, w.window_end, w.n), seed),
-            windows) for row in rows]
-    schema = "window_start timestamp, window_end timestamp, token string, topic int"
-    topic_of = spark.createDataFrame(listed, schema)
-    counts = docs.select(*WINDOW_KEY, F.explode("tokens").alias("token")).groupBy(
-        *WINDOW_KEY, "token").agg(F.count(F.lit(1)).alias("count"))
-    out = counts.join(topic_of, WINDOW_KEY + ["token"]).select(
-        *WINDOW_KEY, "token", "count", "topic")
+    fitted = window_topics(docs, vocab, L.TOPICS, L.MAX_ITER, seed)
+    heaviest = Window.partitionBy(*WINDOW_KEY, "topic").orderBy(F.desc("weight"), "term_id")
+    listed = fitted.withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= L.TERMS_PER_TOPIC)
+    topic_of = listed.groupBy(*WINDOW_KEY, "term_id").agg(F.min("topic").alias("topic"))
+    out = vocab.join(topic_of, [*WINDOW_KEY, "term_id"]).select(
+        *WINDOW_KEY, F.col("term").alias("token"), F.col("tf").alias("count"), "topic")
     path = results_path or run_folder(spark, "topic_model_per_window")
     write_batch(out, path, 0)
     return read_results(spark, path, WINDOW_TOPIC_RESULT_SCHEMA).drop("batch_id")
 
 
+POST_TOPIC_SCHEMA = "batch_id bigint, partition int, offset bigint, topic int, polarity double"
+
+
+def topic_sentiment(spark: SparkSession, tables_dir: str, posts_path: str | None = None) -> DataFrame:
+    """Number of posts of each topic and their mean polarity.
+
+    Every post gets the topic of the fitted three-topic model that has the greatest share in
+    it, or 0 without a vocabulary term; these are written to a table of their own.
+    """
+    scored = S.score_posts_with_lexicon(_posts(spark, tables_dir), read_table(spark, tables_dir, "lexicon"), KEY)
+    columns = [*KEY, "polarity"]
+    docs = checkpoint(R.distinct_records(K.token_documents_with(scored, read_table(spark, tables_dir, "stop_words"), columns, KEY)))
+    terms = L.collect_vocabulary(L.vocabulary(docs))
+    found = L.document_topics(docs, terms, L.fit_lda(docs, terms, KEY)) if terms else docs.withColumn("topic", F.lit(0))
+    path = posts_path or run_folder(spark, "post_topics")
+    write_batch(found.select(*KEY, "topic", "polarity"), path, 0)
+    return read_results(spark, path, POST_TOPIC_SCHEMA).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("avg_polarity"))
+
 
 # DuckDB SQL stating what the token steps before stemming return.
 def _token_sql(expr: str, name: str) -> str:

@@ -6,10 +6,14 @@ import random
 from collections import Counter
 
 import model
+import numpy as np
 from pyspark.sql import functions as F
 
 from chatterlens.operators import topics as L
+from chatterlens.operators.window_topics import digamma, window_topics
+from chatterlens.plans import posts
 from chatterlens.plans import topics as K
+from chatterlens.sources.stores import read_results
 
 
 def test_lda_invariants_and_rerun(spark, small_tables):
@@ -78,3 +82,44 @@ def test_per_window_models(spark, small_tables, scratch):
     assert rows and max(per_window.values()) <= 30
     for r in rows:
         assert r["count"] == counts[(r.window_start, r.token)] and r.topic in (1, 2, 3)
+
+
+def test_planted_topics_of_several_windows(spark):
+    rng = random.Random(3)
+    rows = []
+    for w, names in enumerate((("coat", "shoe", "bag"), ("hat", "sock", "belt"))):
+        for d in range(240):
+            words = [f"{names[d % 3]}{i}" for i in range(8)]
+            rows.append((w, f"d{d}", [rng.choice(words) for _ in range(12)]))
+    docs = spark.createDataFrame(rows, "w int, text string, tokens array<string>").selectExpr(
+        "timestamp_seconds(w * 20) window_start", "timestamp_seconds(w * 20 + 60) window_end", "text", "cast(null as string) created_at", "tokens")
+    fitted = window_topics(docs, L.window_vocabulary(docs), iterations=25)
+    tops: dict = {}
+    for r in fitted.where("weight > 0.05").collect():
+        tops.setdefault((r.window_start, r.topic), set()).add(r.term.rstrip("0123456789"))
+    assert sorted(map(sorted, tops.values())) == [["bag"], ["belt"], ["coat"], ["hat"], ["shoe"], ["sock"]]
+    totals = fitted.groupBy("window_start", "topic").agg(F.sum("weight").alias("t")).collect()
+    assert len(totals) == 6 and all(abs(r.t - 1) < 1e-9 for r in totals)
+
+
+def test_digamma():
+    # Known values: minus Euler's constant at 1, and the recurrence.
+    assert abs(digamma(np.array([1.0]))[0] + 0.5772156649015329) < 1e-9
+    x = np.array([0.01, 0.3, 2.5, 40.0])
+    assert np.allclose(digamma(x + 1) - digamma(x), 1 / x)
+
+
+def test_sentiment_by_topic(spark, small_tables, scratch):
+    found = {r.topic: (r.posts, r.avg_polarity) for r in K.topic_sentiment(spark, small_tables, scratch).collect()}
+    vocabulary = {r.term for r in K.vocabulary(spark, small_tables).collect()}
+    polarity = {(r.partition, r.offset): r.polarity for r in posts.score_sentiment(spark, small_tables).collect()}
+    terms = {(r.partition, r.offset): frozenset(Counter(t for t in r.tokens if t in vocabulary).items())
+             for r in K.prepare_tokens(spark, small_tables).collect()}
+    without = [polarity[k] for k, t in terms.items() if not t]
+    assert found[0][0] == len(without) and abs(found[0][1] - sum(without) / len(without)) < 1e-9
+    assert set(found) <= {0, 1, 2, 3} and sum(n for n, _ in found.values()) == len(polarity)
+    assert abs(sum(n * p for n, p in found.values()) - sum(polarity.values())) < 1e-6 * len(polarity)
+    topics = {}
+    for r in read_results(spark, scratch, K.POST_TOPIC_SCHEMA).collect():
+        topics.setdefault(terms[r.partition, r.offset], set()).add(r.topic)
+    assert all(len(t) == 1 for t in topics.values()) and len(topics) > 3
