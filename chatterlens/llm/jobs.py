@@ -77,7 +77,9 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """
     good = _table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
-    ratio = quality_rules.ngram_log_ratio(documents.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left"), F.col("trusted"), F.col("lang"))
+    # Merged at every size, so that the plan for many labels is the one for few.
+    marked = documents.join(good.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
+    ratio = quality_rules.ngram_log_ratio(marked, F.col("trusted"), F.col("lang"))
     return documents.select("doc_id", quality_rules.rules(F.col("text"), ratio).alias("r")).select("doc_id", "r.*")
 
 

@@ -35,20 +35,24 @@ class ChunkTable:
     """A value for each distinct chunk of the texts seen, worked out once and kept.
 
     ``solve`` gives the values of a list of distinct pre-tokens (as bytes), ``join`` makes
-    one value of those of a chunk.  The table starts anew beyond ``limit`` chunks, so its
-    size does not depend on the amount of text.
+    one value of those of a chunk.  The table has two generations of half of ``limit`` chunks
+    each.  When the newer one is full, the older one goes, with all chunks that were not used
+    since the last change; so frequent ones stay and the size does not depend on the amount
+    of text.
     """
 
     def __init__(self, solve: Callable[[list[bytes]], Iterable[Any]], join: Callable, limit: int = 300_000):
         self.solve, self.join, self.limit = solve, join, limit
         self.split = regex.compile(SPLIT).findall
         self.known: dict[str, Any] = {}
+        self.older: dict[str, Any] = {}
 
     def _learn(self, chunks: set[str]) -> None:
         new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list(chunks)
+        if len(self.known) + len(new) > self.limit // 2:
+            self.known, self.older, new = {}, self.known, list(chunks)
+        self.known.update((c, self.older[c]) for c in new if c in self.older)
+        new = [c for c in new if c not in self.known]
         parts = [self.split(c) for c in new]
         words = list({p for ps in parts for p in ps})
         value = dict(zip(words, self.solve([w.encode("utf-8", "replace") for w in words]), strict=True))
