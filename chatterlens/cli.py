@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from chatterlens.operators.lookups import lexicon_entries, stop_word_list
+from chatterlens.operators.lookups import scoring_lexicon
 from chatterlens.operators.publish import write_to_topic
 from chatterlens.plans.posts import publish_feed
 from chatterlens.sources.stores import ResultStore
@@ -111,13 +111,13 @@ def _analyse(spark: SparkSession, args) -> None:
     records = _records(spark, args, args.topic)
     queries = []
     if args.command in ("sentiment", "both"):
-        lexicon = lexicon_entries(read_table(spark, args.tables, "lexicon"))
+        lexicon = scoring_lexicon(read_table(spark, args.tables, "lexicon"))
         queries.append(A.start_sentiment(
             records, lexicon, store or f"{args.results}/sentiment", f"{checkpoint}/sentiment",
             A.BACKFILL if args.once else A.SENTIMENT_TRIGGER,
             A.SentimentSettings(args.sentiment_window, args.sentiment_slide, args.sentiment_watermark)))
     if args.command in ("topics", "both"):
-        stop = stop_word_list(read_table(spark, args.tables, "stop_words"))
+        stop = read_table(spark, args.tables, "stop_words")
         queries.append(A.start_topics(
             spark, records, stop, store or f"{args.results}/topics", f"{checkpoint}/topics",
             A.BACKFILL if args.once else A.TOPIC_TRIGGER,

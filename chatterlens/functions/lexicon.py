@@ -81,7 +81,12 @@ def _let(value: Column, body) -> Column:
 def sentiment_scores(text: Column, lexicon: HashedTable) -> Column:
     """``struct<polarity double, subjectivity double>`` of a text column."""
     looked_up = F.transform(letter_tokens(text), lexicon.lookup)
-    return F.when(text.isNotNull(), _let(looked_up, _scores_of_entries))
+    return F.when(text.isNotNull(), scores_of_entries(looked_up))
+
+
+def scores_of_entries(entries: Column) -> Column:
+    """``struct<polarity double, subjectivity double>`` from the lexicon entries of a text's tokens, null where there is none."""
+    return _let(entries, _scores_of_entries)
 
 
 def _scores_of_entries(entries: Column) -> Column:

@@ -1,10 +1,10 @@
-"""Small lookup tables: the sentiment lexicon, stop words and tracked terms.
+"""Small lookup tables: the sentiment lexicon and stop words.
 
 These dimension tables are embedded in query plans as literals (a hashed
-table, a set of patterns), which keeps the per-post work stateless and free of
+table), which keeps the per-post work stateless and free of
 joins.  Each loader checks the table's size first and raises
 ``LookupTooLarge`` beyond a bound, so a plan never silently ships an unbounded
-literal to every task; the batch jobs then score and filter by joins instead.
+literal to every task; jobs then score and filter by joins instead.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from chatterlens.functions.lexicon import LexiconEntry
 
 MAX_LEXICON_TERMS = 20_000
 MAX_STOP_WORDS = 20_000
-MAX_TRACKED_TERMS = 50_000
-TERM_CHUNK = 200
 
 
 class LookupTooLarge(ValueError):
@@ -47,13 +45,9 @@ def stop_word_list(stop_words: DataFrame, limit: int | None = None) -> list[str]
     return sorted(r.word for r in _bounded_collect(df, limit, "stop word list"))
 
 
-def tracked_term_list(tracked_terms: DataFrame, limit: int | None = None) -> list[str]:
-    """Distinct tracked terms as written."""
-    limit = MAX_TRACKED_TERMS if limit is None else limit
-    df = tracked_terms.select("term").filter(F.col("term").isNotNull()).distinct()
-    return sorted(r.term for r in _bounded_collect(df, limit, "tracked term list"))
-
-
-def chunks(items: list[str], size: int = TERM_CHUNK) -> list[list[str]]:
-    """Split a term list so no single expression carries more than ``size`` patterns."""
-    return [items[i:i + size] for i in range(0, len(items), size)] or [[]]
+def scoring_lexicon(lexicon: DataFrame) -> list[LexiconEntry] | DataFrame:
+    """The lexicon as entries to embed in a stream's plan, or the table itself, to join, if it is too large."""
+    try:
+        return lexicon_entries(lexicon)
+    except LookupTooLarge:
+        return lexicon

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.terms import matched_terms
-from chatterlens.operators.lookups import chunks
 from chatterlens.operators.windows import global_row_number
 
 PRODUCER_KEY = "key"
@@ -30,17 +28,6 @@ def outgoing_records(posts: DataFrame, key: str | None = PRODUCER_KEY,
     )
 
 
-def mentions_any(text, terms: list[str]):
-    """True when the text mentions at least one of the terms."""
-    conds = [F.size(matched_terms(text, chunk)) > 0 for chunk in chunks(terms) if chunk]
-    if not conds:
-        return F.lit(False)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
 def feed(kept: DataFrame, key: str | None = PRODUCER_KEY) -> DataFrame:
     """Kept posts as outgoing records, numbered 1.. in (timestamp, partition, offset) order."""
     numbered = global_row_number(

@@ -11,8 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterlens.functions.lexicon import LexiconEntry, lexicon_table, sentiment_scores
-from chatterlens.functions.text import clean_text
+from chatterlens.functions.lexicon import (
+    DEFAULT_NEGATOR_FACTOR,
+    INTENSIFIER,
+    NEGATOR,
+    WORD,
+    LexiconEntry,
+    lexicon_table,
+    scores_of_entries,
+    sentiment_scores,
+)
+from chatterlens.functions.text import clean_text, letter_tokens
 
 SENTIMENT_WINDOW = "5 seconds"
 TREND_WINDOW = "1 minute"
@@ -141,6 +150,27 @@ def top_mentioned(mentions: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("est_mentions"), F.asc("hashtag")).limit(k)
 
 
+def _entries_table(lexicon: DataFrame) -> DataFrame:
+    """``_t``, a lower-cased term, and ``_e``, its entry as the scoring expressions take it."""
+    code = F.when(F.col("kind") == "word", WORD).when(F.col("kind") == "intensifier", INTENSIFIER).when(F.col("kind") == "negator", NEGATOR)
+    factor = F.coalesce(F.col("factor"), F.when(code == NEGATOR, DEFAULT_NEGATOR_FACTOR).otherwise(1.0))
+    return lexicon.filter(code.isNotNull()).select(
+        F.lower("term").alias("_t"), F.struct(code.alias("kind"), "polarity", "subjectivity", factor.alias("factor")).alias("_e"))
+
+
+def score_posts_of_stream(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``timestamp``, ``hashtags`` and ``polarity`` of a stream's posts, for a lexicon too large to embed.
+
+    Tokens meet the lexicon in a join and are gathered again by record, which also drops copies
+    of it.  A post waits in the state until the watermark of ``posts`` has passed its time.
+    """
+    record = ["timestamp", "partition", "offset", "hashtags"]
+    tokens = posts.select(*record, F.posexplode_outer(letter_tokens(clean_text("text"))).alias("_i", "_t"))
+    found = tokens.join(_entries_table(lexicon), "_t", "left")
+    gathered = found.groupBy(*record).agg(F.array_sort(F.collect_set(F.struct("_i", "_e"))).alias("_entries"))
+    return gathered.select("timestamp", "hashtags", scores_of_entries(F.col("_entries._e"))["polarity"].alias("polarity"))
+
+
 def score_text_by_join(df: DataFrame, lexicon: DataFrame, key: list[str], text_col: str = "text",
                        prefix: str = "") -> DataFrame:
     """The same scores as ``score_text`` for a lexicon too large to embed in a plan.
@@ -150,15 +180,9 @@ def score_text_by_join(df: DataFrame, lexicon: DataFrame, key: list[str], text_c
     tokens (one short post per group); hits are averaged per record and
     joined back, so records without hits score 0.0.
     """
-    from chatterlens.functions.lexicon import DEFAULT_NEGATOR_FACTOR, INTENSIFIER, NEGATOR, WORD
-    from chatterlens.functions.text import letter_tokens
-
-    codes = (F.when(F.col("kind") == "word", WORD).when(F.col("kind") == "intensifier", INTENSIFIER)
-             .when(F.col("kind") == "negator", NEGATOR))
-    lex = lexicon.filter(codes.isNotNull()).select(
-        F.lower("term").alias("_t"), codes.alias("_k"), F.col("polarity").alias("_p"),
-        F.col("subjectivity").alias("_s"),
-        F.coalesce(F.col("factor"), F.when(codes == NEGATOR, DEFAULT_NEGATOR_FACTOR).otherwise(1.0)).alias("_f"))
+    lex = _entries_table(lexicon).select(
+        "_t", F.col("_e.kind").alias("_k"), F.col("_e.polarity").alias("_p"),
+        F.col("_e.subjectivity").alias("_s"), F.col("_e.factor").alias("_f"))
     # Copies of a record share its key and text; each text is tokenized once.
     texts = df.filter(F.col(text_col).isNotNull()).select(*key, text_col).distinct()
     toks = texts.select(*key, F.posexplode(letter_tokens(F.col(text_col))).alias("_i", "_t"))

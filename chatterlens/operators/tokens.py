@@ -8,6 +8,9 @@ token list ends up empty.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,16 +76,17 @@ def remove_words_by_join(docs: DataFrame, words: DataFrame, key: list[str],
     exploded = docs.select(*key, F.posexplode_outer(tokens).alias("_pos", "_tok")).distinct()
     lowered = words.select(F.lower("word").alias("_w")).distinct()
     kept = exploded.join(lowered, F.lower(exploded["_tok"]) == lowered["_w"], "left_anti")
-    gathered = kept.groupBy(*key).agg(F.array_sort(F.collect_list(
+    gathered = kept.groupBy(*[F.col(k).alias(f"_of_{k}") for k in key]).agg(F.array_sort(F.collect_list(
         F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok")))).alias("_gathered"))
-    return docs.drop(tokens).join(gathered, key, "left").withColumn(
+    same = reduce(and_, [docs[k].eqNullSafe(gathered[f"_of_{k}"]) for k in key])
+    return docs.join(gathered, same, "left").drop(*gathered.columns[:-1], tokens).withColumn(
         out, F.coalesce(F.transform("_gathered", lambda x: x.getField("_tok")),
                         F.array().cast("array<string>"))).drop("_gathered")
 
 
-def token_documents_with(posts: DataFrame, stop_words: DataFrame, keep: list[str],
-                         key: list[str]) -> DataFrame:
-    """``token_documents`` for a stop-word table of any size.
+def kept_documents(posts: DataFrame, stop_words: DataFrame, keep: list[str], key: list[str],
+                   out: str = "tokens") -> DataFrame:
+    """``keep`` columns plus ``out``, the tokens before stemming, for a stop-word table of any size.
 
     The list is embedded in the plan when it fits the bound; otherwise stop
     words are removed by an anti-join on the exploded tokens.
@@ -94,6 +98,12 @@ def token_documents_with(posts: DataFrame, stop_words: DataFrame, keep: list[str
     except LookupTooLarge:
         base = posts.filter(F.col("text").isNotNull()).select(
             *keep, normalize_tokens(tokenize(shrink_whitespace(clean_text(F.col("text"))))).alias("_all"))
-        kept = remove_words_by_join(base, stop_words, key, "_all", "_kept")
-        return with_stems(kept, F.col("_kept")).drop("_kept")
-    return token_documents(posts, words, keep)
+        return remove_words_by_join(base, stop_words, key, "_all", out)
+    return posts.filter(F.col("text").isNotNull()).select(*keep, kept_tokens(F.col("text"), words).alias(out))
+
+
+def token_documents_with(posts: DataFrame, stop_words: DataFrame, keep: list[str],
+                         key: list[str]) -> DataFrame:
+    """``token_documents`` for a stop-word table of any size."""
+    kept = kept_documents(posts, stop_words, keep, key, "_kept")
+    return with_stems(kept, F.col("_kept")).drop("_kept")

@@ -14,7 +14,6 @@ from chatterlens.operators import windows as W
 from chatterlens.operators import records as R
 from chatterlens.operators import publish as P
 from chatterlens.operators import sentiment as S
-from chatterlens.operators.lookups import tracked_term_list
 from chatterlens.session import checkpoint, run_folder
 from chatterlens.sources.partitions import PartitionedTable, all_rows
 from chatterlens.sources.tables import read_messages, read_table
@@ -35,10 +34,6 @@ def _lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lexicon")
 
 
-def _terms(spark: SparkSession, tables_dir: str) -> list[str]:
-    return tracked_term_list(read_table(spark, tables_dir, "tracked_terms"))
-
-
 def _text_step(spark: SparkSession, tables_dir: str, fn, out: str = "text_out") -> DataFrame:
     return R.distinct_records(
         _posts_with_text(spark, tables_dir).select(*KEY, fn(F.col("text")).alias(out)))
@@ -202,17 +197,18 @@ def sentiment_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.keyword_counts(matches, {"avg_polarity": F.avg("polarity")})
 
 
-def _post_records(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+def _post_records(spark: SparkSession, tables_dir: str, terms: DataFrame | None = None) -> DataFrame:
     """Post records with their raw value bytes, one row per record.
 
     With ``terms``, only records whose text mentions one of them; the match
     runs per delivered row, before copies are dropped.
     """
+    columns = [*KEY, "timestamp", "value"]
     rows = R.parsed_records(read_messages(spark, tables_dir), carry=("value",)).filter(
         F.col("kind") == "post")
     if terms is not None:
-        rows = rows.filter(F.col("text").isNotNull() & P.mentions_any(F.col("text"), terms))
-    return R.distinct_records(rows.select(*KEY, "timestamp", "value"))
+        rows = W.matching_texts(R.with_text(rows), terms, columns)
+    return R.distinct_records(rows.select(*columns))
 
 
 def publish_messages(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
@@ -224,7 +220,7 @@ def publish_messages(spark: SparkSession, tables_dir: str, topic: str | None = N
 
 def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts mentioning a tracked term, as outgoing records with the running delivery count."""
-    return P.feed(_post_records(spark, tables_dir, _terms(spark, tables_dir)))
+    return P.feed(_post_records(spark, tables_dir, read_table(spark, tables_dir, "tracked_terms")))
 
 
 # --- sentiment ---------------------------------------------------------------

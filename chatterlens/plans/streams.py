@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.operators.lookups import lexicon_entries, stop_word_list
+from chatterlens.operators.lookups import scoring_lexicon
 from chatterlens.plans.topics import documents, stand_in
 from chatterlens.operators import topics as L
 from chatterlens.session import run_folder
@@ -46,7 +46,7 @@ def ingest_messages(spark: SparkSession, tables_dir: str, folder: str | None = N
 
 def _run_sentiment(spark: SparkSession, tables_dir: str, base: str,
                    trigger: A.Trigger = A.BACKFILL):
-    lexicon = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+    lexicon = scoring_lexicon(read_table(spark, tables_dir, "lexicon"))
     q = A.start_sentiment(_records(spark, tables_dir), lexicon,
                           f"{base}/results", f"{base}/checkpoint", trigger)
     return q
@@ -101,13 +101,13 @@ def stream_settings(spark: SparkSession, tables_dir: str, folder: str | None = N
                     settings: A.SentimentSettings = A.SentimentSettings("30 seconds", "10 seconds", "20 seconds")) -> DataFrame:
     """The sentiment stream with other windows and another watermark."""
     base = folder or run_folder(spark, "stream_settings")
-    lexicon = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+    lexicon = scoring_lexicon(read_table(spark, tables_dir, "lexicon"))
     A.run_until_done(A.start_sentiment(_records(spark, tables_dir), lexicon, f"{base}/results", f"{base}/checkpoint", A.BACKFILL, settings))
     return A.read_sentiment_results(spark, f"{base}/results").drop("batch_id")
 
 
 def _run_topics(spark: SparkSession, tables_dir: str, results, checkpoint: str, report: A.TopicReport | None = None):
-    stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
+    stop = read_table(spark, tables_dir, "stop_words")
     return A.start_topics(spark, _records(spark, tables_dir), stop, results, checkpoint, A.BACKFILL, report=report)
 
 
@@ -129,7 +129,7 @@ def external_results(spark: SparkSession, tables_dir: str, store: ResultStore |
     """Both analyses stored in a store given by its format and options; returns the stored sentiment."""
     base = folder or run_folder(spark, "external_results")
     store = store or ResultStore("orc", {"path": f"{base}/{{collection}}"})
-    lexicon = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+    lexicon = scoring_lexicon(read_table(spark, tables_dir, "lexicon"))
     A.run_until_done(A.start_sentiment(_records(spark, tables_dir), lexicon, store, f"{base}/checkpoints/sentiment", A.BACKFILL),
                      _run_topics(spark, tables_dir, store, f"{base}/checkpoints/topics"))
     return store.read(spark, SENTIMENT_COLLECTION).select("window_start", "window_end", "hashtag", "avg_polarity")
@@ -150,10 +150,10 @@ def stream_both(spark: SparkSession, tables_dir: str, folder: str | None = None)
     """
     base = folder or run_folder(spark, "stream_both")
     records = _records(spark, tables_dir)
-    lexicon = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+    lexicon = scoring_lexicon(read_table(spark, tables_dir, "lexicon"))
     sq = A.start_sentiment(records, lexicon, f"{base}/sentiment/results",
                            f"{base}/sentiment/checkpoint", A.BACKFILL)
-    stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
+    stop = read_table(spark, tables_dir, "stop_words")
     tq = A.start_topics(spark, records, stop, f"{base}/topics/results", f"{base}/topics/checkpoint", A.BACKFILL)
     A.run_until_done(sq, tq)
     s = A.read_sentiment_results(spark, f"{base}/sentiment/results").groupBy("batch_id").count()
@@ -187,7 +187,7 @@ def late_data_report(spark: SparkSession, source: str, base_path: str | None, le
     1-minute one; records arriving behind a watermark are dropped from state
     and counted in the query progress, which this report lists batch by batch.
     """
-    lexicon = lexicon_entries(read_table(spark, lexicon_dir, "lexicon"))
+    lexicon = scoring_lexicon(read_table(spark, lexicon_dir, "lexicon"))
     records = A.record_stream(spark, source, max_files_per_trigger, base_path)
     sq = A.start_sentiment(records, lexicon, f"{folder}/sentiment/results",
                            f"{folder}/sentiment/checkpoint", A.BACKFILL)

@@ -15,7 +15,6 @@ from chatterlens.operators import topics as L
 from chatterlens.operators import records as R
 from chatterlens.operators import sentiment as S
 from chatterlens.operators import tokens as K
-from chatterlens.operators.lookups import stop_word_list
 from chatterlens.operators.window_topics import window_topics
 from chatterlens.session import checkpoint, run_folder
 from chatterlens.sources.stores import (
@@ -30,8 +29,8 @@ KEY = ["partition", "offset"]
 WINDOW_KEY = ["window_start", "window_end"]
 
 
-def _stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    return stop_word_list(read_table(spark, tables_dir, "stop_words"))
+def _stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stop_words")
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """partition, offset (plus ``keep``) and tokens of every post with text, once per record."""
     cols = KEY + (keep or [])
-    stop = read_table(spark, tables_dir, "stop_words")
-    return R.distinct_records(K.token_documents_with(_posts(spark, tables_dir), stop, cols, cols))
+    return R.distinct_records(K.token_documents_with(_posts(spark, tables_dir), _stop_words(spark, tables_dir), cols, cols))
 
 
 def window_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +55,8 @@ def window_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     it is read, and the window de-duplication groups on the text and carries
     its tokens along.
     """
-    tokenized = K.token_documents(_posts(spark, tables_dir), _stop_words(spark, tables_dir),
-                                  KEY + ["timestamp", "text", "created_at"])
+    tokenized = K.token_documents_with(_posts(spark, tables_dir), _stop_words(spark, tables_dir),
+                                       KEY + ["timestamp", "text", "created_at"], KEY)
     once = R.distinct_records(tokenized)
     agg = once.groupBy(F.window("timestamp", L.WINDOW_LENGTH, L.WINDOW_SLIDE).alias("w"),
                        "text", "created_at").agg(F.first("tokens").alias("tokens"))
@@ -83,19 +81,12 @@ def normalize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         *KEY, T.normalize_tokens(T.tokenize("text_cleaned")).alias("tokens")))
 
 
-def _kept_tokens(spark: SparkSession, tables_dir: str):
-    words = _stop_words(spark, tables_dir)
-    return T.remove_words(T.normalize_tokens(T.tokenize("text_cleaned")), words)
-
-
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.distinct_records(_cleaned(spark, tables_dir).select(
-        *KEY, _kept_tokens(spark, tables_dir).alias("tokens")))
+    return R.distinct_records(K.kept_documents(_posts(spark, tables_dir), _stop_words(spark, tables_dir), KEY, KEY))
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = _cleaned(spark, tables_dir).select(*KEY, _kept_tokens(spark, tables_dir).alias("_kept"))
-    return R.distinct_records(K.with_stems(kept, F.col("_kept")).select(*KEY, "tokens"))
+    return documents(spark, tables_dir)
 
 
 def finish_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +257,7 @@ def topic_sentiment(spark: SparkSession, tables_dir: str, posts_path: str | None
     """
     scored = S.score_posts_with_lexicon(_posts(spark, tables_dir), read_table(spark, tables_dir, "lexicon"), KEY)
     columns = [*KEY, "polarity"]
-    docs = checkpoint(R.distinct_records(K.token_documents_with(scored, read_table(spark, tables_dir, "stop_words"), columns, KEY)))
+    docs = checkpoint(R.distinct_records(K.token_documents_with(scored, _stop_words(spark, tables_dir), columns, KEY)))
     terms = L.collect_vocabulary(L.vocabulary(docs))
     found = L.document_topics(docs, terms, L.fit_lda(docs, terms, KEY)) if terms else docs.withColumn("topic", F.lit(0))
     path = posts_path or run_folder(spark, "post_topics")

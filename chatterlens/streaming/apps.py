@@ -152,13 +152,20 @@ def read_ingested_posts(spark: SparkSession, posts_path: str) -> DataFrame:
 
 # --- sentiment ---------------------------------------------------------------
 
-def sentiment_stream(records: DataFrame, lexicon: list[LexiconEntry],
+def sentiment_stream(records: DataFrame, lexicon: list[LexiconEntry] | DataFrame,
                      settings: SentimentSettings = SentimentSettings()) -> DataFrame:
-    """Closed hashtag windows of a record stream (append mode)."""
+    """Closed hashtag windows of a record stream (append mode).
+
+    ``lexicon`` holds the entries to embed in the plan, or is a table to join with.
+    """
     complete = R.drop_incomplete(parsed_stream(records).select(
         "partition", "offset", "timestamp", "created_at", "text", "hashtags"))
-    deduped = complete.withWatermark("timestamp", settings.watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return S.window_hashtag_sentiment(S.hashtag_mentions(S.score_posts(deduped, lexicon)), settings.window, settings.slide)
+    timed = complete.withWatermark("timestamp", settings.watermark)
+    if isinstance(lexicon, DataFrame):
+        scored = S.score_posts_of_stream(timed, lexicon)
+    else:
+        scored = S.score_posts(timed.dropDuplicatesWithinWatermark(RECORD_KEY), lexicon)
+    return S.window_hashtag_sentiment(S.hashtag_mentions(scored), settings.window, settings.slide)
 
 
 def batch_writer(results: str | ResultStore, collection: str, key: list[str]) -> Callable[[DataFrame, int], None]:
@@ -168,7 +175,7 @@ def batch_writer(results: str | ResultStore, collection: str, key: list[str]) ->
     return lambda batch, batch_id: write_batch(batch, results, batch_id)
 
 
-def start_sentiment(records: DataFrame, lexicon: list[LexiconEntry], results: str | ResultStore,
+def start_sentiment(records: DataFrame, lexicon: list[LexiconEntry] | DataFrame, results: str | ResultStore,
                     checkpoint: str, trigger: Trigger = SENTIMENT_TRIGGER,
                     settings: SentimentSettings = SentimentSettings()) -> StreamingQuery:
     """Run the sentiment analysis into a results folder or the store's collection ``sentiment_analysis``."""
@@ -213,14 +220,14 @@ def stand_in_topics(settings: TopicSettings = TopicSettings()) -> TopicReport:
     return report
 
 
-def topic_batch(spark: SparkSession, stop_words: list[str], results: str | ResultStore,
+def topic_batch(spark: SparkSession, stop_words: DataFrame, results: str | ResultStore,
                 report: TopicReport) -> Callable[[DataFrame, int], None]:
     """Report the topics of a micro-batch of closed windows and store their term counts."""
     keys = ["window_start", "window_end", "text", "created_at"]
     store = batch_writer(results, TOPIC_COLLECTION, ["token"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        docs = K.token_documents(batch, stop_words, keys).persist()
+        docs = K.token_documents_with(batch, stop_words, keys, keys).persist()
         try:
             latest = docs.agg(F.max("window_end").alias("m")).first()["m"]
             if latest is None:
@@ -233,7 +240,7 @@ def topic_batch(spark: SparkSession, stop_words: list[str], results: str | Resul
     return write
 
 
-def start_topics(spark: SparkSession, records: DataFrame, stop_words: list[str], results: str | ResultStore,
+def start_topics(spark: SparkSession, records: DataFrame, stop_words: DataFrame, results: str | ResultStore,
                  checkpoint: str, trigger: Trigger = TOPIC_TRIGGER, settings: TopicSettings = TopicSettings(),
                  report: TopicReport | None = None) -> StreamingQuery:
     """Run the topic analysis into a results folder or the store's collection ``topic_modelling``."""
