@@ -3,15 +3,16 @@
 Every element gets its characters per tag, adjusted for the share that stands in links.
 The subtree whose children's densities have the largest sum holds the article.  The lowest
 density on the way from it up to the body is the threshold at which its surroundings belong
-to it as well.  Menus, adverts, forms and the like are told by their tags, roles and class
-names and count for nothing.
+to it as well; sections among them must also come near it in their own sum, which a notice
+doesn't.  Menus, adverts, forms and the like that say so by their tags, roles and class names
+count for nothing, unless they hold the article.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pandas as pd
@@ -24,7 +25,7 @@ TAG = re.compile(
     r"""|<(?P<loose>[a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)""",
     re.S,
 )
-CUES = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,46 +42,73 @@ ASIDE_WORDS = frozenset(
     " nav navigation navbar menu breadcrumb breadcrumbs pagination pager sidebar aside widget footer masthead toolbar skip"
     " comment comments commentlist disqus replies respond share sharing social related recommended newsletter subscribe subscription signup login search".split()
 )
+#: Of these, the names of what readers wrote, which may be longer than the article.
+READER_WORDS = frozenset("comment comments commentlist disqus replies respond".split())
 #: Words that turn a class name into a statement on the layout (``has-sidebar``).
 LAYOUT = frozenset("has with no without".split())
 #: What names the fields of a form.
 FIELD_NAMES = frozenset(("label", "legend"))
 
 
-def is_aside(tag: str, attributes: str) -> bool:
-    """Whether an element surrounds the article by its tag, role or name, or is hidden."""
+#: Share of the text around it that an element must hold to be kept despite its tag or name.
+FORM_SHARE, NAMED_SHARE, READERS_SHARE = 0.5, 0.75, 0.999
+#: Elements that stand for single blocks of text, and those that say they are the article.
+BLOCKS = HEADINGS | frozenset("p ul ol dl blockquote pre table figure".split())
+ARTICLES = frozenset(("article", "main"))
+
+
+def attributes_of(tag: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-case name; the first of each name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def is_aside(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element surrounds the article by its tag or role, or is hidden."""
     if tag in ASIDE_TAGS:
         return True
-    if not attributes or tag in ("html", "body", "main", "article"):
+    if not attributes or tag in ("html", "body") or tag in ARTICLES:
         return False
-    for name, value in CUES.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "role" and value.lower() in ASIDE_ROLES or name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-            return True
-        if name in ("class", "id"):
-            for one in value.split():
-                words = {w.lower() for w in NAMES.findall(one)}
-                if words & ASIDE_WORDS and not words & LAYOUT:
-                    return True
-    return False
+    return (
+        attributes.get("role", "").lower() in ASIDE_ROLES
+        or "hidden" in attributes
+        or attributes.get("aria-hidden", "").lower() == "true"
+        or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attributes.get("style", ""), re.I))
+    )
+
+
+def share_to_stay(tag: str, attributes: dict[str, str]) -> float:
+    """The share of the text around it that an element needs to be kept; 0 if nothing speaks against it."""
+    if tag == "form":
+        return FORM_SHARE
+    if tag in ("html", "body") or tag in ARTICLES:
+        return 0.0
+    for one in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        words = {w.lower() for w in NAMES.findall(one)}
+        if words & ASIDE_WORDS and not words & LAYOUT:
+            return READERS_SHARE if words & READER_WORDS else NAMED_SHARE
+    return 0.0
 
 
 class Page:
     """The elements of a page in document order, with the text that stands in each of them."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.dropped = ["html"], [-1], [False]
+        self.tags, self.parents, self.dropped, self.shares = ["html"], [-1], [False], [0.0]
         self.pieces: list[tuple[int, str]] = []
-        stack = [0]
+        self.stack = [0]
+        #: Depths at which each tag is open, and those of elements that aren't inline.
+        self.open: dict[str, list[int]] = {}
+        self.blocks = [0]
         at = 0
         while found := TAG.search(html, at):
             if found.start() > at:
-                self._text(stack[-1], html[at : found.start()])
+                self._text(html[at : found.start()])
             at = found.end()
             if end := found["end"]:
-                self._close(stack, end.lower())
+                self._close(end.lower())
             elif start := found["start"] or found["loose"]:
                 tag = start.lower()
                 if found["loose"] and not found[0].endswith(">"):
@@ -88,66 +116,89 @@ class Page:
                 if tag in RAW:
                     at = RAW[tag].search(html, at).end()
                 else:
-                    self._open(stack, tag, found["attributes"] or "")
+                    self._open(tag, found["attributes"] or "")
         else:
-            self._text(stack[-1], html[at:])
-        if "form" in self.tags:
-            self._drop_forms()
+            self._text(html[at:])
+        if any(self.shares):
+            self._drop_small()
+
+    def _text(self, text: str) -> None:
+        if not self.dropped[self.stack[-1]]:
+            self.pieces.append((self.stack[-1], unescape(text) if "&" in text else text))
+
+    def _depth(self, tags: Iterable[str]) -> int:
+        """Depth of the innermost open element with one of the tags, or 0."""
+        return max((self.open[tag][-1] for tag in tags if self.open.get(tag)), default=0)
 
-    def _text(self, node: int, text: str) -> None:
-        if not self.dropped[node]:
-            self.pieces.append((node, unescape(text) if "&" in text else text))
+    def _leave(self, depth: int) -> None:
+        """Closes the element at ``depth`` and all within it."""
+        while len(self.stack) > depth:
+            tag = self.tags[self.stack.pop()]
+            self.open[tag].pop()
+            if tag not in INLINE:
+                self.blocks.pop()
 
-    def _open(self, stack: list[int], tag: str, attributes: str) -> None:
-        tags = self.tags
+    def _open(self, tag: str, written: str) -> None:
         if tag not in INLINE:
-            self.pieces.append((stack[-1], "\n"))
+            self.pieces.append((self.stack[-1], "\n"))
             if tag != "br":
                 ended, bounds = ENDS.get(tag, ({"p", *HEADINGS} if tag in HEADINGS else {"p"}, {"table", "td", "th", "li", "div", "article", "section", "body"}))
-                for depth in range(len(stack) - 1, 0, -1):
-                    if tags[stack[depth]] in ended:
-                        del stack[depth:]
-                        break
-                    if tags[stack[depth]] in bounds:
-                        break
-        if tag in VOID or tag in ("html", "body") and tag in (tags[i] for i in stack[1:]):
+                depth = self._depth(ended)
+                if depth and depth >= self._depth(bounds):
+                    self._leave(depth)
+        if tag in VOID or tag in ("html", "body") and self.open.get(tag):
             return
-        parent = stack[-1]
-        if tag == "body" and tags[parent] == "head":
-            stack.pop()
-            parent = stack[-1]
+        if tag == "body" and self.tags[self.stack[-1]] == "head":
+            self._leave(len(self.stack) - 1)
+        parent = self.stack[-1]
+        attributes = attributes_of(written) if written else {}
         # The header of an article holds its headline, that of a page doesn't.
-        within = tag == "header" and any(tags[i] in ("article", "main") for i in stack)
-        tags.append(tag)
+        within = tag == "header" and self._depth(ARTICLES)
+        of_field = tag in FIELD_NAMES and self._depth(("form",))
+        self.tags.append(tag)
         self.parents.append(parent)
-        of_field = tag in FIELD_NAMES and any(tags[i] == "form" for i in stack)
-        self.dropped.append(self.dropped[parent] or of_field or not within and is_aside(tag, attributes))
-        stack.append(len(tags) - 1)
+        self.dropped.append(bool(self.dropped[parent] or of_field or not within and is_aside(tag, attributes)))
+        self.shares.append(0.0 if self.dropped[-1] else share_to_stay(tag, attributes))
+        self.open.setdefault(tag, []).append(len(self.stack))
+        if tag not in INLINE:
+            self.blocks.append(len(self.stack))
+        self.stack.append(len(self.tags) - 1)
 
-    def _close(self, stack: list[int], tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag not in INLINE:
-            self.pieces.append((stack[-1], "\n"))
-        for depth in range(len(stack) - 1, 0, -1):
-            open_tag = self.tags[stack[depth]]
-            if open_tag == tag:
-                del stack[depth:]
-                return
-            if tag in INLINE and open_tag not in INLINE:
-                return
-
-    def _drop_forms(self) -> None:
-        """Drops forms, but not one around the page: with an article or main element or most of the text in it."""
+            self.pieces.append((self.stack[-1], "\n"))
+        depth = self._depth((tag,))
+        if depth and (tag not in INLINE or depth > self.blocks[-1]):
+            self._leave(depth)
+
+    def _drop_small(self) -> None:
+        """Drops forms and elements named like surroundings, but not those around the article.
+
+        Such an element stays if it holds the main element, or its share of the text around it
+        (of the article that it is in, or else of the page; links don't count).  Outside of the
+        article element of a page it stays only if it is a form with an article in it.
+        """
         n = len(self.tags)
-        chars, article = [0] * n, [tag in ("article", "main") for tag in self.tags]
+        chars, articles, mains = [0] * n, [int(tag in ARTICLES) for tag in self.tags], [tag == "main" for tag in self.tags]
         for node, text in self.pieces:
             chars[node] += len(text.strip())
         for i in range(n - 1, 0, -1):
             if not self.dropped[i]:
-                chars[self.parents[i]] += chars[i]
-                article[self.parents[i]] |= article[i]
+                up = self.parents[i]
+                chars[up] += chars[i] if self.tags[i] != "a" else 0
+                articles[up] += articles[i]
+                mains[up] |= mains[i]
+        scope = [0] * n
         for i in range(1, n):
-            small = self.tags[i] == "form" and not article[i] and 2 * chars[i] <= chars[0]
-            self.dropped[i] = self.dropped[i] or self.dropped[self.parents[i]] or small
+            up = self.parents[i]
+            scope[i] = i if self.tags[i] in ARTICLES else scope[up]
+            if self.dropped[up]:
+                self.dropped[i] = True
+            elif share := self.shares[i]:
+                around = scope[i]
+                elsewhere = not around and articles[0] > articles[i]
+                stays = mains[i] or share == FORM_SHARE and articles[i] or not elsewhere and chars[i] > share * chars[around]
+                self.dropped[i] = self.dropped[i] or not stays
 
     def densities(self) -> list[float]:
         """Composite text density of every element."""
@@ -186,13 +237,17 @@ class Page:
         body = next((k for k, i in enumerate(path) if self.tags[i] == "body"), len(path) - 1)
         threshold = min(density[i] for i in path[: body + 1])
         # An element that says it is the article stands for the part of it that was found.
-        whole = next((i for i in reversed(path) if self.tags[i] in ("article", "main")), best)
+        whole = next((i for i in reversed(path) if self.tags[i] in ARTICLES), best)
         above, chosen = set(path[path.index(whole) + 1 :]), [False] * n
+
+        def belongs(i: int) -> bool:
+            if self.tags[i] in HEADINGS or self.tags[i] in INLINE:
+                return True
+            return density[i] >= threshold and (self.tags[i] in BLOCKS or 4 * total[i] >= total[best])
+
         for i in range(n):
             up = self.parents[i]
-            chosen[i] = not self.dropped[i] and (
-                i == whole or i in above or up >= 0 and chosen[up] and (up not in above or density[i] >= threshold or self.tags[i] in HEADINGS)
-            )
+            chosen[i] = not self.dropped[i] and (i == whole or i in above or up >= 0 and chosen[up] and (up not in above or belongs(i)))
         return " ".join("".join(text for node, text in self.pieces if chosen[node] or text == "\n").split())
 
 
