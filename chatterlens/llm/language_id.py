@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 
 from chatterlens.llm.worker import kept
 
-#: Runs of letters.
+#: Runs of letters and, since ``re`` has no class for letters alone, of signs like ``½``, ``①`` and ``Ⅷ``.
 WORD = re.compile(r"[^\W\d_]+")
 
 #: The language of texts without a letter.
 UNDETERMINED = "und"
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-case words that have a letter."""
+    words = WORD.findall(text.lower()) if text else []
+    return words if all(map(str.isalpha, words)) else [w for w in words if any(map(str.isalpha, w))]
+
+
 class SuffixAutomaton:
     """Recognizes every substring of the words it was built from."""
 
@@ -99,7 +105,7 @@ class CrossParser:
 
     def bits(self, text: str | None) -> np.ndarray | None:
         """None if the text has no letter."""
-        words = WORD.findall(text.lower()) if text else []
+        words = words_of(text)
         if not words:
             return None
         rows = self.rows
@@ -142,7 +148,7 @@ def labelled_words(texts: DataFrame, rows: int = 300, chars: int = 100_000) -> d
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
     counts: dict[str, Counter] = {lang: Counter() for lang in sizes}
     for row in known.where(draw < share).toLocalIterator():
-        counts[row["lang"]].update(set(WORD.findall(row["text"].lower())))
+        counts[row["lang"]].update(set(words_of(row["text"])))
     kept = {}
     for lang, words in counts.items():
         ranked = sorted(words, key=lambda w: (-words[w], w))
@@ -156,7 +162,7 @@ def language(text: Column, labelled: dict[str, list[str]]) -> Column:
     """Predicted language and its score of whole texts, as a struct ``lang_pred, score``.
 
     ``score`` (0 to 1) is the winner's share when each language weighs 2 to the power of
-    minus the bits that four characters take.  A null text and one without letters give ``und`` and 0;
+    minus the bits that four characters take; of languages that tie, the first by name wins.  A null text and one without letters give ``und`` and 0;
     so does every text if nothing was labelled.
     """
     model = tuple((lang, "\n".join(words)) for lang, words in sorted(labelled.items()))

@@ -64,6 +64,14 @@ def test_held_out_languages(spark, small_tables, odd_documents):
     assert all(0 <= r["score"] <= 1 for r in odd.values())
 
 
+def test_languages_of_signs_ties_and_no_rows(no_documents):
+    parser = language_id.CrossParser({"b": [" one "], "a": [" one "]})
+    assert [parser.predict(t)[0] for t in ("½ ²", "① Ⅷ", "7_", "one", "½ one")] == ["und", "und", "und", "a", "a"]
+    assert parser.predict("½ one") == parser.predict("one") == ("a", 0.5)
+    assert language_id.labelled_words(no_documents) == {}
+    assert no_documents.select(language_id.language(F.col("text"), {})).count() == 0
+
+
 def test_quality_of_odd_documents(spark, small_tables, odd_documents, no_documents):
     labels = spark.read.parquet(f"{small_tables}/labels.parquet")
     documents = spark.read.parquet(f"{small_tables}/documents.parquet")
