@@ -4,18 +4,28 @@ An anchor is a very common word.  It makes a signature with the chain of content
 follow it, so signatures stand where prose stands, and an edit changes only those near it.
 A fingerprint is the set of a text's signatures.  Two fingerprints are compared by their
 Jaccard likeness; sets whose sizes alone keep it under a bound aren't compared.
+
+To find similar documents in a collection, sets are partitioned by their length, and within a
+partition only those meet that share one of their rarest signatures: two sets that share
+enough of all must share one of so many of the rarest.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
+
+from chatterlens.llm.components import smallest_reachable
+from chatterlens.llm.minhash_dedup import candidates, closest_hubs, jaccard
+from chatterlens.session import checkpoint
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -130,3 +140,64 @@ def compare_versions(text: Column, edited: Column, following: Column) -> Column:
             yield pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     return compare(text, edited, following)
+
+
+def signature_set(text: Column) -> Column:
+    """A struct of ``n`` (number of signatures), ``same`` (equal for equal sets) and ``all`` signatures of whole texts."""
+
+    @F.pandas_udf("n long, same binary, all array<int>")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = Signatures()
+        for texts in batches:
+            sets = [own.of(t or "").view(np.int32) for t in texts]
+            yield pd.DataFrame({"n": [len(s) for s in sets], "same": [xxh3_128_digest(s.tobytes()) for s in sets], "all": sets})
+
+    return of(text)
+
+
+def rare_lists(sets: DataFrame, least: float = 0.8, short: int = 20) -> DataFrame:
+    """Inverted lists ``key``, ``id``, ``n``, ``long`` of the rarest signatures of ``sets`` (id, n, all), by set length.
+
+    Lengths are cut where they grow by 1 / ``least``, so similar sets are in the same or in
+    neighbouring partitions; each set is listed in its own and the next one.  Signatures that
+    no other set has count as the rarest and are in no list.  ``long`` tells whether a list has
+    more than ``short`` sets.
+    """
+    entries = sets.select("id", "n", F.explode("all").alias("signature"))
+    counts = entries.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = entries.join(counts, "signature").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("shared"))
+    # So many of the rarest can't all be missing in a set that is similar enough.
+    rarest = F.col("n") - F.ceil(F.col("n") * least - 1e-6) + 1 - (F.col("n") - F.size("shared"))
+    band = F.floor(F.ln("n") / (math.log(1 / least) + 1e-9))
+    listed = shared.where(rarest > 0).select("id", "n", band.alias("band"), F.explode(F.slice("shared", F.lit(1), rarest.cast("int"))).alias("s"))
+    listed = listed.select("id", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"), "s.signature")
+    listed = listed.select(F.xxhash64("band", "signature").alias("key"), "id", "n")
+    lengths = listed.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    return listed.join(lengths, "key").select("key", "id", "n", (F.col("length") > short).alias("long"))
+
+
+def similar_sets(sets: DataFrame, least: float = 0.8) -> DataFrame:
+    """Links ``a``, ``b`` between ``sets`` (id, n, all) with a Jaccard likeness of at least ``least``.
+
+    Sets of a short list are all compared; those of a long one, the mark of a large family of
+    copies, with a few that stand for it, so that a list costs no more than its length.
+    """
+    lists = checkpoint(rare_lists(sets, least))
+    whole = sets.select("id", "all")
+    compared = checkpoint(jaccard(candidates(lists, least, hubs=16), whole))
+    again = jaccard(closest_hubs(lists, compared, least), whole)
+    return compared.union(again).where(F.col("jaccard") >= least - 1e-9).select("a", "b")
+
+
+def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
+    """``key`` and ``similar_to`` of every row: the smallest key that a chain of links leads to, its own included.
+
+    Documents with equal fingerprints are similar; so are all null and empty texts.  A row
+    without a key gets the group of equal fingerprints, or null.
+    """
+    marked = checkpoint(documents.select(F.col(key).alias("id"), signature_set(F.col(text)).alias("s")).select("id", "s.*"))
+    first = marked.where("id is not null").groupBy("same").agg(F.min(F.struct("id", "n", "all")).alias("one"))
+    first = checkpoint(first.select("same", "one.*"))
+    root = smallest_reachable(similar_sets(first.select("id", "n", "all"), least))
+    group = first.join(root, first["id"] == root["node"], "left").select("same", F.coalesce("root", "id").alias("similar_to"))
+    return marked.select("id", "same").join(group, "same", "left").select(F.col("id").alias(key), "similar_to")
