@@ -135,7 +135,7 @@ def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = documents(spark, tables_dir)
+    docs = checkpoint(documents(spark, tables_dir))
     return L.term_vectors(docs, L.vocabulary(docs), KEY)
 
 
@@ -147,8 +147,8 @@ def empty_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stand-in topics ---------------------------------------------------------
 
 def stand_in(spark: SparkSession, tables_dir: str):
-    """The documents and the stand-in topics built from their vocabulary."""
-    docs = documents(spark, tables_dir)
+    """The documents, tokenized once, and the stand-in topics built from their vocabulary."""
+    docs = checkpoint(documents(spark, tables_dir))
     return docs, L.stand_in_topics(L.vocabulary(docs))
 
 

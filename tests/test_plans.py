@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from chatterlens.plans import posts as P
+from chatterlens.plans import topics as T
 
 
 def plan_of(df) -> str:
@@ -26,3 +29,9 @@ def test_keyword_filter_does_not_copy_the_parse(spark, small_tables):
 
 def test_trends_parse_each_record_once(spark, small_tables):
     assert plan_of(P.hashtag_trends(spark, small_tables)).count("parseJson(") == 1
+
+
+@pytest.mark.parametrize("job", [T.term_vectors, T.topic_term_filter, T.topic_token_counts])
+def test_topic_reports_read_tokens_that_are_stored_once(spark, small_tables, job):
+    plan = plan_of(job(spark, small_tables))
+    assert "parseJson(" not in plan and "FileScan" not in plan
