@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions import text as T
 from chatterlens.operators import windows as W
+from chatterlens.operators import associations as N
 from chatterlens.operators import records as R
 from chatterlens.operators import publish as P
+from chatterlens.operators import replies as C
 from chatterlens.operators import sentiment as S
 from chatterlens.session import checkpoint, run_folder
 from chatterlens.sources.partitions import PartitionedTable, all_rows
@@ -197,6 +199,11 @@ def sentiment_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.keyword_counts(matches, {"avg_polarity": F.avg("polarity")})
 
 
+def term_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that go with each tracked term, and how far above chance."""
+    return N.term_associations(_posts(spark, tables_dir), read_table(spark, tables_dir, "tracked_terms"))
+
+
 def _post_records(spark: SparkSession, tables_dir: str, terms: DataFrame | None = None) -> DataFrame:
     """Post records with their raw value bytes, one row per record.
 
@@ -309,6 +316,23 @@ def sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.window_counts(posts, W.SLIDING_LENGTH, W.SLIDING_SLIDE)
 
 
+# --- replies -----------------------------------------------------------------
+
+def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threads of replies, and how they feel compared with the post that began them."""
+    parsed = R.parsed_records(read_messages(spark, tables_dir), integers={"answered_id": "in_reply_to_status_id"})
+    scored = S.score_posts_with_lexicon(parsed, _lexicon_table(spark, tables_dir), KEY)
+    polarity = F.when(F.col("text").isNotNull(), F.col("polarity"))
+    return C.reply_threads(C.first_posts(scored.withColumn("polarity", polarity), ["answered_id", "polarity"]))
+
+
+def influential_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts by the replies they get from others who are answered themselves."""
+    members = {"author_id": "user.id", "answered_id": "in_reply_to_user_id"}
+    parsed = R.parsed_records(read_messages(spark, tables_dir), integers=members)
+    return C.influence(C.votes(C.first_posts(parsed, list(members))))
+
+
 # DuckDB SQL, over views named after the tables, stating what the record-level jobs
 # return; the tests compare each job with its statement.
 # PARSED_RECORDS is the shared start: one row per record, its kind, and the post
@@ -611,3 +635,36 @@ FROM fresh f FULL OUTER JOIN stored s
 RECORDS_PER_KIND_SQL = PARSED_RECORDS + """
 SELECT kind, count(*) AS records FROM posts GROUP BY kind
 """
+
+REPLY_THREADS_SQL = SCORED_POSTS.replace("WITH r AS", "WITH RECURSIVE r AS", 1).rstrip() + """,
+numbered AS (SELECT partition, "offset", "timestamp", json_extract(s, '$.id')::BIGINT AS post_id,
+                    CASE WHEN json_type(s, '$.in_reply_to_status_id') IN ('UBIGINT', 'BIGINT')
+                         THEN json_extract(s, '$.in_reply_to_status_id')::BIGINT END AS answered_id
+             FROM o WHERE kind = 'post' AND json_type(s, '$.id') IN ('UBIGINT', 'BIGINT')),
+first_ones AS (SELECT * FROM numbered
+               QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY "timestamp", partition, "offset") = 1),
+felt AS (SELECT n.post_id, n.answered_id, s.polarity
+         FROM first_ones n LEFT JOIN scored s ON s.partition = n.partition AND s."offset" = n."offset"),
+placed AS (SELECT post_id, post_id AS start, 0 AS steps FROM felt
+           WHERE answered_id IS NULL OR answered_id NOT IN (SELECT post_id FROM felt)
+           UNION ALL
+           SELECT f.post_id, p.start, p.steps + 1 FROM placed p JOIN felt f ON f.answered_id = p.post_id)
+SELECT p.start AS post_id, count(*) AS replies, max(p.steps)::INTEGER AS depth,
+       any_value(b.polarity) AS polarity, avg(f.polarity) AS reply_polarity
+FROM placed p JOIN felt f ON f.post_id = p.post_id JOIN felt b ON b.post_id = p.start
+WHERE p.steps > 0 GROUP BY p.start
+"""
+
+TERM_ASSOCIATIONS_SQL = PARSED_RECORDS.rstrip() + "," + _TERM_HITS.rstrip() + """,
+tagged AS (SELECT partition, "offset", unnest(list_distinct(hashtags)) AS hashtag FROM posts
+           WHERE text IS NOT NULL AND hashtags IS NOT NULL),
+of_tagged AS (SELECT DISTINCT h.partition, h."offset", h.term FROM term_hits h
+              JOIN tagged t ON t.partition = h.partition AND t."offset" = h."offset"),
+per_hashtag AS (SELECT hashtag, count(*) AS n FROM tagged GROUP BY hashtag),
+per_term AS (SELECT term, count(*) AS n FROM of_tagged GROUP BY term),
+shared AS (SELECT term, hashtag, count(*) AS posts FROM of_tagged JOIN tagged USING (partition, "offset") GROUP BY ALL)
+SELECT s.term, s.hashtag, s.posts,
+       s.posts * (SELECT count(DISTINCT (partition, "offset")) FROM tagged)::DOUBLE / (t.n * h.n) AS lift,
+       EXISTS (SELECT 1 FROM tracked_terms k WHERE lower(k.term) IN (lower(s.hashtag), '#' || lower(s.hashtag))) AS tracked
+FROM shared s JOIN per_term t ON t.term = s.term JOIN per_hashtag h ON h.hashtag = s.hashtag
+"""

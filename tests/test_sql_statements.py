@@ -49,6 +49,8 @@ CASES = [
     (P.track_terms, P.TRACKED_POSTS_SQL, ["partition", "offset"]),
     (P.keyword_mentions, P.KEYWORD_MINUTES_SQL, ["term", "window_start"]),
     (P.sentiment_by_term, P.KEYWORD_SENTIMENT_SQL, ["term", "window_start"]),
+    (P.term_associations, P.TERM_ASSOCIATIONS_SQL, ["term", "hashtag"]),
+    (P.reply_threads, P.REPLY_THREADS_SQL, ["post_id"]),
     (P.late_records, P.LATE_RECORDS_SQL, ["partition", "offset"]),
     (Q.latest_sentiment, Q.LATEST_SENTIMENT_SQL, ["_id"]),
     (Q.latest_topics, Q.LATEST_TOPICS_SQL, ["_id"]),
