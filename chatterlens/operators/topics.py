@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.operators.tokens import token_counts
+from chatterlens.session import checkpoint
 
 VOCAB_SIZE = 500
 MIN_DF = 3
@@ -212,3 +213,32 @@ def fitted_topic_counts(spark: SparkSession, docs: DataFrame, keys: list[str],
     model = fit_lda(docs, terms, keys, k=k, seed=seed)
     listed = top_terms(topic_distributions(spark, model, terms))
     return topic_token_counts(docs, listed)
+
+
+def topic_coherence(docs: DataFrame, listed: DataFrame, group: list[str]) -> DataFrame:
+    """How well the terms of each topic belong together: ``group``, terms (by rank) and coherence.
+
+    Coherence is the mean over all pairs of a topic's terms of their normalized pointwise mutual
+    information over the documents: -1 for a pair never found together, 1 for one in every
+    document, 0 for a topic without pairs.  ``listed`` has ``group``, rank and term and must be
+    small; a document is cut down to its terms before its pairs are counted.
+    """
+    listed = listed.select(*group, "rank", "term").persist()
+    try:
+        wanted = sorted(r.term for r in listed.select("term").distinct().collect())
+        found = docs.select(F.array_sort(F.array_intersect("tokens", F.lit(wanted) if wanted else F.array().cast("array<string>"))).alias("t"))
+        # A term with itself stands for the documents that have it.
+        pairs = F.flatten(F.transform("t", lambda a, i: F.transform(F.filter("t", lambda b: b >= a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+        counted = checkpoint(found.select(F.inline(pairs)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
+        total = float(docs.count())
+        single = counted.where("a = b").select(F.col("a").alias("term"), (F.col("n") / total).alias("p"))
+        terms = listed.join(single, "term", "left")
+        left, right = (terms.select(*group, F.col("term").alias(t), F.col("p").alias(f"p_{t}")) for t in "ab")
+        together = left.join(right, group).where("a < b").join(counted, ["a", "b"], "left").withColumn("both", F.col("n") / total)
+        measure = F.when(F.col("both").isNull(), -1.0).when(F.col("both") == 1, 1.0).otherwise(
+            F.log(F.col("both") / (F.col("p_a") * F.col("p_b"))) / -F.log("both"))
+        means = together.groupBy(*group).agg(F.avg(measure).alias("coherence"))
+        terms = listed.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
+        return checkpoint(terms.join(means, group, "left").select(*group, F.col("_t.term").alias("terms"), F.coalesce("coherence", F.lit(0.0)).alias("coherence")))
+    finally:
+        listed.unpersist()

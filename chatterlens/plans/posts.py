@@ -571,8 +571,9 @@ _TERM_HITS = """
 term_hits AS (SELECT p.partition, p."offset", p."timestamp", p.text, t.term
          FROM posts p, tracked_terms t
          WHERE p.text IS NOT NULL
-           AND regexp_matches(lower(p.text), '(^|[^\\p{L}\\p{N}_])' || regexp_escape(lower(t.term))
-                                             || '([^\\p{L}\\p{N}_]|$)'))
+           AND CASE WHEN contains(lower(p.text), lower(t.term)) THEN
+               regexp_matches(lower(p.text), '(^|[^\\p{L}\\p{N}_])' || regexp_escape(lower(t.term))
+                                             || '([^\\p{L}\\p{N}_]|$)') END)
 """
 
 TRACKED_POSTS_SQL = PARSED_RECORDS.rstrip().rstrip('"') + "," + _TERM_HITS + """

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.operators.lookups import scoring_lexicon
+from chatterlens.plans.posts import PARSED_RECORDS, SCORED_POSTS
 from chatterlens.plans.topics import documents, stand_in
 from chatterlens.operators import topics as L
 from chatterlens.session import run_folder
 from chatterlens.sources.stores import SENTIMENT_COLLECTION, TOPIC_RESULT_SCHEMA, ResultStore, read_results, write_batch
 from chatterlens.sources.tables import read_table, table_glob
+from chatterlens.operators import sentiment as S
 from chatterlens.streaming import apps as A
+from chatterlens.streaming import watch as M
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,6 +146,31 @@ def stream_publish_feed(spark: SparkSession, tables_dir: str, folder: str | None
     return spark.read.parquet(f"{base}/topic")
 
 
+def stream_feed_monitor(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Records, posts and the running total of every minute of the feed, and the silences between."""
+    base = folder or run_folder(spark, "stream_feed_monitor")
+    A.run_until_done(M.start_monitor(_records(spark, tables_dir), base, A.BACKFILL))
+    return M.read_flow(spark, base)
+
+
+def sentiment_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                     settings: M.AlertSettings = M.AlertSettings()) -> DataFrame:
+    """Minutes in which a hashtag's sentiment fell well below its own recent level."""
+    base = folder or run_folder(spark, "sentiment_alerts")
+    lexicon = scoring_lexicon(read_table(spark, tables_dir, "lexicon"))
+    A.run_until_done(M.start_alerts(_records(spark, tables_dir), lexicon, base, A.BACKFILL, settings))
+    return M.read_alerts(spark, base)
+
+
+def stream_corrections(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Windows that late posts corrected: their sentiment as published and as it is now."""
+    base = folder or run_folder(spark, "stream_corrections")
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    score = lambda posts: S.score_posts_with_lexicon(posts, lexicon, A.RECORD_KEY)
+    A.run_until_done(M.start_corrections(_records(spark, tables_dir), score, base, A.BACKFILL))
+    return M.read_corrected(spark, base).where("late_mentions > 0")
+
+
 def stream_both(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Both analyses from one source definition, running together until drained.
 
@@ -201,3 +229,41 @@ def late_data_report(spark: SparkSession, source: str, base_path: str | None, le
                                          "rows_dropped_by_watermark")])
              for r in A.watermark_report(tq)]
     return spark.createDataFrame(rows, LATE_DATA_COLUMNS)
+
+
+# DuckDB SQL stating what the streams that watch the feed hold once all records have arrived.
+FEED_FLOW_SQL = PARSED_RECORDS.rstrip() + """,
+minutes AS (SELECT time_bucket(INTERVAL 1 minute, "timestamp") AS window_start, count(*) AS records,
+                   count(*) FILTER (kind = 'post') AS posts
+            FROM posts WHERE "timestamp" IS NOT NULL GROUP BY 1)
+SELECT window_start, window_start + INTERVAL 1 minute AS window_end, records, posts,
+       sum(records) OVER (ORDER BY window_start)::BIGINT AS running_total,
+       coalesce(date_diff('minute', lag(window_start) OVER (ORDER BY window_start), window_start) - 1, 0) AS silent_minutes
+FROM minutes
+"""
+
+_COMPLETE = """,
+complete AS (SELECT partition, "offset", "timestamp", hashtags, polarity FROM scored
+             WHERE "timestamp" IS NOT NULL AND created_at IS NOT NULL AND hashtags IS NOT NULL)"""
+
+SENTIMENT_ALERTS_SQL = SCORED_POSTS.rstrip() + _COMPLETE + """,
+minutes AS (SELECT time_bucket(INTERVAL 1 minute, "timestamp") AS window_start, hashtag, count(*) AS mentions, sum(polarity) AS total
+            FROM (SELECT "timestamp", unnest(hashtags) AS hashtag, polarity FROM complete) GROUP BY 1, 2),
+measured AS (SELECT *, total / mentions AS avg_polarity, sum(total) OVER before / sum(mentions) OVER before AS baseline
+             FROM minutes WINDOW before AS (PARTITION BY hashtag ORDER BY window_start
+                                            RANGE BETWEEN INTERVAL 10 minute PRECEDING AND INTERVAL 1 minute PRECEDING))
+SELECT window_start, window_start + INTERVAL 1 minute AS window_end, hashtag, mentions, avg_polarity, baseline
+FROM measured WHERE mentions >= 5 AND baseline - avg_polarity > 0.3 + 1e-9
+  AND window_start + INTERVAL 1 minute <= (SELECT max("timestamp") - INTERVAL 5 second FROM complete)
+"""
+
+CORRECTED_SENTIMENT_SQL = SCORED_POSTS.rstrip() + _COMPLETE + """,
+placed AS (SELECT *, time_bucket(INTERVAL 5 second, "timestamp") AS window_start,
+                  max("timestamp") OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM complete),
+mentions AS (SELECT window_start, coalesce(latest >= window_start + INTERVAL 10 second, false) AS late, unnest(hashtags) AS hashtag, polarity
+             FROM placed)
+SELECT window_start, window_start + INTERVAL 5 second AS window_end, hashtag, count(*) AS mentions,
+       count(*) FILTER (late) AS late_mentions, avg(polarity) FILTER (NOT late) AS published_polarity, avg(polarity) AS avg_polarity
+FROM mentions GROUP BY window_start, hashtag HAVING count(*) FILTER (late) > 0
+"""

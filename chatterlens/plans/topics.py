@@ -266,6 +266,22 @@ def topic_sentiment(spark: SparkSession, tables_dir: str, posts_path: str | None
         F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("avg_polarity"))
 
 
+def choose_topic_count(spark: SparkSession, tables_dir: str, counts: range = range(2, 7)) -> DataFrame:
+    """Models with several numbers of topics, how well the terms of each topic belong together, and the best number.
+
+    The posts are tokenized once.  One model is fitted for each number, over all documents.
+    """
+    docs = checkpoint(documents(spark, tables_dir))
+    terms = L.collect_vocabulary(L.vocabulary(docs))
+    schema = "topic_count int, topic int, rank int, term string"
+    listed = [(k, topic, rank, terms[term]) for k in counts if terms
+              for topic, ids in enumerate(L.top_term_ids(L.fit_lda(docs, terms, KEY, k=k)), 1)
+              for rank, term in enumerate(ids, 1)]
+    measured = L.topic_coherence(docs, spark.createDataFrame(listed, schema), ["topic_count", "topic"])
+    best = measured.groupBy("topic_count").agg(F.avg("coherence").alias("mean")).orderBy(F.desc("mean"), "topic_count").first()
+    return measured.withColumn("chosen", F.col("topic_count") == F.lit(best.topic_count if best else None))
+
+
 # DuckDB SQL stating what the token steps before stemming return.
 def _token_sql(expr: str, name: str) -> str:
     from chatterlens.plans.posts import PARSED_RECORDS, _CLEANED

@@ -114,10 +114,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     df.drop("batch_id").write.format(fmt).save(f"{folder}/write={max(writes, default=0) + 1}")
 
 
-def newest_writes(spark: SparkSession, path: str) -> list[str]:
-    """The folder of each batch's newest complete write; one name for each batch."""
+def newest_writes(spark: SparkSession, path: str, batch_id: int | None = None) -> list[str]:
+    """The folder of the newest complete write of every batch, or of one."""
     newest: dict[str, int] = {}
-    for done in matching_paths(spark, f"{path.rstrip('/')}/batch_id=*/write=*/_SUCCESS"):
+    for done in matching_paths(spark, f"{path.rstrip('/')}/batch_id={'*' if batch_id is None else batch_id}/write=*/_SUCCESS"):
         batch, _, write = done.removesuffix("/_SUCCESS").rpartition("/write=")
         newest[batch] = max(int(write), newest.get(batch, 0))
     return [f"{batch}/write={write}" for batch, write in newest.items()]
@@ -135,3 +135,12 @@ def read_results(spark: SparkSession, path: str, schema: str, fmt: str = "parque
         return empty
     df = spark.read.format(fmt).option("basePath", path).load(folders)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema.fields])
+
+
+def read_batch_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What the newest batch before ``batch_id`` stored at ``path``: state that one batch hands to the next."""
+    numbers = [int(n.removeprefix("batch_id=")) for n in list_names(spark, path) if n.startswith("batch_id=")]
+    earlier = max((n for n in numbers if n < batch_id), default=None)
+    if earlier is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*newest_writes(spark, path, earlier))

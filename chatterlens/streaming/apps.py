@@ -89,8 +89,9 @@ def parsed_stream(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return R.parsed_records(records, carry)
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger,
+def start_query(df: DataFrame, name: str, checkpoint: str, trigger: Trigger,
            batch_fn: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    """Start a query that hands each of its micro-batches to ``batch_fn``."""
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(batch_fn))
     kw = trigger.kwargs()
@@ -141,7 +142,7 @@ def ingest_batch(posts_path: str, quarantine_path: str) -> Callable[[DataFrame,
 def start_ingest(records: DataFrame, posts_path: str, quarantine_path: str, checkpoint: str,
                  trigger: Trigger = BACKFILL) -> StreamingQuery:
     """Parse the record stream into a posts table and a quarantine table."""
-    return _start(records, "ingest_messages", checkpoint, trigger,
+    return start_query(records, "ingest_messages", checkpoint, trigger,
                   ingest_batch(posts_path, quarantine_path))
 
 
@@ -181,7 +182,7 @@ def start_sentiment(records: DataFrame, lexicon: list[LexiconEntry] | DataFrame,
     """Run the sentiment analysis into a results folder or the store's collection ``sentiment_analysis``."""
     if isinstance(results, ResultStore):
         results.create(records.sparkSession, SENTIMENT_COLLECTION)
-    return _start(sentiment_stream(records, lexicon, settings), "stream_sentiment", checkpoint, trigger,
+    return start_query(sentiment_stream(records, lexicon, settings), "stream_sentiment", checkpoint, trigger,
                   batch_writer(results, SENTIMENT_COLLECTION, ["window_start", "window_end", "hashtag"]))
 
 
@@ -246,7 +247,7 @@ def start_topics(spark: SparkSession, records: DataFrame, stop_words: DataFrame,
     """Run the topic analysis into a results folder or the store's collection ``topic_modelling``."""
     if isinstance(results, ResultStore):
         results.create(spark, TOPIC_COLLECTION)
-    return _start(topic_window_stream(records, settings), "stream_topics", checkpoint, trigger,
+    return start_query(topic_window_stream(records, settings), "stream_topics", checkpoint, trigger,
                   topic_batch(spark, stop_words, results, report or fitted_topics(settings)))
 
 
@@ -342,5 +343,5 @@ def topic_window_counts_batch(results_path: str) -> Callable[[DataFrame, int], N
 def start_topic_windows(records: DataFrame, results_path: str, checkpoint: str,
                         trigger: Trigger = TOPIC_TRIGGER, settings: TopicSettings = TopicSettings()) -> StreamingQuery:
     """The topic stream's window de-duplication alone, storing per-window post counts."""
-    return _start(topic_window_stream(records, settings), "topic_windows", checkpoint, trigger,
+    return start_query(topic_window_stream(records, settings), "topic_windows", checkpoint, trigger,
                   topic_window_counts_batch(results_path))

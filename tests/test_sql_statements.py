@@ -10,6 +10,7 @@ import pytest
 
 from chatterlens.plans import posts as P
 from chatterlens.plans import reports as Q
+from chatterlens.plans import streams as A
 from chatterlens.plans import topics as K
 
 CASES = [
@@ -51,6 +52,9 @@ CASES = [
     (P.sentiment_by_term, P.KEYWORD_SENTIMENT_SQL, ["term", "window_start"]),
     (P.term_associations, P.TERM_ASSOCIATIONS_SQL, ["term", "hashtag"]),
     (P.reply_threads, P.REPLY_THREADS_SQL, ["post_id"]),
+    (A.stream_feed_monitor, A.FEED_FLOW_SQL, ["window_start"]),
+    (A.sentiment_alerts, A.SENTIMENT_ALERTS_SQL, ["window_start", "hashtag"]),
+    (A.stream_corrections, A.CORRECTED_SENTIMENT_SQL, ["window_start", "hashtag"]),
     (P.late_records, P.LATE_RECORDS_SQL, ["partition", "offset"]),
     (Q.latest_sentiment, Q.LATEST_SENTIMENT_SQL, ["_id"]),
     (Q.latest_topics, Q.LATEST_TOPICS_SQL, ["_id"]),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import model
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.operators import topics as L
@@ -123,3 +125,37 @@ def test_sentiment_by_topic(spark, small_tables, scratch):
     for r in read_results(spark, scratch, K.POST_TOPIC_SCHEMA).collect():
         topics.setdefault(terms[r.partition, r.offset], set()).add(r.topic)
     assert all(len(t) == 1 for t in topics.values()) and len(topics) > 3
+
+
+def test_coherence_of_listed_terms(spark):
+    docs = spark.createDataFrame([(["a", "b", "x"],), (["b", "a", "a", "x"],), (["a", "c", "x"],), (["x"],)], "tokens array<string>")
+    topics = {1: "ab", 2: "bc", 3: "x", 4: "ba"}
+    listed = spark.createDataFrame([(k, n, t) for k, ts in topics.items() for n, t in enumerate(ts)], "topic int, rank int, term string")
+    got = {r.topic: ("".join(r.terms), r.coherence) for r in L.topic_coherence(docs, listed, ["topic"]).collect()}
+    ab = math.log(0.5 / (0.75 * 0.5)) / -math.log(0.5)
+    assert got == {1: ("ab", pytest.approx(ab)), 2: ("bc", -1.0), 3: ("x", 0.0), 4: ("ba", pytest.approx(ab))}
+    everywhere = spark.createDataFrame([(["a", "b"],)] * 2, "tokens array<string>")
+    assert L.topic_coherence(everywhere, listed.where("topic = 1"), ["topic"]).first().coherence == 1.0
+
+
+def test_one_topic_count_is_chosen(spark, tables):
+    rows = K.choose_topic_count(spark, tables).collect()
+    docs = [set(r.tokens) for r in K.documents(spark, tables).collect()]
+    words = {r.term for r in K.vocabulary(spark, tables).collect()}
+    assert sorted((r.topic_count, r.topic) for r in rows) == ([(k, t) for k in range(2, 7) for t in range(1, k + 1)] if words else [])
+
+    def share(*terms):
+        return sum(d.issuperset(terms) for d in docs) / len(docs)
+
+    def measure(a, b):
+        both = share(a, b)
+        return -1.0 if not both else 1.0 if both == 1 else math.log(both / share(a) / share(b)) / -math.log(both)
+
+    means = {}
+    for r in rows:
+        pairs = [measure(a, b) for i, a in enumerate(r.terms) for b in r.terms[:i]]
+        assert len(set(r.terms)) == len(r.terms) == min(10, len(words)) and words.issuperset(r.terms)
+        assert r.coherence == pytest.approx(sum(pairs) / len(pairs) if pairs else 0.0)
+        means.setdefault(r.topic_count, []).append(r.coherence)
+    best = max(means, key=lambda k: (sum(means[k]) / k, -k), default=None)
+    assert {r.topic_count for r in rows if r.chosen} == ({best} if rows else set())
