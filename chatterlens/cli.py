@@ -4,6 +4,7 @@
     python -m chatterlens.cli sentiment --tables DIR --results PATH [--checkpoint PATH]
     python -m chatterlens.cli topics --tables DIR --results PATH [--checkpoint PATH]
     python -m chatterlens.cli both --tables DIR --checkpoint PATH --store FORMAT --store-option NAME=VALUE ...
+    python -m chatterlens.cli monitor | alerts | corrections --tables DIR --results PATH
 
 ``publish --follow`` keeps running and publishes posts as they arrive.  With ``--store``, results
 go to the collections sentiment_analysis and topic_modelling of a store such as a database;
@@ -19,10 +20,12 @@ from pyspark.sql import SparkSession
 
 from chatterlens.operators.lookups import scoring_lexicon
 from chatterlens.operators.publish import write_to_topic
+from chatterlens.operators.sentiment import score_posts_with_lexicon
 from chatterlens.plans.posts import publish_feed
 from chatterlens.sources.stores import ResultStore
 from chatterlens.sources.tables import read_kafka_stream, read_table, table_glob
 from chatterlens.streaming import apps as A
+from chatterlens.streaming import watch as M
 
 
 def _session() -> SparkSession:
@@ -83,6 +86,20 @@ def _parser() -> argparse.ArgumentParser:
             p.add_argument("--vocabulary", type=int, default=topics.vocab_size, help="greatest number of terms")
             p.add_argument("--min-documents", type=int, default=topics.min_df, help="documents that a term must be in")
             p.add_argument("--topic-count", type=int, default=topics.topics)
+
+    alerts = M.AlertSettings()
+    for name, what in (("monitor", "count records and posts per minute"), ("alerts", "report hashtags whose sentiment falls"),
+                       ("corrections", "correct published sentiment by late posts")):
+        p = sub.add_parser(name, help=what)
+        p.add_argument("--tables", required=True)
+        p.add_argument("--results", required=True, help="folder for the tables and the checkpoint")
+        p.add_argument("--kafka", help="read the topic from these Kafka bootstrap servers")
+        p.add_argument("--topic", default="style_posts")
+        p.add_argument("--once", action="store_true", help="drain what is available and stop")
+        if name == "alerts":
+            p.add_argument("--gap", type=float, default=alerts.gap, help="how far below its baseline")
+            p.add_argument("--least-mentions", type=int, default=alerts.least_mentions)
+            p.add_argument("--baseline-minutes", type=int, default=alerts.baseline_minutes)
     return parser
 
 
@@ -129,12 +146,29 @@ def _analyse(spark: SparkSession, args) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _watch(spark: SparkSession, args) -> None:
+    records, trigger = _records(spark, args, args.topic), A.BACKFILL if args.once else A.SENTIMENT_TRIGGER
+    if args.command == "monitor":
+        query = M.start_monitor(records, args.results, trigger)
+    else:
+        lexicon = read_table(spark, args.tables, "lexicon")
+        if args.command == "alerts":
+            settings = M.AlertSettings(args.gap, args.least_mentions, args.baseline_minutes)
+            query = M.start_alerts(records, scoring_lexicon(lexicon), args.results, trigger, settings)
+        else:
+            query = M.start_corrections(records, lambda posts: score_posts_with_lexicon(posts, lexicon, A.RECORD_KEY), args.results, trigger)
+    A.run_until_done(query)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "publish":
         _publish(_session(), args)
         return 0
+    if args.command in ("monitor", "alerts", "corrections"):
+        _watch(_session(), args)
+        return 0
     if not args.results and not (args.store and args.checkpoint):
         parser.error("give --results, or --store with --checkpoint")
     _analyse(_session(), args)

@@ -6,6 +6,8 @@ import pytest
 
 from chatterlens.cli import main
 from chatterlens.plans.posts import publish_feed
+from chatterlens.sources.tables import read_messages
+from chatterlens.streaming import watch as M
 
 
 def test_publish_writes_the_feed(spark, small_tables, scratch):
@@ -42,3 +44,12 @@ def test_settings_and_store_reach_the_streams(spark, small_tables, scratch):
 def test_results_need_a_place(small_tables):
     with pytest.raises(SystemExit):
         main(["sentiment", "--tables", small_tables, "--store", "json"])
+
+
+def test_watching_streams_fill_their_tables(spark, small_tables, scratch):
+    for command in (["monitor"], ["alerts", "--gap", "0.0", "--least-mentions", "1"], ["corrections"]):
+        assert main([*command, "--tables", small_tables, "--results", f"{scratch}/{command[0]}", "--once"]) == 0
+    records = read_messages(spark, small_tables).select("partition", "offset").distinct().count()
+    assert M.read_flow(spark, f"{scratch}/monitor").agg({"running_total": "max"}).first()[0] == records
+    assert M.read_alerts(spark, f"{scratch}/alerts").count() > 0
+    assert M.read_corrected(spark, f"{scratch}/corrections").count() > 0
