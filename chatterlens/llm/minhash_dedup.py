@@ -9,7 +9,9 @@ some 2 in 10^9 otherwise.
 Sets that meet in a short list are all paired.  In a long one, the mark of a large family of
 copies, each set is paired with a few hubs, so a list costs no more than its length.  The
 sets closest to these become the next hubs: in a family they are the least edited ones, which
-others resemble most.
+others resemble most.  Hubs join most of a family at little cost, but two sets may resemble each
+other and no hub.  So the sets of long lists that are still in different groups are compared too:
+all those pairs that share one of their rarest shingles, which similar sets always do.
 
 What the union of both sketches says about a pair decides whether it is worth comparing whole
 sets, and only that comparison makes a link.
@@ -103,6 +105,62 @@ def closest_hubs(lists: DataFrame, compared: DataFrame, similarity: float = 0.8)
     return _pairs(long, hub.select("key", "hub.*"), similarity).join(compared, ["a", "b"], "left_anti")
 
 
+def crowded(lists: DataFrame) -> DataFrame:
+    """``id`` of the sets that may resemble one they only meet in these ``lists`` (key, id, n).
+
+    Sets with a similarity of 0.8 share at least 0.6 n - 1 neighbours while sketches hold them whole,
+    and at least 5 otherwise, but for some 8 in 10^8.  A set with fewer in these lists meets the
+    sets it resembles elsewhere too.
+    """
+    return lists.groupBy("id", "n").count().where(F.col("count") >= F.least(F.lit(5.0), 0.6 * F.col("n") - 1 - 1e-6)).select("id")
+
+
+def rarest_shared(whole: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``key``, ``id`` and ``root`` for the rarest shingles of ``whole`` sets (id, root, all) that several groups have.
+
+    Two sets with the similarity have at least that share of either in common.  With the shingles
+    of both in one order, they therefore share one of those that come before the rest of that size.
+    """
+    spread = whole.select("id", F.size("all").alias("n"), "root", F.explode("all").alias("key"))
+    several = spread.groupBy("key").agg(F.count(F.lit(1)).alias("length"), (F.min("root") < F.max("root")).alias("mixed")).where("length > 1")
+    found = spread.join(several, "key").groupBy("id", "n", "root").agg(F.array_sort(F.collect_list(F.struct("length", "key", "mixed"))).alias("s"))
+    # Shingles that no other set has come first and lead nowhere; they are left out of ``s``.
+    first = F.greatest(F.size("s") - F.ceil(similarity * F.col("n") - 1e-6) + 1, F.lit(0)).cast("int")
+    rare = F.filter(F.slice("s", F.lit(1), first), lambda v: v["mixed"])
+    return found.select("id", "root", F.explode(rare).alias("v")).select("v.key", "id", "root")
+
+
+def links_between_groups(entries: DataFrame, whole: DataFrame, similarity: float = 0.8, tile: int = 2_000) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different groups with the similarity, among all that share a key of ``entries`` (key, id, root).
+
+    The sets of a key are dealt into parts of about ``tile``, and every two parts are compared by
+    one task, so a task's memory doesn't grow with the length of a list.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, root, size = rows["id"].to_numpy(), pd.factorize(rows["root"])[0], rows["all"].map(len).to_numpy()
+        _, column, times = np.unique(np.concatenate(rows["all"].to_numpy()), return_inverse=True, return_counts=True)
+        shared = times[column] > 1
+        owner, column = np.repeat(np.arange(len(ids)), size)[shared], np.unique(column[shared], return_inverse=True)[1]
+        # The largest group is met by the others only, never by itself.
+        others = np.flatnonzero(root != np.bincount(root).argmax())
+        common = np.zeros((len(others), len(ids)))
+        for start in range(0, column.max(initial=-1) + 1, 4_096):
+            here = (column >= start) & (column < start + 4_096)
+            has = np.zeros((len(ids), 4_096), np.float32)
+            has[owner[here], column[here] - start] = 1
+            common += has[others] @ has.T
+        union = size[others][:, None] + size - common
+        x, y = np.nonzero((common >= similarity * union - 1e-6) & (root[others][:, None] != root))
+        return pd.DataFrame({"a": np.minimum(ids[others[x]], ids[y]), "b": np.maximum(ids[others[x]], ids[y])})
+
+    parts = entries.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / tile).alias("parts"))
+    dealt = entries.join(parts, "key").select("key", "id", "root", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    tiles = dealt.select("key", "id", "root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    kind = whole.schema["id"].dataType.simpleString()
+    return tiles.join(whole.select("id", "all"), "id").groupBy("key", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+
+
 def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """``pairs`` with the columns of ``rows`` (id, ...) for both sides, as structs ``x`` and ``y``."""
     value = rows.select("id", F.struct(*(c for c in rows.columns if c != "id")).alias("v"))
@@ -133,16 +191,27 @@ def jaccard(pairs: DataFrame, whole: DataFrame) -> DataFrame:
 
 
 def links(documents: DataFrame, sets: DataFrame, similarity: float = 0.8, shingle: int = 2) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``sets`` (id, n, least) with at least that Jaccard similarity, by their texts in ``documents`` (id, text)."""
+    """Pairs ``a``, ``b`` of ``sets`` (id, n, least) with at least that Jaccard similarity, by their texts in ``documents`` (id, text).
+
+    They join all sets that chains of similar ones join; of a long list, not every pair is returned.
+    """
     lists = checkpoint(inverted_lists(sets))
     likely = _both(candidates(lists, similarity), sets).where(estimate(F.col("x"), F.col("y")) >= CLEARLY_LESS * similarity)
     likely = checkpoint(likely.select("a", "b"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    long = lists.where("long")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).union(crowded(long)).distinct()
     # Merged at every size, so that the plan for large tables is the one for small ones.
     whole = checkpoint(documents.join(wanted.hint("merge"), "id", "left_semi").select("id", whole_set(F.col("text"), shingle).alias("all")))
     compared = checkpoint(jaccard(likely, whole))
     again = jaccard(closest_hubs(lists, compared, similarity), whole)
-    return compared.union(again).where(F.col("jaccard") >= similarity - 1e-9).select("a", "b")
+    near = checkpoint(compared.union(again).where(F.col("jaccard") >= similarity - 1e-9).select("a", "b"))
+    root = smallest_reachable(near).withColumnRenamed("node", "id")
+    # Lists whose sets are all in one group have nothing left to find.
+    grouped = long.join(root, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    open_lists = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    apart = crowded(long.join(open_lists, "key", "left_semi")).join(root, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+    entries = checkpoint(rarest_shared(whole.join(apart, "id"), similarity))
+    return near.union(links_between_groups(entries, whole, similarity))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, shingle: int = 2) -> DataFrame:

@@ -63,6 +63,20 @@ def test_large_family_of_copies_is_one_group(spark):
     assert found_groups(spark.createDataFrame(rows, "doc_id long, text string")) == plain_groups(rows)
 
 
+def test_no_link_of_a_large_family_is_missed(spark):
+    rows = list(enumerate(family(random.Random(320), 200, words=100, edits=20)))
+    assert found_groups(spark.createDataFrame(rows, "doc_id long, text string")) == plain_groups(rows)
+
+
+def test_long_lists_are_compared_in_parts(spark):
+    rows = [(i, t, frozenset(shingles(t))) for i, t in enumerate(family(random.Random(3), 90, edits=6))]
+    number = {s: n for n, s in enumerate({s for _, _, own in rows for s in own})}
+    whole = spark.createDataFrame([(i, [number[s] for s in own]) for i, _, own in rows], "id long, all array<long>")
+    entries = whole.select(F.lit(1).alias("key"), "id", (F.col("id") % 40).alias("root"))
+    expected = {(i, j) for (i, _, a), (j, _, b) in combinations(rows, 2) if i % 40 != j % 40 and 100 * len(a & b) >= 80 * len(a | b)}
+    assert {tuple(r) for r in minhash_dedup.links_between_groups(entries, whole, tile=20).collect()} == expected
+
+
 def test_near_duplicates_in_tables(spark, small_tables, odd_documents, no_documents):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text").collect()]
     found = jobs.alike_documents(spark, small_tables).collect()
