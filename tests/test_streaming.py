@@ -100,6 +100,24 @@ def test_redelivered_batch_replaces_its_rows(spark, scratch):
     assert stored() == [(3, "a", 5), (4, "e", 6)]
 
 
+def test_a_post_in_several_windows_is_tokenized_once(spark, scratch, monkeypatch):
+    tokenize, given = A.K.token_documents_with, []
+
+    def counted(posts, *rest):
+        given.append(posts.count())
+        return tokenize(posts, *rest)
+
+    monkeypatch.setattr(A.K, "token_documents_with", counted)
+    # Made-up posts, each in three windows.
+    rows = [(T0 + timedelta(seconds=20 * w), T0 + timedelta(seconds=20 * w + 60), f"brand shoes {'abc'[n]}", None) for w in range(3) for n in range(3)]
+    batch = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, text string, created_at string")
+    stop_words = spark.createDataFrame([("a",)], "word string")
+    A.topic_batch(spark, stop_words, scratch, A.stand_in_topics())(batch, 0)
+    assert given == [3]
+    found = {r["token"]: r["count"] for r in A.read_topic_results(spark, scratch).collect()}
+    assert found == {"brand": 9, "shoe": 9, "b": 3, "c": 3}
+
+
 def test_ingest_quarantines_non_posts(spark, small_tables, scratch):
     posts = S.ingest_messages(spark, small_tables, scratch)
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
