@@ -124,10 +124,16 @@ INGEST_POST_SCHEMA = ("partition int, offset bigint, timestamp timestamp, create
 INGEST_POST_COLUMNS = ["partition", "offset", "timestamp", "created_at", "text", "hashtags"]
 
 
+def ingested_records(batch: DataFrame) -> DataFrame:
+    """The post columns and kind of every record, and the ``value`` of those that are no posts."""
+    value = F.when(F.col("kind") != "post", F.col("value")).alias("value")
+    return R.parsed_records(batch, carry=("value",)).select(*INGEST_POST_COLUMNS, "kind", value)
+
+
 def ingest_batch(posts_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
     """Write one micro-batch: posts to the posts table, everything else to quarantine."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.parsed_records(batch, carry=("value",)).persist()
+        parsed = ingested_records(batch).persist()
         try:
             posts = R.distinct_records(parsed.filter(F.col("kind") == "post").select(*INGEST_POST_COLUMNS))
             write_batch(posts, posts_path, batch_id)

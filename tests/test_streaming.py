@@ -118,6 +118,13 @@ def test_a_post_in_several_windows_is_tokenized_once(spark, scratch, monkeypatch
     assert found == {"brand": 9, "shoe": 9, "b": 3, "c": 3}
 
 
+def test_ingest_keeps_raw_values_of_non_posts_only(spark):
+    # Made-up records.
+    rows = [(None, v, "posts", 0, n, T0, 0) for n, v in enumerate([b'{"text": "up"}', b'{"limit": {"track": 1}}', b"{", None])]
+    found = {r["offset"]: (r["kind"], r["value"] and bytes(r["value"])) for r in A.ingested_records(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
+    assert found == {0: ("post", None), 1: ("limit", rows[1][1]), 2: ("malformed", b"{"), 3: ("null", None)}
+
+
 def test_ingest_quarantines_non_posts(spark, small_tables, scratch):
     posts = S.ingest_messages(spark, small_tables, scratch)
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
