@@ -11,7 +11,8 @@ copies, each set is paired with a few hubs, so a list costs no more than its len
 sets closest to these become the next hubs: in a family they are the least edited ones, which
 others resemble most.  Hubs join most of a family at little cost, but two sets may resemble each
 other and no hub.  So the sets of long lists that are still in different groups are compared too:
-all those pairs that share one of their rarest shingles, which similar sets always do.
+all those pairs that share one of their rarest shingles, which similar sets always do.  Their sketches
+tell first which sets form a family, and whole sets are compared within families only.
 
 What the union of both sketches says about a pair decides whether it is worth comparing whole
 sets, and only that comparison makes a link.
@@ -130,35 +131,85 @@ def rarest_shared(whole: DataFrame, similarity: float = 0.8) -> DataFrame:
     return found.select("id", "root", F.explode(rare).alias("v")).select("v.key", "id", "root")
 
 
+def _tiles(entries: DataFrame, tile: int) -> DataFrame:
+    """``entries`` (key, id, root) dealt into tiles ``key``, ``low``, ``high``: every two sets of a key meet in one.
+
+    The sets of a key are dealt into parts of about ``tile``, and every two parts make a tile, so
+    a task's memory doesn't grow with the length of a list.
+    """
+    parts = entries.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / tile).alias("parts"))
+    dealt = entries.join(parts, "key").select("key", "id", "root", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return dealt.select("key", "id", "root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
+def _common(sets: pd.Series, rows: np.ndarray) -> np.ndarray:
+    """How many values each set of ``rows`` has in common with every set."""
+    _, column, times = np.unique(np.concatenate(sets.to_numpy()), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sets.map(len))[shared], np.unique(column[shared], return_inverse=True)[1]
+    common = np.zeros((len(rows), len(sets)), np.float32)
+    for start in range(0, column.max(initial=-1) + 1, 4_096):
+        here = (column >= start) & (column < start + 4_096)
+        has = np.zeros((len(sets), min(4_096, column.max() + 1 - start)), np.float32)
+        has[owner[here], column[here] - start] = 1
+        common += has[rows] @ has.T
+    return common
+
+
+def families(entries: DataFrame, whole: DataFrame, similarity: float = 0.8, k: int = 32, tile: int = 2_000) -> DataFrame:
+    """``key``, ``id`` and ``root`` of the sets that may resemble one of another group, by their sketches.
+
+    All sets that chains of such pairs join have the same key.  ``entries`` (key, id, root) tell
+    which sets to compare.  A set is in many of their lists, so only its sketch is sent there.
+    """
+    kind = whole.schema["id"].dataType.simpleString()
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, root, size = rows["id"].to_numpy(), pd.factorize(rows["root"])[0], rows["least"].map(len).to_numpy()
+        common = _common(rows["least"], np.arange(len(ids)))
+        likely = (common >= CLEARLY_LESS * similarity * np.maximum(size[:, None], size)) & (root[:, None] != root)
+        # Every set is linked with the one that it was reached from: no more links than sets.
+        reached_from, left = np.full(len(ids), -1), likely.any(axis=1)
+        while left.any():
+            ahead = [int(left.argmax())]
+            left[ahead] = False
+            while ahead:
+                here = ahead.pop()
+                new = np.flatnonzero(likely[here] & left)
+                reached_from[new], left[new] = here, False
+                ahead.extend(new.tolist())
+        found = np.flatnonzero(reached_from >= 0)
+        return pd.DataFrame({"a": ids[found], "b": ids[reached_from[found]]})
+
+    # 32 bits of each hash will do to tell which sets are worth a comparison.
+    sketches = whole.select("id", F.slice(F.array_sort(F.transform("all", lambda v: F.hash(v))), 1, k).alias("least"))
+    # Sketches are small, their comparison is not: it is spread by a number of tasks, not by bytes.
+    tasks = int(whole.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _tiles(entries, tile).join(sketches, "id").repartition(tasks, "key", "low", "high")
+    likely = dealt.groupBy("key", "low", "high").applyInPandas(join, f"a {kind}, b {kind}")
+    reached = smallest_reachable(likely)
+    family = reached.select(F.col("node").alias("id"), F.col("root").alias("key")).union(reached.select("root", "root").distinct())
+    return family.join(entries.select("id", "root").distinct(), "id").select("key", "id", "root")
+
+
 def links_between_groups(entries: DataFrame, whole: DataFrame, similarity: float = 0.8, tile: int = 2_000) -> DataFrame:
     """Pairs ``a`` < ``b`` of different groups with the similarity, among all that share a key of ``entries`` (key, id, root).
 
-    The sets of a key are dealt into parts of about ``tile``, and every two parts are compared by
-    one task, so a task's memory doesn't grow with the length of a list.
+    Whole sets are only sent where those of a family are compared, each with all others once.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, root, size = rows["id"].to_numpy(), pd.factorize(rows["root"])[0], rows["all"].map(len).to_numpy()
-        _, column, times = np.unique(np.concatenate(rows["all"].to_numpy()), return_inverse=True, return_counts=True)
-        shared = times[column] > 1
-        owner, column = np.repeat(np.arange(len(ids)), size)[shared], np.unique(column[shared], return_inverse=True)[1]
         # The largest group is met by the others only, never by itself.
         others = np.flatnonzero(root != np.bincount(root).argmax())
-        common = np.zeros((len(others), len(ids)))
-        for start in range(0, column.max(initial=-1) + 1, 4_096):
-            here = (column >= start) & (column < start + 4_096)
-            has = np.zeros((len(ids), 4_096), np.float32)
-            has[owner[here], column[here] - start] = 1
-            common += has[others] @ has.T
+        common = _common(rows["all"], others)
         union = size[others][:, None] + size - common
         x, y = np.nonzero((common >= similarity * union - 1e-6) & (root[others][:, None] != root))
         return pd.DataFrame({"a": np.minimum(ids[others[x]], ids[y]), "b": np.maximum(ids[others[x]], ids[y])})
 
-    parts = entries.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / tile).alias("parts"))
-    dealt = entries.join(parts, "key").select("key", "id", "root", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    tiles = dealt.select("key", "id", "root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     kind = whole.schema["id"].dataType.simpleString()
-    return tiles.join(whole.select("id", "all"), "id").groupBy("key", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+    alike = _tiles(families(entries, whole, similarity, tile=tile), tile)
+    return alike.join(whole.select("id", "all"), "id").groupBy("key", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
 
 
 def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:

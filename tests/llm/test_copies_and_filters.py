@@ -77,6 +77,14 @@ def test_long_lists_are_compared_in_parts(spark):
     assert {tuple(r) for r in minhash_dedup.links_between_groups(entries, whole, tile=20).collect()} == expected
 
 
+def test_sets_with_many_lists_are_in_one_family(spark):
+    texts = [t for seed in (4, 5) for t in family(random.Random(seed), 30, edits=6)]
+    whole = spark.createDataFrame([(i, sorted(hash(s) for s in shingles(t))) for i, t in enumerate(texts)], "id long, all array<long>")
+    entries = whole.select(F.explode("all").alias("key"), "id", F.col("id").alias("root"))
+    found = minhash_dedup.families(entries, whole, tile=20).collect()
+    assert sorted((r["id"], r["key"]) for r in found) == [(i, i // 30 * 30) for i in range(60)]
+
+
 def test_near_duplicates_in_tables(spark, small_tables, odd_documents, no_documents):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text").collect()]
     found = jobs.alike_documents(spark, small_tables).collect()
