@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import model
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chatterlens.functions import porter
 from chatterlens.functions import text as T
 from chatterlens.functions.lexicon import LexiconEntry
-from chatterlens.functions.porter import porter_stem
+from chatterlens.functions.porter import porter_stem, porter_stems
 from chatterlens.functions.terms import matched_terms
 from chatterlens.operators.sentiment import score_column
 
@@ -84,6 +86,18 @@ def test_porter_matches_the_plain_model(spark, words):
     assert one_column(spark, words, porter_stem) == [model.porter(w) for w in words]
 
 
+def test_stems_of_word_lists(spark):
+    lists = [["Ponies", "CATS", "cats"], None, [], ["agreed", None]]
+    assert one_column(spark, lists, porter_stems, "array<string>") == [["poni", "cat", "cat"], None, [], ["agre", None]]
+
+
+def test_a_batch_stems_each_distinct_word_once(monkeypatch):
+    stemmed = []
+    monkeypatch.setattr(porter, "stem", lambda word: stemmed.append(word) or word[:-1])
+    assert porter._stems(pa.array(["cats", "dogs", None, "cats"])).to_pylist() == ["cat", "dog", None, "cat"]
+    assert sorted(stemmed) == ["cats", "dogs"]
+
+
 LEXICON = [
     LexiconEntry("love", "word", 0.5, 0.6), LexiconEntry("good", "word", 0.7, 0.6),
     LexiconEntry("great", "word", 0.8, 0.75), LexiconEntry("bad", "word", -0.7, 0.7),
