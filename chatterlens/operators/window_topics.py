@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ CHUNK = 2_000
 
 def digamma(x: np.ndarray) -> np.ndarray:
     """The derivative of the log gamma function for positive numbers."""
-    small = np.zeros_like(x)
+    small, x = np.zeros_like(x), x.copy()
     for _ in range(6):
         small -= 1 / x
-        x = x + 1
+        x += 1
     square = 1 / (x * x)
     return small + np.log(x) - 0.5 / x - square * (1 / 12 - square * (1 / 120 - square / 252))
 
@@ -45,27 +47,52 @@ def topic_occurrences(doc: np.ndarray, term: np.ndarray, count: np.ndarray, mode
     """
     topics, terms = model.shape
     docs = int(doc.max()) + 1
-    words = log_means(model)[:, term]
-    share = np.ones((docs, topics))
+    words = [row.take(term) for row in log_means(model)]
+    share = np.ones((topics, docs))
     for _ in range(passes):
-        weight = log_means(share).T[:, doc] * words
-        weight *= count / (weight.sum(axis=0) + 1e-100)
-        new = 1 / topics + np.stack([np.bincount(doc, w, docs) for w in weight], axis=1)
+        *by_topic, total = digamma(np.vstack([share, share.sum(axis=0)]))
+        weight = [np.exp(row - total).take(doc) for row in by_topic]
+        for of_topic, word in zip(weight, words, strict=True):
+            of_topic *= word
+        scale = count / (sum(weight) + 1e-100)
+        for of_topic in weight:
+            of_topic *= scale
+        new = 1 / topics + np.stack([np.bincount(doc, w, docs) for w in weight])
         change, share = np.abs(new - share).mean(), new
         if change < 1e-3:
             break
     return np.stack([np.bincount(term, w, terms) for w in weight])
 
 
+def term_entries(docs: pa.ListArray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (doc, term, count) entries of documents given as lists of tokens, by document and term.
+
+    A term is its position in ``terms``.  Documents without any are left out and the others numbered from 0.
+    """
+    term = pc.fill_null(pc.index_in(docs.flatten(), value_set=terms), -1).to_numpy(zero_copy_only=False)
+    doc = np.repeat(np.arange(len(docs)), pc.fill_null(pc.list_value_length(docs), 0).to_numpy(zero_copy_only=False))
+    entry, count = np.unique((doc * len(terms) + term)[term >= 0], return_counts=True)
+    return np.unique(entry // len(terms), return_inverse=True)[1], entry % len(terms), count
+
+
 def _chunks(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Term counts of the documents in chunks: a row for each has arrays doc, term and count."""
+    """Term counts of the documents in chunks: a row for each has arrays doc, term and occurrences."""
     sizes = docs.groupBy(*WINDOW).agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
-    numbered = docs.select(*WINDOW, F.xxhash64("text", "created_at").alias("doc"), F.explode("tokens").alias("term"))
-    counts = numbered.join(vocabulary.select(*WINDOW, "term", "term_id"), [*WINDOW, "term"]).groupBy(*WINDOW, "doc", "term_id").count()
-    dealt = counts.join(sizes, WINDOW).withColumn("chunk", F.pmod("doc", "chunks"))
-    entries = F.array_sort(F.collect_list(F.struct("doc", "term_id", "count")))
-    return dealt.groupBy(*WINDOW, "chunk").agg(entries.alias("e")).select(
-        *WINDOW, F.col("e.doc").alias("doc"), F.col("e.term_id").alias("term"), F.col("e.count").alias("occurrences"))
+    terms = vocabulary.groupBy(*WINDOW).agg(F.array_sort(F.collect_list(F.struct("term_id", "term"))).alias("v")).select(*WINDOW, F.col("v.term").alias("terms"))
+    dealt = docs.select(*WINDOW, F.xxhash64("text", "created_at").alias("doc"), "tokens").join(sizes, WINDOW)
+    # In the order of their hashes, so that reruns add up in the same order.
+    gathered = dealt.groupBy(*WINDOW, F.pmod("doc", "chunks").alias("chunk")).agg(F.array_sort(F.collect_list(F.struct("doc", "tokens"))).alias("d"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                entries = term_entries(batch["tokens"][i].values, batch["terms"][i].values)
+                if len(entries[0]):
+                    arrays = [pa.array([e], pa.list_(pa.int32())) for e in entries]
+                    yield pa.RecordBatch.from_arrays([*(batch[w].slice(i, 1) for w in WINDOW), *arrays], [*WINDOW, "doc", "term", "occurrences"])
+
+    schema = "window_start timestamp, window_end timestamp, doc array<int>, term array<int>, occurrences array<int>"
+    return gathered.join(terms, WINDOW).select(*WINDOW, F.col("d.tokens").alias("tokens"), "terms").mapInArrow(count, schema)
 
 
 def _start(topic: int, seed: int) -> Column:
@@ -85,8 +112,7 @@ def window_topics(docs: DataFrame, vocabulary: DataFrame, topics: int = 3, itera
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.to_dict("records"):
-                doc = np.unique(row["doc"], return_inverse=True)[1]
-                found = topic_occurrences(doc, row["term"], row["occurrences"], np.stack([row[n] for n in names]))
+                found = topic_occurrences(row["doc"].astype(np.intp), row["term"].astype(np.intp), row["occurrences"], np.stack([row[n] for n in names]))
                 seen = np.flatnonzero(found.sum(axis=0))
                 yield pd.DataFrame({"window_start": row["window_start"], "window_end": row["window_end"], "term_id": seen, **dict(zip(names, found[:, seen], strict=True))})
 

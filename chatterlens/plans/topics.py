@@ -52,16 +52,14 @@ def window_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sliding-window de-duplicated posts, tokenized (a post may appear in three windows).
 
     Tokens are a function of the text, so each record is tokenized once where
-    it is read, and the window de-duplication groups on the text and carries
-    its tokens along.
+    it is read, and the window de-duplication, which drops copies of a record
+    too, carries its tokens along.
     """
     tokenized = K.token_documents_with(_posts(spark, tables_dir), _stop_words(spark, tables_dir),
-                                       KEY + ["timestamp", "text", "created_at"], KEY)
-    once = R.distinct_records(tokenized)
-    agg = once.groupBy(F.window("timestamp", L.WINDOW_LENGTH, L.WINDOW_SLIDE).alias("w"),
-                       "text", "created_at").agg(F.first("tokens").alias("tokens"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "text", "created_at", "tokens")
+                                       ["timestamp", "text", "created_at"], ["text"])
+    placed = tokenized.withColumn("w", F.window("timestamp", L.WINDOW_LENGTH, L.WINDOW_SLIDE))
+    return placed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "text", "created_at", "tokens").distinct()
 
 
 # --- token preparation -------------------------------------------------------

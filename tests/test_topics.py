@@ -8,11 +8,12 @@ from collections import Counter
 
 import model
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.operators import topics as L
-from chatterlens.operators.window_topics import digamma, window_topics
+from chatterlens.operators.window_topics import digamma, log_means, term_entries, topic_occurrences, window_topics
 from chatterlens.plans import posts
 from chatterlens.plans import topics as K
 from chatterlens.sources.stores import read_results
@@ -111,6 +112,28 @@ def test_digamma():
     assert np.allclose(digamma(x + 1) - digamma(x), 1 / x)
 
 
+def test_entries_of_tokenized_documents():
+    docs = pa.array([["hat"], ["bag", "shoe", "bag", "hat"], [], ["hat", None], None, ["coat", "bag"]], pa.list_(pa.string()))
+    doc, term, count = term_entries(docs[1:], pa.array(["bag", "coat", "shoe"]))
+    assert list(zip(doc, term, count, strict=True)) == [(0, 0, 2), (0, 2, 1), (1, 0, 1), (1, 1, 1)]
+
+
+def test_occurrences_are_shared_out_as_by_one_document_after_the_other():
+    docs = [{0: 2, 1: 1}, {1: 4}, {0: 1, 2: 3, 3: 1}]
+    model = np.array([[5.0, 1.0, 0.5, 2.0], [0.4, 3.0, 2.0, 1.0], [1.0, 1.0, 6.0, 0.7]])
+    expected = np.zeros(model.shape)
+    for counts in docs:
+        share = np.ones((1, 3))
+        for _ in range(5):
+            weight = {t: log_means(share)[0] * log_means(model)[:, t] for t in counts}
+            weight = {t: n * weight[t] / weight[t].sum() for t, n in counts.items()}
+            share = 1 / 3 + sum(weight.values())[None, :]
+        for t, w in weight.items():
+            expected[:, t] += w
+    doc, term, count = np.array([(d, t, n) for d, counts in enumerate(docs) for t, n in counts.items()]).T
+    assert np.allclose(topic_occurrences(doc, term, count, model, passes=5), expected)
+
+
 def test_sentiment_by_topic(spark, small_tables, scratch):
     found = {r.topic: (r.posts, r.avg_polarity) for r in K.topic_sentiment(spark, small_tables, scratch).collect()}
     vocabulary = {r.term for r in K.vocabulary(spark, small_tables).collect()}
