@@ -42,6 +42,13 @@ CLEANING = [
 ]
 
 
+def test_letter_words_are_those_of_the_single_steps(spark):
+    texts = [t for t, _ in CLEANING] + ["#Cats 12 \u00e9te a1b\u0663c", "Zo\u00eb\u00a0x\u2003y d\u00e2z", "\U0001F600ab \U00010400c\u0301d", " \t9 ", None]
+    steps = one_column(spark, texts, lambda c: T.normalize_tokens(T.tokenize(T.shrink_whitespace(T.clean_text(c)))))
+    assert one_column(spark, texts, T.letter_words) == steps
+    assert ["Cats", "\u00e9te", "abc"] in steps and steps[-2:] == [[], None]
+
+
 def test_clean_text_examples(spark):
     got = one_column(spark, [c[0] for c in CLEANING], T.clean_text)
     assert got == [c[1] for c in CLEANING]
